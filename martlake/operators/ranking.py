@@ -13,21 +13,30 @@ from pyspark.sql import functions as F
 
 
 def global_rank(df: DataFrame, metric: str, rank_col: str = "rank", descending: bool = True,
+                partition_by: list[str] | None = None,
                 num_partitions: int | None = None) -> DataFrame:
-    """``rank()`` of ``metric`` over all rows (ties share a rank, the next skips)."""
+    """``rank()`` of ``metric`` over all rows, or within ``partition_by`` groups of any size.
+
+    Ties share a rank and the next rank skips; nulls rank last. The offsets table has one row
+    per (group, range partition), so it is bounded by groups × partitions, never by rows.
+    """
+    keys = list(partition_by or [])
     order = F.col(metric).desc_nulls_last() if descending else F.col(metric).asc_nulls_last()
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Partition ids follow the value order; coalescing adjacent ranges would keep that order.
-    ranged = df.repartitionByRange(parts, order).withColumn("_part", F.spark_partition_id())
+    # Partition ids follow (group, value) order; equal values of a group share a partition.
+    ranged = (df.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], order)
+              .withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(
-        "_local_rank",
-        F.rank().over(Window.partitionBy("_part").orderBy(order)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    ranked = local.join(F.broadcast(offsets), "_part", "left")
+        "_local_rank", F.rank().over(Window.partitionBy("_part", *keys).orderBy(order)))
+    sizes = ranged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    renamed = [f"_key{i}" for i in range(len(keys))]
+    offsets = sizes.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)],
+                           F.col("_part").alias("_offset_part"),
+                           F.sum("_n").over(before).alias("_offset"))
+    cond = [local["_part"] == offsets["_offset_part"]]
+    cond += [local[k].eqNullSafe(offsets[r]) for k, r in zip(keys, renamed)]
+    ranked = local.join(offsets, cond, "left")
     return (ranked.withColumn(rank_col, (F.col("_local_rank")
                                          + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))
-            .drop("_part", "_local_rank", "_offset"))
+            .drop("_part", "_local_rank", "_offset", "_offset_part", *renamed))
