@@ -12,8 +12,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from martlake.plans.codes import DEFAULT_DAY, HISTORY_START
+from martlake.plans.warehouse import daily
 from martlake.plans.warehouse import dimensions as dims
 from martlake.plans.warehouse import facts, reports, summaries
+from martlake.session import scratch_path
+from martlake.sinks.files import overwrite_dynamic
 from martlake.sources.extracts import as_date, read_extract, read_tsv
 from martlake.sources.schemas import HOLIDAYS
 
@@ -52,15 +55,39 @@ def trade_flow_fact(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> Da
                             read_extract(spark, source_dir, "order_status_log", end=day), day)
 
 
+# Extract rows land at most this many days after their event.
+LATE_DAYS = 2
+
+
 def trade_flow_daily_merge(spark: SparkSession, source_dir: str, previous: DataFrame,
-                           day=DEFAULT_DAY) -> DataFrame:
-    """Merge the stored fact as of ``day - 1`` with the extracts of ``day`` only."""
+                           day=DEFAULT_DAY, late_days: int = LATE_DAYS) -> DataFrame:
+    """Merge the stored fact as of ``day - 1`` with the order extract of ``day``.
+
+    Payments and finishes are read from the last ``late_days`` extracts as well: an order whose
+    header lands late may already have its payment in an earlier extract. Re-reading events
+    that the stored fact already holds changes nothing (the earliest one wins).
+    """
     day = as_date(day)
+    first = day - _dt.timedelta(days=late_days)
     return facts.trade_flow_merge(
         previous,
         read_extract(spark, source_dir, "order_info", start=day, end=day),
-        read_extract(spark, source_dir, "payment_info", start=day, end=day),
-        read_extract(spark, source_dir, "order_status_log", start=day, end=day), day)
+        read_extract(spark, source_dir, "payment_info", start=first, end=day),
+        read_extract(spark, source_dir, "order_status_log", start=first, end=day), day)
+
+
+def trade_flow_merge_from_history(spark: SparkSession, source_dir: str, day=DEFAULT_DAY,
+                                  store_dir: str | None = None) -> DataFrame:
+    """Store the fact as of ``day - 1`` under ``store_dir``, then merge day ``day`` into it.
+
+    The stored fact is read back, so the merge starts from a written table exactly as the
+    daily job does.
+    """
+    day = as_date(day)
+    store = store_dir or scratch_path(spark, "trade_flow_fact")
+    overwrite_dynamic(trade_flow_fact(spark, source_dir, day - _dt.timedelta(days=1)), store,
+                      ["part_dt"])
+    return trade_flow_daily_merge(spark, source_dir, spark.read.orc(store), day)
 
 
 def page_view_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,3 +260,18 @@ def new_order_users(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> Da
 def consecutive_order_users(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
     day = as_date(day)
     return reports.consecutive_order_users(user_order_1d(spark, source_dir), day)
+
+
+# ---------------------------------------------------------------------------------------------
+# The whole daily load
+
+
+def warehouse_daily_load(spark: SparkSession, source_dir: str, day=DEFAULT_DAY,
+                         warehouse_dir: str | None = None) -> DataFrame:
+    """Load every layer for ``day`` into ``warehouse_dir``.
+
+    Without a folder, a fresh one under the shared checkpoint root gets a first (full) load.
+    """
+    target = warehouse_dir or scratch_path(spark, "warehouse")
+    return daily.warehouse_daily_load(spark, source_dir, target, as_date(day),
+                                      full=warehouse_dir is None)
