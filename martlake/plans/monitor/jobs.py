@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlake.plans.codes import DEFAULT_DAY
 from martlake.plans.monitor import hourly
+from martlake.session import scratch_path
 from martlake.sinks.files import overwrite_partition
 from martlake.sources.extracts import as_date, read_extract
 
@@ -128,9 +129,13 @@ def product_monitor_daily(spark: SparkSession, source_dir: str, output_dir: str,
     return written
 
 
-def product_monitor_report(spark: SparkSession, source_dir: str, output_dir: str,
+def product_monitor_report(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                            day=DEFAULT_DAY) -> DataFrame:
-    """Run :func:`product_monitor_daily` and return the stored headline row with its folder map."""
-    written = product_monitor_daily(spark, source_dir, output_dir, day)
+    """Run :func:`product_monitor_daily` and return the stored headline row.
+
+    Without ``output_dir`` the outputs go to a fresh folder under the shared checkpoint root.
+    """
+    written = product_monitor_daily(spark, source_dir,
+                                    output_dir or scratch_path(spark, "product_monitor"), day)
     return spark.read.orc(written["headline"]).selectExpr(
         f"DATE'{as_date(day).isoformat()}' AS ds", "*")

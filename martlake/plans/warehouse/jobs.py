@@ -275,3 +275,7 @@ def warehouse_daily_load(spark: SparkSession, source_dir: str, day=DEFAULT_DAY,
     target = warehouse_dir or scratch_path(spark, "warehouse")
     return daily.warehouse_daily_load(spark, source_dir, target, as_date(day),
                                       full=warehouse_dir is None)
+
+
+def daily_visitor_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summaries.daily_visitor_estimate(_views(spark, source_dir))

@@ -168,3 +168,14 @@ def user_login_td(users: DataFrame, logins: DataFrame, day: _dt.date) -> DataFra
         F.col("id").alias("user_id"), "login_date_first",
         F.coalesce("_last", "login_date_first").alias("login_date_last"),
         F.coalesce("_count", F.lit(1).cast("bigint")).alias("login_count_td"))
+
+
+def daily_visitor_estimate(views: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Approximate distinct devices and users per local day and channel (HyperLogLog++).
+
+    The sketch is merged map-side, so a channel or a kiosk device holding a large share of the
+    log costs no more than any other; ``relative_error`` is the sketch's standard error.
+    """
+    return views.groupBy("date_id", "channel").agg(
+        F.approx_count_distinct("mid_id", relative_error).alias("device_estimate"),
+        F.approx_count_distinct("user_id", relative_error).alias("user_estimate"))
