@@ -1,9 +1,16 @@
-"""Exact ranking over a whole result without a single-task window.
+"""Exact ranking over a whole result, or within large groups, without a single-task window.
 
-A ``rank()`` over a window with no partition moves every row into one task. Here rows are
-range-partitioned on the metric (equal values always land in the same partition), ranked
-locally inside each partition, and shifted by the number of rows in all earlier partitions.
-Only the per-partition counts (one row per partition) are combined on a single task.
+``rank()`` over a window with no partition (or a partition holding a third of the data) moves
+all of those rows into one task. Instead:
+
+1. count rows per distinct (group, value) — combined map-side, so a value shared by millions of
+   rows becomes one row;
+2. range-partition those counts by (group, value) and checkpoint them, so every later use sees
+   the same partitioning;
+3. inside each range partition, the rank of a value is one plus the rows with a greater value
+   before it in the partition plus the rows of the same group in earlier partitions (a table
+   of one row per group and partition);
+4. join the rank back to the rows on (group, value).
 """
 
 from __future__ import annotations
@@ -17,26 +24,33 @@ def global_rank(df: DataFrame, metric: str, rank_col: str = "rank", descending:
                 num_partitions: int | None = None) -> DataFrame:
     """``rank()`` of ``metric`` over all rows, or within ``partition_by`` groups of any size.
 
-    Ties share a rank and the next rank skips; nulls rank last. The offsets table has one row
-    per (group, range partition), so it is bounded by groups × partitions, never by rows.
+    Ties share a rank and the next rank skips; nulls rank last.
     """
     keys = list(partition_by or [])
     order = F.col(metric).desc_nulls_last() if descending else F.col(metric).asc_nulls_last()
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Partition ids follow (group, value) order; equal values of a group share a partition.
-    ranged = (df.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], order)
-              .withColumn("_part", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local_rank", F.rank().over(Window.partitionBy("_part", *keys).orderBy(order)))
-    sizes = ranged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    renamed = [f"_key{i}" for i in range(len(keys))]
-    offsets = sizes.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)],
-                           F.col("_part").alias("_offset_part"),
-                           F.sum("_n").over(before).alias("_offset"))
-    cond = [local["_part"] == offsets["_offset_part"]]
-    cond += [local[k].eqNullSafe(offsets[r]) for k, r in zip(keys, renamed)]
-    ranked = local.join(offsets, cond, "left")
-    return (ranked.withColumn(rank_col, (F.col("_local_rank")
-                                         + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))
-            .drop("_part", "_local_rank", "_offset", "_offset_part", *renamed))
+
+    values = df.groupBy(*keys, metric).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = (values.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], order)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint())
+
+    within = Window.partitionBy("_part", *keys).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    sizes = ranged.groupBy(*keys, "_part").agg(F.sum("_n").alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*[F.col(k).alias(f"_okey_{i}") for i, k in enumerate(keys)],
+                           F.col("_part").alias("_opart"),
+                           F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    on = [local["_part"] == offsets["_opart"]]
+    on += [local[k].eqNullSafe(offsets[f"_okey_{i}"]) for i, k in enumerate(keys)]
+    ranks = local.join(offsets, on).select(
+        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
+        F.col(metric).alias("_value"),
+        (F.col("_offset") + F.col("_before") + F.lit(1)).cast("int").alias(rank_col))
+
+    cond = [df[metric].eqNullSafe(ranks["_value"])]
+    cond += [df[k].eqNullSafe(ranks[f"_key_{i}"]) for i, k in enumerate(keys)]
+    joined = df.join(ranks, cond, "left")
+    return joined.drop("_value", *[f"_key_{i}" for i in range(len(keys))])
