@@ -49,11 +49,21 @@ def filter_days(df: DataFrame, column: str, start=None, end=None) -> DataFrame:
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Headerless tab-separated text as written by Hive: ``\\N`` is null, no quoting."""
-    return (spark.read.schema(schema)
-            .option("sep", "\t").option("header", "false").option("nullValue", "\\N")
-            .option("quote", "").option("escape", "").option("mode", "FAILFAST")
-            .csv(path))
+    """Headerless tab-separated text as written by Hive: ``\\N`` is null, empty text stays empty.
+
+    Lines are split on tabs directly (no quoting), and each field is cast to its declared type;
+    a value that does not fit its type fails the read. Partition columns of a ``key=value``
+    folder layout are kept.
+    """
+    raw = spark.read.text(path)
+    fields = F.split(F.col("value"), "\t", -1)
+    columns = []
+    for i, field in enumerate(schema.fields):
+        text = F.get(fields, i)
+        columns.append(F.when(text == "\\N", F.lit(None)).otherwise(text)
+                       .cast(field.dataType).alias(field.name))
+    partitions = [c for c in raw.columns if c != "value"]
+    return raw.select(*columns, *partitions)
 
 
 def read_behavior_log_json(spark: SparkSession, path: str) -> DataFrame:
