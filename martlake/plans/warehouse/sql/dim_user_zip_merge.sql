@@ -1,6 +1,7 @@
 WITH v AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY id, eff ORDER BY dt DESC, operate_time DESC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY id, eff ORDER BY dt DESC, operate_time DESC NULLS LAST,
+      name DESC NULLS LAST, phone_num DESC NULLS LAST, email DESC NULLS LAST, user_level DESC NULLS LAST, birthday DESC NULLS LAST, gender DESC NULLS LAST, create_time DESC NULLS LAST) AS rn
     FROM (SELECT *, greatest(dt, DATE '2025-09-01') AS eff FROM user_info WHERE dt <= DATE '2025-10-16'))
   WHERE rn = 1),
 m AS (

@@ -1,4 +1,6 @@
-"""Every exam job equals its reference SQL on the sf0.01 extracts."""
+"""On the sf0.01 extracts and on the odd tables (nulls, repeated rows and keys), every exam job equals its reference SQL."""
+
+import os
 
 import pytest
 
@@ -9,7 +11,9 @@ from tests.rowcheck import assert_same_rows
 PACKAGE = "martlake.plans.exams"
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", refs.available(PACKAGE))
-def test_job_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
-    assert_same_rows(df, sf001, refs.reference_sql(PACKAGE, name))
+def test_job_matches_reference_sql(spark, name, tables):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    df = getattr(jobs, name)(spark, source)
+    assert_same_rows(df, source, refs.reference_sql(PACKAGE, name))
