@@ -44,3 +44,18 @@ def month_start(d) -> Column:
 def local_midnight_after(day: _dt.date) -> Column:
     """``day + 1`` at 00:00 as a ``TIMESTAMP_NTZ`` literal (zone-free)."""
     return F.lit(day + _dt.timedelta(days=1)).cast("timestamp_ntz")
+
+
+def epoch_ms_of_local_midnight(day: _dt.date, offset_hours: int = LOCAL_OFFSET_HOURS) -> int:
+    """Epoch milliseconds (UTC) of local 00:00 on ``day``."""
+    return ((day - _dt.date(1970, 1, 1)).days * 86_400 - offset_hours * 3_600) * 1000
+
+
+def epoch_ms_in_local_days(ts, first: _dt.date | None, last: _dt.date | None) -> Column:
+    """``ts`` (epoch ms) falls on local days ``first..last``: a plain range the scan can push."""
+    cond = F.lit(True)
+    if first is not None:
+        cond = cond & (_col(ts) >= F.lit(epoch_ms_of_local_midnight(first)))
+    if last is not None:
+        cond = cond & (_col(ts) < F.lit(epoch_ms_of_local_midnight(last + _dt.timedelta(days=1))))
+    return cond

@@ -24,7 +24,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.functions.timecols import local_time_from_epoch_ms
+from martlake.functions.timecols import epoch_ms_in_local_days, local_time_from_epoch_ms
 from martlake.plans.codes import OPEN_END
 from martlake.plans.warehouse import dimensions as dims
 from martlake.plans.warehouse import facts, reports, summaries
@@ -41,6 +41,20 @@ def only_days(df: DataFrame, days: DataFrame, column: str = "date_id") -> DataFr
     return df.join(days.withColumnRenamed("date_id", column), column, "left_semi")
 
 
+def day_range(days: DataFrame) -> tuple[_dt.date | None, _dt.date | None]:
+    """First and last of a small set of days (one row comes back to the driver)."""
+    row = days.agg(F.min("date_id").alias("a"), F.max("date_id").alias("b")).first()
+    return row["a"], row["b"]
+
+
+def in_days(column: str, first: _dt.date | None, last: _dt.date | None):
+    """A plain time-range predicate (pushed to the scan) for local days ``first..last``."""
+    if first is None:
+        return F.lit(False)
+    return (F.col(column) >= F.lit(first).cast("timestamp_ntz")) & (
+        F.col(column) < F.lit(last + _dt.timedelta(days=1)).cast("timestamp_ntz"))
+
+
 class DailyLoad:
     """Writes every layer for one business date under ``warehouse_dir``."""
 
@@ -85,28 +99,41 @@ class DailyLoad:
         self.snapshot("dim_user_zip", dims.dim_user_first_load(users, d).drop("end_date"),
                       "end_date", OPEN_END)
 
-        # Detail facts, rebuilt for the days extract D touches
-        lines = facts.order_lines(detail, orders)
+        # Detail facts, rebuilt for the days extract D touches. An incremental load reads only
+        # the event-time range of those days from the history (a pushed range, not a full scan).
         line_days = days_touched(today["order_detail"])
+        cart_days = days_touched(today["cart_info"])
+        favor_days = days_touched(today["favor_info"])
+        log_today = read_extract(spark, self.source, "behavior_log", start=d, end=d)
+        log_days = log_today.select(F.to_date(local_time_from_epoch_ms("ts")).alias("date_id")) \
+            .distinct()
+        if not self.full:
+            detail = detail.where(in_days("create_time", *day_range(line_days)))
+            cart = cart.where(in_days("create_time", *day_range(cart_days)))
+            favor = favor.where(in_days("create_time", *day_range(favor_days)))
+            first, last = day_range(log_days)
+            log = log.where(epoch_ms_in_local_days("ts", first, last) if first is not None
+                            else F.lit(False))
+        lines = facts.order_lines(detail, orders)
         self.by_day("order_detail_fact", lines, line_days)
         register_table(spark, "order_detail_fact", lines, self.path("order_detail_fact"),
                        ["date_id"])
-        pay_lines = facts.payment_lines(detail, orders, payments)
+        # Lines of a paid order can be created on any earlier day: read them whole, and cut
+        # only the payments to the callback days extract D touches.
         pay_days = days_touched(today["payment_info"], "callback_time")
+        pays = payments if self.full else payments.where(
+            in_days("callback_time", *day_range(pay_days)))
+        pay_lines = facts.payment_lines(self.extract("order_detail"), orders, pays)
         self.by_day("payment_detail_fact", pay_lines, pay_days)
         carts = facts.cart_adds(cart)
-        cart_days = days_touched(today["cart_info"])
         self.by_day("cart_add_fact", carts, cart_days)
         favors = facts.favor_adds(favor)
-        self.by_day("favor_add_fact", favors, days_touched(today["favor_info"]))
-        self.snapshot("cart_snapshot", facts.cart_snapshot(cart, d))
+        self.by_day("favor_add_fact", favors, favor_days)
+        self.snapshot("cart_snapshot", facts.cart_snapshot(self.extract("cart_info"), d))
         flow = facts.trade_flow(orders, payments, status, d)
         overwrite_dynamic(flow, self.path("trade_flow_fact"), ["part_dt"])
         self.written.append(("trade_flow_fact", "part_dt"))
 
-        log_today = read_extract(spark, self.source, "behavior_log", start=d, end=d)
-        log_days = log_today.select(F.to_date(local_time_from_epoch_ms("ts")).alias("date_id")) \
-            .distinct()
         views = facts.page_views(log)
         self.by_day("page_view_fact", views, log_days)
         logins = facts.user_logins(log)
@@ -120,8 +147,7 @@ class DailyLoad:
         pay_1d = summaries.user_payment_1d(pay_lines)
         self.by_day("user_payment_1d", pay_1d, pay_days)
         self.by_day("province_order_1d", summaries.province_order_1d(lines), line_days)
-        self.by_day("sku_favor_add_1d", summaries.sku_favor_add_1d(favors, skus),
-                    days_touched(today["favor_info"]))
+        self.by_day("sku_favor_add_1d", summaries.sku_favor_add_1d(favors, skus), favor_days)
         sessions = summaries.session_page_view_1d(views)
         self.by_day("session_page_view_1d", sessions, log_days)
         visitors = summaries.visitor_page_view_1d(views)

@@ -11,9 +11,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlake.functions.timecols import epoch_ms_in_local_days
 from martlake.plans.codes import DEFAULT_DAY, HISTORY_START
 from martlake.plans.warehouse import daily
 from martlake.plans.warehouse import dimensions as dims
+from martlake.operators.rolling import HORIZONS
 from martlake.plans.warehouse import facts, reports, summaries
 from martlake.session import scratch_path
 from martlake.sinks.files import overwrite_dynamic
@@ -150,8 +152,16 @@ def _lines(spark, source_dir):
                              read_extract(spark, source_dir, "order_info"))
 
 
-def _views(spark, source_dir):
-    return facts.page_views(read_extract(spark, source_dir, "behavior_log"))
+def _log(spark, source_dir, first=None, last=None):
+    """The app log, cut to local days ``first..last`` by an epoch range the scan can push."""
+    log = read_extract(spark, source_dir, "behavior_log")
+    if first is None and last is None:
+        return log
+    return log.where(epoch_ms_in_local_days("ts", first, last))
+
+
+def _views(spark, source_dir, first=None, last=None):
+    return facts.page_views(_log(spark, source_dir, first, last))
 
 
 def user_sku_order_1d(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -201,8 +211,9 @@ def user_order_td(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> Data
 
 
 def _login_td(spark, source_dir, day):
+    logins = facts.user_logins(_log(spark, source_dir, last=day))
     return summaries.user_login_td(read_extract(spark, source_dir, "user_info", end=day),
-                                   user_login_fact(spark, source_dir), day)
+                                   logins, day)
 
 
 def user_login_td(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
@@ -213,18 +224,26 @@ def user_login_td(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> Data
 # Reports
 
 
+def _sessions(spark, source_dir, first=None, last=None):
+    return summaries.session_page_view_1d(_views(spark, source_dir, first, last))
+
+
 def traffic_by_channel(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
-    return reports.traffic_by_channel(session_page_view_1d(spark, source_dir), as_date(day))
+    day = as_date(day)
+    first = day - _dt.timedelta(days=max(HORIZONS) - 1)
+    return reports.traffic_by_channel(_sessions(spark, source_dir, first, day), day)
 
 
 def traffic_report_backfill(spark: SparkSession, source_dir: str, first=HISTORY_START,
                             last=DEFAULT_DAY) -> DataFrame:
-    return reports.traffic_backfill(session_page_view_1d(spark, source_dir), as_date(first),
-                                    as_date(last))
+    first, last = as_date(first), as_date(last)
+    sessions = _sessions(spark, source_dir, first - _dt.timedelta(days=max(HORIZONS) - 1), last)
+    return reports.traffic_backfill(sessions, first, last)
 
 
 def page_path(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
-    return reports.page_path(_views(spark, source_dir), as_date(day))
+    day = as_date(day)
+    return reports.page_path(_views(spark, source_dir, day, day), day)
 
 
 def user_change(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
@@ -247,7 +266,7 @@ def user_stats(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFra
 def user_action_funnel(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
     day = as_date(day)
     return reports.user_action_funnel(
-        visitor_page_view_1d(spark, source_dir),
+        summaries.visitor_page_view_1d(_views(spark, source_dir, day, day)),
         facts.cart_adds(read_extract(spark, source_dir, "cart_info")),
         user_order_1d(spark, source_dir), user_payment_1d(spark, source_dir), day)
 

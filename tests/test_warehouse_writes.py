@@ -83,9 +83,17 @@ def test_daily_load_rerun_and_other_days(spark, sf0001):
     day = dt.date(2025, 10, 16)
     daily.warehouse_daily_load(spark, sf0001, base, day, full=True)
     fact = os.path.join(base, "order_detail_fact")
-    before = _rows(spark.read.orc(fact))
+    stored = ["order_detail_fact", "payment_detail_fact", "cart_add_fact", "favor_add_fact",
+              "page_view_fact", "user_login_fact", "user_sku_order_1d", "user_order_1d",
+              "user_cart_add_1d", "user_payment_1d", "province_order_1d", "sku_favor_add_1d",
+              "session_page_view_1d", "visitor_page_view_1d", "user_sku_order_nd",
+              "province_order_nd", "user_order_td", "user_login_td", "trade_flow_fact",
+              "cart_snapshot", "dim_sku", "dim_user_zip"]
+    before = {t: _rows(spark.read.orc(os.path.join(base, t))) for t in stored}
+    # An incremental rerun of the same day rebuilds only the touched days, with the same rows.
     daily.warehouse_daily_load(spark, sf0001, base, day)
-    assert _rows(spark.read.orc(fact)) == before
+    for t in stored:
+        assert _rows(spark.read.orc(os.path.join(base, t))) == before[t], t
     upto = [read_extract(spark, sf0001, t, end=day) for t in ("order_detail", "order_info")]
     stored = spark.read.orc(fact).select(*facts.order_lines(*upto).columns)
     assert _rows(stored) == _rows(facts.order_lines(*upto))
@@ -96,3 +104,20 @@ def test_daily_load_rerun_and_other_days(spark, sf0001):
     assert report.count() == 1
     nd = spark.read.orc(os.path.join(base, "province_order_nd"))
     assert _rows(nd.drop("dt")) == _rows(jobs.province_order_nd(spark, sf0001, day))
+
+
+def test_incremental_next_day_equals_full_load(spark, sf0001):
+    day = dt.date(2025, 10, 15)
+    stepped, fresh = tempfile.mkdtemp(prefix="run-step-"), tempfile.mkdtemp(prefix="run-full-")
+    daily.warehouse_daily_load(spark, sf0001, stepped, day, full=True)
+    daily.warehouse_daily_load(spark, sf0001, stepped, day + dt.timedelta(days=1))
+    daily.warehouse_daily_load(spark, sf0001, fresh, day + dt.timedelta(days=1), full=True)
+    for t in ("order_detail_fact", "payment_detail_fact", "cart_add_fact", "favor_add_fact",
+              "page_view_fact", "user_login_fact", "user_order_1d", "user_payment_1d",
+              "session_page_view_1d", "trade_flow_fact"):
+        assert _rows(spark.read.orc(os.path.join(stepped, t))) == \
+            _rows(spark.read.orc(os.path.join(fresh, t))), t
+    for t in ("province_order_nd", "user_order_td", "user_login_td"):
+        new = os.path.join(stepped, t, "dt=2025-10-16")
+        assert _rows(spark.read.orc(new)) == \
+            _rows(spark.read.orc(os.path.join(fresh, t, "dt=2025-10-16"))), t
