@@ -127,7 +127,8 @@ def trade_flow(orders: DataFrame, payments: DataFrame, status_log: DataFrame,
 
 def trade_flow_merge(previous: DataFrame, orders: DataFrame, payments: DataFrame,
                      status_log: DataFrame, day: _dt.date) -> DataFrame:
-    """Yesterday's accumulating fact plus the extracts of ``day`` (``dt = day`` only).
+    """Yesterday's accumulating fact plus the order extract of ``day`` and recent payments and
+    finishes (the caller passes the extracts that can still hold events of new orders).
 
     Finished rows never change. Open rows and new orders take the earliest successful payment
     and finish seen so far, so the result equals :func:`trade_flow` rebuilt as of ``day``.
@@ -220,9 +221,14 @@ def _device_fields():
     ]
 
 
-def page_views(log: DataFrame) -> DataFrame:
-    """Flatten the nested log into page views with GMT+8 local view time and day."""
-    views = distinct_log(log.where(F.col("page").isNotNull()))
+def page_views(log: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Flatten the nested log into page views with GMT+8 local view time and day.
+
+    Exact repeated rows count once. Consumers that only count distinct devices or users may
+    pass ``dedupe=False`` and skip the full-row shuffle: repeats cannot change their result.
+    """
+    views = log.where(F.col("page").isNotNull())
+    views = distinct_log(views) if dedupe else views
     view_time = local_time_from_epoch_ms("ts")
     return views.select(
         *_device_fields(),

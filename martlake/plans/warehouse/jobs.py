@@ -160,8 +160,8 @@ def _log(spark, source_dir, first=None, last=None):
     return log.where(epoch_ms_in_local_days("ts", first, last))
 
 
-def _views(spark, source_dir, first=None, last=None):
-    return facts.page_views(_log(spark, source_dir, first, last))
+def _views(spark, source_dir, first=None, last=None, dedupe=True):
+    return facts.page_views(_log(spark, source_dir, first, last), dedupe)
 
 
 def user_sku_order_1d(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -266,7 +266,8 @@ def user_stats(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFra
 def user_action_funnel(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
     day = as_date(day)
     return reports.user_action_funnel(
-        summaries.visitor_page_view_1d(_views(spark, source_dir, day, day)),
+        # Only distinct devices are counted from page views, so repeats need no removal.
+        _views(spark, source_dir, day, day, dedupe=False),
         facts.cart_adds(read_extract(spark, source_dir, "cart_info")),
         user_order_1d(spark, source_dir), user_payment_1d(spark, source_dir), day)
 
@@ -297,4 +298,4 @@ def warehouse_daily_load(spark: SparkSession, source_dir: str, day=DEFAULT_DAY,
 
 
 def daily_visitor_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return summaries.daily_visitor_estimate(_views(spark, source_dir))
+    return summaries.daily_visitor_estimate(_views(spark, source_dir, dedupe=False))

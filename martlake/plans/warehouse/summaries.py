@@ -170,12 +170,15 @@ def user_login_td(users: DataFrame, logins: DataFrame, day: _dt.date) -> DataFra
         F.coalesce("_count", F.lit(1).cast("bigint")).alias("login_count_td"))
 
 
-def daily_visitor_estimate(views: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct devices and users per local day and channel (HyperLogLog++).
+def daily_visitor_estimate(views: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct devices and users per local day and channel (HLL sketches).
 
-    The sketch is merged map-side, so a channel or a kiosk device holding a large share of the
-    log costs no more than any other; ``relative_error`` is the sketch's standard error.
+    Sketches merge map-side, so a channel or a kiosk device holding a large share of the log
+    costs no more than any other. Small groups stay in the sketch's exact list mode; large ones
+    use 2^14 buckets (relative standard error about 0.8 %).
     """
+    def estimate(column: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)).cast("bigint")
+
     return views.groupBy("date_id", "channel").agg(
-        F.approx_count_distinct("mid_id", relative_error).alias("device_estimate"),
-        F.approx_count_distinct("user_id", relative_error).alias("user_estimate"))
+        estimate("mid_id").alias("device_estimate"), estimate("user_id").alias("user_estimate"))
