@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlake.plans.codes import DEFAULT_DAY
 from martlake.plans.exams import analytics as ex
+from martlake.plans.exams import written
 from martlake.sources.extracts import as_date, read_extract
 
 
@@ -106,3 +107,58 @@ def exam_pass_rate_rank(spark: SparkSession, source_dir: str, teaching: DataFram
 def exam_teacher_tenure(spark: SparkSession, source_dir: str, teaching: DataFrame,
                         day=DEFAULT_DAY) -> DataFrame:
     return ex.teacher_tenure(_base(spark, source_dir), teaching, as_date(day))
+
+
+# ---------------------------------------------------------------------------------------------
+# As the original queries compute them
+
+
+def exam_count_rank_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
+    return written.count_rank(_base(spark, source_dir))
+
+
+def exam_class_avg_rank_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
+    return written.class_avg_rank(_base(spark, source_dir))
+
+
+def exam_recent_trend_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
+    return written.student_names(_base(spark, source_dir))
+
+
+def exam_top_decile_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
+    return written.totals_by_gender(_base(spark, source_dir))
+
+
+def exam_running_count_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
+    return written.exams_per_day(_base(spark, source_dir))
+
+
+def exam_gap_to_class_avg_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
+    return written.mean_per_class_student_subject(_base(spark, source_dir))
+
+
+def exam_monthly_top_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
+    return written.best_by_enrolment(_base(spark, source_dir))
+
+
+def exam_deviation_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
+    return written.deviation_over_mean(_base(spark, source_dir))
+
+
+def exam_volatility_rank_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
+    return written.volatility_rank(_base(spark, source_dir))
+
+
+def exam_teacher_avg_rank_as_written(spark: SparkSession, source_dir: str,
+                                     teaching: DataFrame) -> DataFrame:
+    return written.teacher_avg_rank(_base(spark, source_dir), teaching)
+
+
+def exam_pass_rate_rank_as_written(spark: SparkSession, source_dir: str,
+                                   teaching: DataFrame) -> DataFrame:
+    return written.pass_total_rank(_base(spark, source_dir), teaching)
+
+
+def exam_teacher_tenure_as_written(spark: SparkSession, source_dir: str,
+                                   teaching: DataFrame) -> DataFrame:
+    return written.teacher_tenure(_base(spark, source_dir), teaching)

@@ -121,3 +121,29 @@ def test_incremental_next_day_equals_full_load(spark, sf0001):
         new = os.path.join(stepped, t, "dt=2025-10-16")
         assert _rows(spark.read.orc(new)) == \
             _rows(spark.read.orc(os.path.join(fresh, t, "dt=2025-10-16"))), t
+
+
+def test_json_log_reader_keeps_the_nested_schema(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="run-json-")
+    log = read_extract(spark, sf0001, "behavior_log")
+    log.write.mode("overwrite").json(base)
+    from martlake.sources.extracts import read_behavior_log_json
+    back = read_behavior_log_json(spark, base)
+    assert back.schema == log.schema
+    assert _rows(back.select("common.sid", "page.page_id", "ts")) == \
+        _rows(log.select("common.sid", "page.page_id", "ts"))
+    views = facts.page_views(back)
+    assert views.count() == facts.page_views(log).count()
+
+
+def test_registered_table_lists_its_partitions(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="run-catalog-")
+    lines = jobs.order_detail_fact(spark, sf0001).where(F.col("date_id") >= F.lit(dt.date(2025, 10, 10)))
+    overwrite_dynamic(lines, base, ["date_id"])
+    from martlake.sinks.files import register_table
+    register_table(spark, "lines_probe", lines, base, ["date_id"])
+    parts = spark.sql("SHOW PARTITIONS lines_probe").count()
+    assert parts == lines.select("date_id").distinct().count()
+    assert spark.table("lines_probe").count() == lines.count()
+    register_table(spark, "lines_probe", lines, base, ["date_id"])  # replacing is allowed
+    assert spark.table("lines_probe").count() == lines.count()
