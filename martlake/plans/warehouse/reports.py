@@ -13,6 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from martlake.functions.numbers import ratio_half_up, truncated_mean
 from martlake.operators.rolling import HORIZONS, with_horizons
+from martlake.operators.sequence import numbered_steps
 
 REPORT_RATE = DecimalType(16, 2)
 
@@ -64,20 +65,23 @@ def traffic_backfill(session_1d: DataFrame, first: _dt.date, last: _dt.date) ->
 
 
 def page_path(views: DataFrame, day: _dt.date) -> DataFrame:
-    """Counts of moves from each session step's page to the next page on ``day``."""
-    todays = views.where(F.col("date_id") == F.lit(day))
-    order = Window.partitionBy("session_id").orderBy(
-        "view_time", "page_id", "last_page_id", F.col("during_time").asc_nulls_first())
-    steps = todays.select(
-        F.row_number().over(order).alias("rn"), "page_id",
-        F.lead("page_id", 1).over(order).alias("next_page"),
-        F.lead(F.lit(1), 1).over(order).alias("has_next"))
+    """Counts of moves from each session step's page to the next page on ``day``.
+
+    Steps are numbered per session in view order (ties by page, previous page, then dwell
+    time, nulls first); a session's last step moves to the text ``'null'``. Numbering is
+    distributed (:func:`martlake.operators.sequence.numbered_steps`), so a very large group —
+    such as every view without a session id — never lands in a single task.
+    """
+    todays = views.where(F.col("date_id") == F.lit(day)).select(
+        "session_id", "view_time", "page_id", "last_page_id", "during_time")
+    order = ["view_time", "page_id", "last_page_id", "during_time"]
+    steps = numbered_steps(todays, "session_id", order, "page_id")
     paths = steps.select(
-        F.concat(F.lit("step-"), F.col("rn").cast("string"), F.lit(":"), F.col("page_id"))
+        F.concat(F.lit("step-"), F.col("step").cast("string"), F.lit(":"), F.col("page_id"))
         .alias("source"),
-        F.when(F.col("has_next").isNull(), F.lit("null")).otherwise(
-            F.concat(F.lit("step-"), (F.col("rn") + 1).cast("string"), F.lit(":"),
-                     F.col("next_page"))).alias("target"))
+        F.when(~F.col("has_next"), F.lit("null")).otherwise(
+            F.concat(F.lit("step-"), (F.col("step") + 1).cast("string"), F.lit(":"),
+                     F.col("next_value"))).alias("target"))
     return paths.groupBy("source", "target").agg(F.count(F.lit(1)).alias("path_count")).select(
         F.lit(day).alias("dt"), "source", "target", "path_count")
 

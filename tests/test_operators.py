@@ -52,3 +52,22 @@ def test_range_sums_and_horizons(spark):
     assert (row.x_7d, row.x_30d) == (2, 4)
     fan = with_horizons(df, "d", day).groupBy("recent_days").count().collect()
     assert {r.recent_days: r["count"] for r in fan} == {1: 1, 7: 2, 30: 4}
+
+
+def test_numbered_steps_match_a_window_on_a_huge_group(spark):
+    from martlake.operators.sequence import numbered_steps
+    rnd = random.Random(3)
+    # Made-up views: one group holds most rows (null session), with many ties on the order.
+    rows = [(rnd.choice([None, None, None, "s1", "s2"]), rnd.randint(0, 40),
+             rnd.choice(["home", "cart", None])) for _ in range(4000)]
+    df = spark.createDataFrame(rows, "g string, t long, v string")
+    order = [F.col("t").asc_nulls_first(), F.col("v").asc_nulls_first()]
+    ours = numbered_steps(df, "g", ["t", "v"], "v", num_partitions=9)
+    w = Window.partitionBy("g").orderBy(*order)
+    plain = df.select("g", F.row_number().over(w).alias("step"), "v",
+                      F.lead("v").over(w).alias("next_value"),
+                      F.lead(F.lit(1)).over(w).isNotNull().alias("has_next"))
+    def key(r):
+        return (r[0] is None, r[0] or "", r[1])
+
+    assert sorted(map(tuple, ours.collect()), key=key) == sorted(map(tuple, plain.collect()), key=key)
