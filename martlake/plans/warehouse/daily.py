@@ -163,10 +163,7 @@ class DailyLoad:
         order_td = summaries.user_order_td(stored["user_order_1d"], d)
         self.snapshot("user_order_td", order_td)
         stored_logins = spark.read.orc(self.path("user_login_fact"))
-        login_td = summaries.user_login_td(users, stored_logins, d)
-        login_td_before = summaries.user_login_td(
-            users.where(F.col("dt") <= F.lit(d - _dt.timedelta(days=1))), stored_logins,
-            d - _dt.timedelta(days=1))
+        login_td, login_td_before = summaries.user_login_td_pair(users, stored_logins, d)
         self.snapshot("user_login_td", login_td)
 
         # Reports, one dt partition each, as tab-separated text

@@ -248,9 +248,10 @@ def page_path(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFram
 
 def user_change(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
     day = as_date(day)
-    yesterday = day - _dt.timedelta(days=1)
-    return reports.user_change(_login_td(spark, source_dir, day),
-                               _login_td(spark, source_dir, yesterday), day)
+    users = read_extract(spark, source_dir, "user_info", end=day)
+    logins = facts.user_logins(_log(spark, source_dir, last=day))
+    today, before = summaries.user_login_td_pair(users, logins, day)
+    return reports.user_change(today, before, day)
 
 
 def user_retention(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:

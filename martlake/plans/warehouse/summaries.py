@@ -182,3 +182,35 @@ def daily_visitor_estimate(views: DataFrame, lg_config_k: int = 14) -> DataFrame
 
     return views.groupBy("date_id", "channel").agg(
         estimate("mid_id").alias("device_estimate"), estimate("user_id").alias("user_estimate"))
+
+
+def user_login_td_pair(users: DataFrame, logins: DataFrame,
+                       day: _dt.date) -> tuple[DataFrame, DataFrame]:
+    """:func:`user_login_td` as of ``day`` and as of the day before, from one pass.
+
+    One aggregation per source computes both days' values, and both results derive from the
+    same joined frame, so the user extract and the logins are each scanned and shuffled once.
+    """
+    prev = day - _dt.timedelta(days=1)
+    registered = users.where(F.col("dt") <= F.lit(day)).groupBy("id").agg(
+        F.min(F.when(F.col("create_time") < local_midnight_after(day), F.col("create_time")))
+        .alias("_reg"),
+        F.min(F.when((F.col("dt") <= F.lit(prev))
+                     & (F.col("create_time") < local_midnight_after(prev)), F.col("create_time")))
+        .alias("_reg_prev"))
+    on_or_before_prev = F.col("date_id") <= F.lit(prev)
+    seen = logins.where(F.col("date_id") <= F.lit(day)).groupBy("user_id").agg(
+        F.max("date_id").alias("_last"), F.count(F.lit(1)).alias("_count"),
+        F.max(F.when(on_or_before_prev, F.col("date_id"))).alias("_last_prev"),
+        F.count_if(on_or_before_prev).alias("_count_prev"))
+    joined = registered.join(seen, registered["id"].cast("string") == seen["user_id"], "left")
+
+    def as_of(reg: str, last: str, count: str) -> DataFrame:
+        first = F.to_date(F.col(reg))
+        logins_seen = F.when(F.col(count) > 0, F.col(count))
+        return joined.where(F.col(reg).isNotNull()).select(
+            F.col("id").alias("user_id"), first.alias("login_date_first"),
+            F.coalesce(F.col(last), first).alias("login_date_last"),
+            F.coalesce(logins_seen, F.lit(1).cast("bigint")).alias("login_count_td"))
+
+    return as_of("_reg", "_last", "_count"), as_of("_reg_prev", "_last_prev", "_count_prev")

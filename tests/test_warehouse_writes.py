@@ -147,3 +147,13 @@ def test_registered_table_lists_its_partitions(spark, sf0001):
     assert spark.table("lines_probe").count() == lines.count()
     register_table(spark, "lines_probe", lines, base, ["date_id"])  # replacing is allowed
     assert spark.table("lines_probe").count() == lines.count()
+
+
+def test_login_pair_equals_two_separate_builds(spark, sf001):
+    from martlake.plans.warehouse import summaries
+    day = dt.date(2025, 10, 16)
+    users = read_extract(spark, sf001, "user_info", end=day)
+    logins = facts.user_logins(read_extract(spark, sf001, "behavior_log"))
+    today, before = summaries.user_login_td_pair(users, logins, day)
+    assert _rows(today) == _rows(summaries.user_login_td(users, logins, day))
+    assert _rows(before) == _rows(summaries.user_login_td(users, logins, day - dt.timedelta(days=1)))
