@@ -6,7 +6,6 @@ All rows here are made up for the test.
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from martlake.plans.exams import analytics as ex
 from martlake.plans.monitor import hourly
