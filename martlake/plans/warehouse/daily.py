@@ -196,3 +196,35 @@ def warehouse_daily_load(spark: SparkSession, source_dir: str, warehouse_dir: st
                          day, full: bool = False) -> DataFrame:
     """Load every layer for business date ``day``; returns one row per table written."""
     return DailyLoad(spark, source_dir, warehouse_dir, day, full).run()
+
+
+def store_trade_flow_merge(spark: SparkSession, source_dir: str, table_path: str, day,
+                           late_days: int = 2) -> list[str]:
+    """Merge day ``day`` into the stored accumulating order fact under ``table_path``.
+
+    Only the open partition (``part_dt=9999-12-31``) and the finish days that gain orders are
+    rewritten; every other partition is left as it is. The merged rows are checkpointed before
+    any write, so no partition is overwritten while it is being read. A rerun of the same day
+    rewrites the same rows. Returns the partitions written.
+    """
+    day = as_date(day)
+    first = day - _dt.timedelta(days=late_days)
+    stored = spark.read.orc(table_path)
+    merged = facts.trade_flow_merge(
+        stored, read_extract(spark, source_dir, "order_info", start=day, end=day),
+        read_extract(spark, source_dir, "payment_info", start=first, end=day),
+        read_extract(spark, source_dir, "order_status_log", start=first, end=day), day)
+    # Partitions to rewrite: the open one, and every finish day holding a row that was open
+    # before (its old partition was 9999-12-31) or is new.
+    was_open = stored.where(F.col("part_dt") == F.lit(OPEN_END)).select("order_id")
+    known = stored.select("order_id")
+    moved = merged.join(was_open, "order_id", "left_semi").unionByName(
+        merged.join(known, "order_id", "left_anti"))
+    changed_days = [r.part_dt for r in moved.select("part_dt").distinct().collect()]
+    targets = sorted(set(changed_days) | {OPEN_END})
+    rows = merged.where(F.col("part_dt").isin(targets)).checkpoint()
+    written = []
+    for part in targets:
+        written.append(overwrite_partition(rows.where(F.col("part_dt") == F.lit(part)),
+                                           table_path, "part_dt", part))
+    return written

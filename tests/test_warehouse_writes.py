@@ -157,3 +157,23 @@ def test_login_pair_equals_two_separate_builds(spark, sf001):
     today, before = summaries.user_login_td_pair(users, logins, day)
     assert _rows(today) == _rows(summaries.user_login_td(users, logins, day))
     assert _rows(before) == _rows(summaries.user_login_td(users, logins, day - dt.timedelta(days=1)))
+
+
+def test_stored_trade_flow_merge_rewrites_few_partitions_and_reruns(spark, sf001):
+    table = tempfile.mkdtemp(prefix="run-flowstore-")
+    day = dt.date(2025, 10, 16)
+    overwrite_dynamic(jobs.trade_flow_fact(spark, sf001, day - dt.timedelta(days=1)), table,
+                      ["part_dt"])
+    untouched = os.path.join(table, "part_dt=2025-10-10")
+    before_other = _rows(spark.read.orc(untouched))
+    written = daily.store_trade_flow_merge(spark, sf001, table, day)
+    # The open partition, day D, and earlier finish days reached by late status rows only.
+    names = {os.path.basename(w) for w in written}
+    assert {"part_dt=9999-12-31", "part_dt=2025-10-16"} <= names
+    assert names <= {"part_dt=9999-12-31", "part_dt=2025-10-16", "part_dt=2025-10-15",
+                     "part_dt=2025-10-14"}
+    after = _rows(spark.read.orc(table))
+    assert after == _rows(jobs.trade_flow_fact(spark, sf001, day))
+    assert _rows(spark.read.orc(untouched)) == before_other
+    daily.store_trade_flow_merge(spark, sf001, table, day)
+    assert _rows(spark.read.orc(table)) == after
