@@ -228,3 +228,28 @@ def store_trade_flow_merge(spark: SparkSession, source_dir: str, table_path: str
         written.append(overwrite_partition(rows.where(F.col("part_dt") == F.lit(part)),
                                            table_path, "part_dt", part))
     return written
+
+
+def store_user_history_merge(spark: SparkSession, source_dir: str, table_path: str,
+                             day) -> list[str]:
+    """Merge the user extract of ``day`` into the stored history under ``table_path``.
+
+    Rewrites the open partition (``end_date=9999-12-31``) and writes the rows closed at
+    ``day - 1`` as their own partition; both are computed and checkpointed before either is
+    written. Rerunning a day gives the same table.
+    """
+    day = as_date(day)
+    history = spark.read.orc(table_path)
+    open_rows, closed = dims.user_history_merge(
+        history, read_extract(spark, source_dir, "user_info", start=day, end=day), day)
+    open_rows, closed = open_rows.checkpoint(), closed.checkpoint()
+    return [overwrite_partition(open_rows, table_path, "end_date", OPEN_END),
+            overwrite_partition(closed, table_path, "end_date", day - _dt.timedelta(days=1))]
+
+
+def store_user_history_first_load(spark: SparkSession, source_dir: str, table_path: str,
+                                  day) -> str:
+    """Start a user history at ``day``: every user's latest version, open from ``day``."""
+    day = as_date(day)
+    rows = dims.dim_user_first_load(read_extract(spark, source_dir, "user_info", end=day), day)
+    return overwrite_partition(rows, table_path, "end_date", OPEN_END)

@@ -73,6 +73,42 @@ def dim_user_history(users: DataFrame, start: _dt.date, day: _dt.date) -> DataFr
         .alias("end_date"))
 
 
+def user_history_merge(history: DataFrame, users_day: DataFrame,
+                       day: _dt.date) -> tuple[DataFrame, DataFrame]:
+    """Apply the user extract of ``day`` to a stored history.
+
+    Returns ``(open_rows, closed_rows)``: every open row after the merge, and the rows closed
+    the day before ``day``. The state before ``day`` is rebuilt from the stored history (open
+    rows that started earlier, plus rows closed at ``day - 1``, which were open before), so
+    running the same day twice gives the same two sets.
+    """
+    prev_day = day - _dt.timedelta(days=1)
+    columns = [*USER_COLUMNS, "start_date", "end_date"]
+    was_open = ((F.col("end_date") == F.lit(OPEN_END)) & (F.col("start_date") < F.lit(day))) \
+        | (F.col("end_date") == F.lit(prev_day))
+    before = history.where(was_open).select(*USER_COLUMNS, "start_date")
+
+    rows = users_day.where(F.col("dt") == F.lit(day)).select(*USER_COLUMNS, "dt")
+    latest = latest_per_key(rows, ["id"], ["dt", "operate_time"])
+    incoming = mask_users(latest).drop("dt").select(
+        *[F.col(c).alias(f"_new_{c}") for c in USER_COLUMNS])
+
+    compared = F.struct(*[F.col(c) for c in USER_COLUMNS[1:]])
+    incoming_struct = F.struct(*[F.col(f"_new_{c}").alias(c) for c in USER_COLUMNS[1:]])
+    joined = before.join(incoming, before["id"] == incoming["_new_id"], "full_outer")
+    changed = F.col("_new_id").isNotNull() & (
+        F.col("id").isNull() | ~compared.eqNullSafe(incoming_struct))
+
+    kept = joined.where(~changed).select(*USER_COLUMNS, "start_date",
+                                         F.lit(OPEN_END).alias("end_date"))
+    opened = joined.where(changed).select(
+        *[F.col(f"_new_{c}").alias(c) for c in USER_COLUMNS], F.lit(day).alias("start_date"),
+        F.lit(OPEN_END).alias("end_date"))
+    closed = joined.where(changed & F.col("id").isNotNull()).select(
+        *USER_COLUMNS, "start_date", F.lit(prev_day).alias("end_date"))
+    return kept.unionByName(opened).select(*columns), closed.select(*columns)
+
+
 # ---------------------------------------------------------------------------------------------
 # Calendar
 

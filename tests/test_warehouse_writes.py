@@ -177,3 +177,18 @@ def test_stored_trade_flow_merge_rewrites_few_partitions_and_reruns(spark, sf001
     assert _rows(spark.read.orc(untouched)) == before_other
     daily.store_trade_flow_merge(spark, sf001, table, day)
     assert _rows(spark.read.orc(table)) == after
+
+
+def test_daily_user_history_merges_equal_the_one_pass_history(spark, sf001):
+    table = tempfile.mkdtemp(prefix="run-zip-")
+    start, end = dt.date(2025, 10, 10), dt.date(2025, 10, 16)
+    daily.store_user_history_first_load(spark, sf001, table, start)
+    day = start + dt.timedelta(days=1)
+    while day <= end:
+        daily.store_user_history_merge(spark, sf001, table, day)
+        day += dt.timedelta(days=1)
+    stored = spark.read.orc(table).select(*jobs.dims.USER_COLUMNS, "start_date", "end_date")
+    want = jobs.dim_user_zip_merge(spark, sf001, start=start, day=end)
+    assert _rows(stored) == _rows(want)
+    daily.store_user_history_merge(spark, sf001, table, end)
+    assert _rows(spark.read.orc(table).select(*stored.columns)) == _rows(want)
