@@ -27,8 +27,9 @@ def test_extract_day_filter_reaches_the_scan(spark, sf001):
     assert favor and all("EqualTo(dt,2025-10-16)" in f for _, f, _ in favor)
 
 
-def test_local_day_becomes_an_epoch_range_on_the_log(spark, sf001):
-    plan = plan_of(warehouse.page_path(spark, sf001))
+@pytest.mark.parametrize("job", [warehouse.traffic_by_channel, warehouse.user_action_funnel])
+def test_local_day_becomes_an_epoch_range_on_the_log(spark, sf001, job):
+    plan = plan_of(job(spark, sf001))
     log = [s for s in scans(plan) if s[0].startswith("behavior_log")]
     assert log and all("GreaterThanOrEqual(ts," in f and "LessThan(ts," in f for _, f, _ in log)
 
