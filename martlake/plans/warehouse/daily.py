@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +84,34 @@ class DailyLoad:
         overwrite_partition(rows, self.path(table), column, value or self.day)
         self.written.append((table, f"{column}={value or self.day}"))
 
+    def stored(self, table: str) -> DataFrame | None:
+        try:
+            return self.spark.read.orc(self.path(table))
+        except AnalysisException:
+            return None
+
+    def load_user_history(self) -> None:
+        """First load when the history is new (or starts on this day), else the daily merge."""
+        path = self.path("dim_user_zip")
+        history = None if self.full else self.stored("dim_user_zip")
+        starts = history.agg(F.min("start_date")).first()[0] if history is not None else None
+        if starts is None or starts >= self.day:
+            store_user_history_first_load(self.spark, self.source, path, self.day)
+            self.written.append(("dim_user_zip", f"end_date={OPEN_END}"))
+        else:
+            store_user_history_merge(self.spark, self.source, path, self.day)
+            self.written.append(("dim_user_zip", "end_date"))
+
+    def load_trade_flow(self, orders: DataFrame, payments: DataFrame, status: DataFrame) -> None:
+        """Rebuild on a first load; afterwards merge the day into the stored fact."""
+        if self.full or self.stored("trade_flow_fact") is None:
+            flow = facts.trade_flow(orders, payments, status, self.day)
+            overwrite_dynamic(flow, self.path("trade_flow_fact"), ["part_dt"])
+        else:
+            store_trade_flow_merge(self.spark, self.source, self.path("trade_flow_fact"),
+                                   self.day)
+        self.written.append(("trade_flow_fact", "part_dt"))
+
     def run(self) -> DataFrame:
         d = self.day
         spark = self.spark
@@ -96,8 +125,7 @@ class DailyLoad:
 
         # Dimensions
         self.snapshot("dim_sku", dims.dim_sku(skus, d))
-        self.snapshot("dim_user_zip", dims.dim_user_first_load(users, d).drop("end_date"),
-                      "end_date", OPEN_END)
+        self.load_user_history()
 
         # Detail facts, rebuilt for the days extract D touches. An incremental load reads only
         # the event-time range of those days from the history (a pushed range, not a full scan).
@@ -130,9 +158,7 @@ class DailyLoad:
         favors = facts.favor_adds(favor)
         self.by_day("favor_add_fact", favors, favor_days)
         self.snapshot("cart_snapshot", facts.cart_snapshot(self.extract("cart_info"), d))
-        flow = facts.trade_flow(orders, payments, status, d)
-        overwrite_dynamic(flow, self.path("trade_flow_fact"), ["part_dt"])
-        self.written.append(("trade_flow_fact", "part_dt"))
+        self.load_trade_flow(orders, payments, status)
 
         views = facts.page_views(log)
         self.by_day("page_view_fact", views, log_days)

@@ -114,9 +114,12 @@ def test_incremental_next_day_equals_full_load(spark, sf0001):
     daily.warehouse_daily_load(spark, sf0001, fresh, day + dt.timedelta(days=1), full=True)
     for t in ("order_detail_fact", "payment_detail_fact", "cart_add_fact", "favor_add_fact",
               "page_view_fact", "user_login_fact", "user_order_1d", "user_payment_1d",
-              "session_page_view_1d", "trade_flow_fact"):
+              "session_page_view_1d", "trade_flow_fact"):  # the fact is merged, not rebuilt
         assert _rows(spark.read.orc(os.path.join(stepped, t))) == \
             _rows(spark.read.orc(os.path.join(fresh, t))), t
+    history = spark.read.orc(os.path.join(stepped, "dim_user_zip"))
+    want = jobs.dim_user_zip_merge(spark, sf0001, start=day, day=day + dt.timedelta(days=1))
+    assert _rows(history.select(*want.columns)) == _rows(want)
     for t in ("province_order_nd", "user_order_td", "user_login_td"):
         new = os.path.join(stepped, t, "dt=2025-10-16")
         assert _rows(spark.read.orc(new)) == \
