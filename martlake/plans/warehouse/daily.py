@@ -279,3 +279,27 @@ def store_user_history_first_load(spark: SparkSession, source_dir: str, table_pa
     day = as_date(day)
     rows = dims.dim_user_first_load(read_extract(spark, source_dir, "user_info", end=day), day)
     return overwrite_partition(rows, table_path, "end_date", OPEN_END)
+
+
+def store_traffic_backfill(spark: SparkSession, source_dir: str, report_path: str, first,
+                           last) -> list[_dt.date]:
+    """Store the channel traffic report for every day ``first..last`` as tab-separated text.
+
+    The rows are computed in one pass from the extracts (never from the report folder) and
+    checkpointed; the days that have rows are replaced by a dynamic overwrite and every day in
+    the range without rows is replaced by an empty partition, so each stored day equals a fresh
+    run for that day and reruns change nothing. Returns the days written.
+    """
+    from martlake.plans.warehouse import jobs
+
+    first, last = as_date(first), as_date(last)
+    rows = jobs.traffic_report_backfill(spark, source_dir, first, last).checkpoint()
+    present = {r.dt for r in rows.select("dt").distinct().collect()}  # at most one per day
+    if present:
+        overwrite_dynamic(rows, report_path, ["dt"], fmt="tsv")
+    empty = rows.limit(0).drop("dt")
+    days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    for day in days:
+        if day not in present:
+            overwrite_partition(empty, report_path, "dt", day, fmt="tsv")
+    return days

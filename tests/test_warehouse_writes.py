@@ -195,3 +195,25 @@ def test_daily_user_history_merges_equal_the_one_pass_history(spark, sf001):
     assert _rows(stored) == _rows(want)
     daily.store_user_history_merge(spark, sf001, table, end)
     assert _rows(spark.read.orc(table).select(*stored.columns)) == _rows(want)
+
+
+def test_traffic_backfill_store_equals_daily_runs_and_reruns(spark, sf0001):
+    from martlake.plans.warehouse import reports
+    path = tempfile.mkdtemp(prefix="run-traffic-")
+    first, last = dt.date(2025, 10, 14), dt.date(2025, 10, 20)
+    daily.store_traffic_backfill(spark, sf0001, path, first, last)
+    schema = reports.traffic_by_channel(jobs.session_page_view_1d(spark, sf0001), last).drop("dt")
+    stored = read_tsv(spark, path, schema.schema)
+    fresh = [jobs.traffic_by_channel(spark, sf0001, first + dt.timedelta(days=i))
+             for i in range((last - first).days + 1)]
+    union = fresh[0]
+    for df in fresh[1:]:
+        union = union.unionByName(df)
+    assert _rows(stored.select(*union.columns)) == _rows(union)
+    daily.store_traffic_backfill(spark, sf0001, path, last, last)
+    assert _rows(read_tsv(spark, path, schema.schema).select(*union.columns)) == _rows(union)
+    # Days with no session in any horizon still get their (empty) partition.
+    quiet = tempfile.mkdtemp(prefix="run-quiet-")
+    daily.store_traffic_backfill(spark, sf0001, quiet, dt.date(2025, 12, 20), dt.date(2025, 12, 21))
+    assert sorted(os.listdir(quiet)) == ["dt=2025-12-20", "dt=2025-12-21"]
+    assert read_tsv(spark, quiet, schema.schema).count() == 0
