@@ -186,3 +186,22 @@ def test_exam_ties_namesakes_streaks_and_bands(spark):
     by_name = {(r.class_name, r.student_name): r.rank
                for r in ex.score_global_rank(base).collect()}
     assert by_name[("一班", "王伟")] == 1  # namesakes merge when grouped by name
+
+
+def test_top_band_drop_alert(spark):
+    schema = "price_band string, pay_num long, pay_amt decimal(16,2), sku_count long, " \
+             "amt_ratio decimal(38,4)"
+    today = spark.createDataFrame([("P5_501+", 1, Decimal("79.99"), 1, None)], schema)
+    yesterday = spark.createDataFrame([("P5_501+", 1, Decimal("100.00"), 1, None)], schema)
+    flat = spark.createDataFrame([("P5_501+", 1, Decimal("80.00"), 1, None)], schema)
+    conv = spark.createDataFrame(
+        [(1, 1, dt.datetime(2025, 10, 16, 9), Decimal("0.0499")),
+         (2, 1, dt.datetime(2025, 10, 16, 9), Decimal("0.0500")),
+         (3, 1, dt.datetime(2025, 10, 16, 9), None)],
+        "sku_id long, spu_id long, hour_dt timestamp_ntz, pay_rate decimal(38,4)")
+    got = {(r.alert_type, r.sku_id): r.metric
+           for r in hourly.alerts(conv, today, yesterday, D).collect()}
+    assert got == {("low_conversion", 1): Decimal("0.0499"),
+                   ("top_band_drop", None): Decimal("0.7999")}
+    assert {r.alert_type for r in hourly.alerts(conv, flat, yesterday, D).collect()} == \
+        {"low_conversion"}

@@ -217,3 +217,18 @@ def test_traffic_backfill_store_equals_daily_runs_and_reruns(spark, sf0001):
     daily.store_traffic_backfill(spark, sf0001, quiet, dt.date(2025, 12, 20), dt.date(2025, 12, 21))
     assert sorted(os.listdir(quiet)) == ["dt=2025-12-20", "dt=2025-12-21"]
     assert read_tsv(spark, quiet, schema.schema).count() == 0
+
+
+def test_stored_monitor_run_equals_the_single_queries(spark, sf001):
+    from martlake.plans.monitor import jobs as monitor
+    out = tempfile.mkdtemp(prefix="run-monitor-")
+    written = monitor.product_monitor_daily(spark, sf001, out)
+    for name, query in (("conversion", monitor.monitor_conversion),
+                        ("price_band", monitor.monitor_price_band),
+                        ("order_interval", monitor.monitor_order_interval),
+                        ("conversion_by_category", monitor.monitor_conversion_by_category)):
+        want = query(spark, sf001)
+        assert _rows(spark.read.orc(written[name]).select(*want.columns)) == _rows(want), name
+    head = monitor.product_monitor_report(spark, sf001, tempfile.mkdtemp(prefix="run-mon2-"))
+    want = monitor.monitor_headline(spark, sf001)
+    assert _rows(head.select(*want.columns)) == _rows(want)
