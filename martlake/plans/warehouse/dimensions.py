@@ -25,6 +25,51 @@ def dim_sku(skus: DataFrame, day: _dt.date) -> DataFrame:
     return latest.select(*DIM_SKU_COLUMNS)
 
 
+def _on_day(lookup: DataFrame, day: _dt.date) -> DataFrame:
+    return lookup.where(F.col("dt") == F.lit(day)) if "dt" in lookup.columns else lookup
+
+
+def attribute_sets(values: DataFrame, fields: list[str], name: str) -> DataFrame:
+    """Per SKU, the sorted set of its attribute structs (aggregated before any join)."""
+    return values.groupBy("sku_id").agg(
+        F.sort_array(F.collect_set(F.struct(*fields))).alias(name))
+
+
+def dim_sku_full(skus: DataFrame, spus: DataFrame, category3: DataFrame, category2: DataFrame,
+                 category1: DataFrame, brands: DataFrame, attrs: DataFrame,
+                 sale_attrs: DataFrame, day: _dt.date) -> DataFrame:
+    """Product dimension with family, three category levels, brand and both attribute sets.
+
+    Lookups are the extracts of ``day`` (when they carry ``dt``). The category chain is walked
+    with left joins, so a broken link leaves the higher levels null; a SKU without attributes
+    gets a null set, not an empty one. Attribute rows are aggregated per SKU before joining.
+    """
+    base = dim_sku(skus, day)
+    spu = _on_day(spus, day).select(F.col("id").alias("spu_id"), "spu_name")
+    c3 = _on_day(category3, day).select(F.col("id").alias("category3_id"),
+                                        F.col("name").alias("category3_name"), "category2_id")
+    c2 = _on_day(category2, day).select(F.col("id").alias("category2_id"),
+                                        F.col("name").alias("category2_name"), "category1_id")
+    c1 = _on_day(category1, day).select(F.col("id").alias("category1_id"),
+                                        F.col("name").alias("category1_name"))
+    tm = _on_day(brands, day).select(F.col("id").alias("tm_id"), "tm_name")
+    attr = attribute_sets(_on_day(attrs, day),
+                          ["attr_id", "value_id", "attr_name", "value_name"], "sku_attr_values")
+    sale = attribute_sets(_on_day(sale_attrs, day),
+                          ["sale_attr_id", "sale_attr_value_id", "sale_attr_name",
+                           "sale_attr_value_name"], "sku_sale_attr_values")
+    joined = (base.join(spu, "spu_id", "left").join(c3, "category3_id", "left")
+              .join(c2, "category2_id", "left").join(c1, "category1_id", "left")
+              .join(tm, "tm_id", "left")
+              .join(attr, base["id"] == attr["sku_id"], "left").drop("sku_id")
+              .join(sale, base["id"] == sale["sku_id"], "left").drop("sku_id"))
+    return joined.select(
+        "id", "price", "sku_name", "sku_desc", "weight", "is_sale", "spu_id", "spu_name",
+        "category3_id", "category3_name", "category2_id", "category2_name", "category1_id",
+        "category1_name", "tm_id", "tm_name", "sku_attr_values", "sku_sale_attr_values",
+        "create_time")
+
+
 # ---------------------------------------------------------------------------------------------
 # Users
 

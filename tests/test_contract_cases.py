@@ -205,3 +205,40 @@ def test_top_band_drop_alert(spark):
                    ("top_band_drop", None): Decimal("0.7999")}
     assert {r.alert_type for r in hourly.alerts(conv, flat, yesterday, D).collect()} == \
         {"low_conversion"}
+
+
+def test_full_product_dimension(spark):
+    from martlake.plans.warehouse import dimensions as dims
+    # Made-up catalogue and lookups: SKU 1 is fully linked, SKU 2 has a broken category chain
+    # and no attributes, SKU 1 repeats an attribute row.
+    skus = spark.createDataFrame(
+        [(1, 10, Decimal("9.90"), "phone", "d", Decimal("0.20"), 100, 300, "img", True,
+          dt.datetime(2025, 1, 1), None, D),
+         (2, 11, Decimal("5.00"), "case", "d", Decimal("0.10"), 101, 399, "img", False,
+          dt.datetime(2025, 1, 1), None, D)],
+        "id long, spu_id long, price decimal(16,2), sku_name string, sku_desc string, "
+        "weight decimal(16,2), tm_id long, category3_id long, sku_default_img string, "
+        "is_sale boolean, create_time timestamp_ntz, operate_time timestamp_ntz, dt date")
+    spus = spark.createDataFrame([(10, "Phone X", D), (11, "Case Y", D)],
+                                 "id long, spu_name string, dt date")
+    c3 = spark.createDataFrame([(300, "Phones", 20, D), (399, "Cases", 29, D)],
+                               "id long, name string, category2_id long, dt date")
+    c2 = spark.createDataFrame([(20, "Mobile", 1, D)], "id long, name string, category1_id long, dt date")
+    c1 = spark.createDataFrame([(1, "Electronics", D)], "id long, name string, dt date")
+    tm = spark.createDataFrame([(100, "Acme", D), (101, "Bolt", D)], "id long, tm_name string, dt date")
+    attrs = spark.createDataFrame(
+        [(1, 7, 70, "color", "black", D), (1, 7, 70, "color", "black", D),
+         (1, 8, 80, "ram", "8GB", D)],
+        "sku_id long, attr_id long, value_id long, attr_name string, value_name string, dt date")
+    sale = spark.createDataFrame([(1, 5, 50, "size", "L", D)],
+                                 "sku_id long, sale_attr_id long, sale_attr_value_id long, "
+                                 "sale_attr_name string, sale_attr_value_name string, dt date")
+    got = {r.id: r for r in dims.dim_sku_full(skus, spus, c3, c2, c1, tm, attrs, sale, D).collect()}
+    one, two = got[1], got[2]
+    assert (one.spu_name, one.category3_name, one.category2_name, one.category1_name,
+            one.tm_name) == ("Phone X", "Phones", "Mobile", "Electronics", "Acme")
+    assert [tuple(a) for a in one.sku_attr_values] == [(7, 70, "color", "black"),
+                                                       (8, 80, "ram", "8GB")]
+    assert len(one.sku_sale_attr_values) == 1
+    assert (two.category3_name, two.category2_name, two.category1_name) == ("Cases", None, None)
+    assert two.sku_attr_values is None and two.sku_sale_attr_values is None
