@@ -27,13 +27,13 @@ def order_lines(detail: DataFrame, orders: DataFrame) -> DataFrame:
     ``date_id`` is the line's own creation day. Original amount = ``sku_num × order_price``;
     null reductions read as 0; the given total passes through unchanged.
     """
-    # Copies of a line share its order, so one exchange on order_id serves both the copy
-    # removal (keyed by order and line) and the join with the headers.
+    # Copies collapse map-side (partial aggregation) before any row is shuffled, so even a
+    # line repeated across a third of the extract costs one row per task; a hot order in the
+    # join that follows is split by AQE's skew handling.
     lines = one_per_key(
         detail.select("id", "order_id", "sku_id", "create_time", "sku_num", "order_price",
-                      "split_activity_amount", "split_coupon_amount", "split_total_amount")
-        .repartition("order_id"),
-        ["order_id", "id"])
+                      "split_activity_amount", "split_coupon_amount", "split_total_amount"),
+        ["id"])
     headers = one_per_key(orders.select(F.col("id").alias("order_id"), "user_id", "province_id"),
                           ["order_id"])
     return (lines.join(headers, "order_id", "left")
