@@ -84,6 +84,11 @@ class DailyLoad:
         overwrite_partition(rows, self.path(table), column, value or self.day)
         self.written.append((table, f"{column}={value or self.day}"))
 
+    def fact_days(self, table: str, touched: DataFrame) -> DataFrame:
+        """A stored detail fact, limited to the touched days unless this is a first load."""
+        rows = self.spark.read.orc(self.path(table))
+        return rows if self.full else only_days(rows, touched)
+
     def stored(self, table: str) -> DataFrame | None:
         try:
             return self.spark.read.orc(self.path(table))
@@ -165,19 +170,22 @@ class DailyLoad:
         logins = facts.user_logins(log)
         self.by_day("user_login_fact", logins, log_days)
 
-        # Daily summaries for the touched days
+        # Daily summaries for the touched days read the detail facts just stored (copies
+        # removed, headers joined) instead of recomputing them from the raw extracts; the
+        # semi-join on the touched days prunes the fact partitions.
+        lines = self.fact_days("order_detail_fact", line_days)
+        pay_lines = self.fact_days("payment_detail_fact", pay_days)
+        carts = self.fact_days("cart_add_fact", cart_days)
+        favors = self.fact_days("favor_add_fact", favor_days)
+        views = self.fact_days("page_view_fact", log_days)
         self.by_day("user_sku_order_1d", summaries.user_sku_order_1d(lines, skus), line_days)
-        user_1d = summaries.user_order_1d(lines)
-        self.by_day("user_order_1d", user_1d, line_days)
+        self.by_day("user_order_1d", summaries.user_order_1d(lines), line_days)
         self.by_day("user_cart_add_1d", summaries.user_cart_add_1d(carts), cart_days)
-        pay_1d = summaries.user_payment_1d(pay_lines)
-        self.by_day("user_payment_1d", pay_1d, pay_days)
+        self.by_day("user_payment_1d", summaries.user_payment_1d(pay_lines), pay_days)
         self.by_day("province_order_1d", summaries.province_order_1d(lines), line_days)
         self.by_day("sku_favor_add_1d", summaries.sku_favor_add_1d(favors, skus), favor_days)
-        sessions = summaries.session_page_view_1d(views)
-        self.by_day("session_page_view_1d", sessions, log_days)
-        visitors = summaries.visitor_page_view_1d(views)
-        self.by_day("visitor_page_view_1d", visitors, log_days)
+        self.by_day("session_page_view_1d", summaries.session_page_view_1d(views), log_days)
+        self.by_day("visitor_page_view_1d", summaries.visitor_page_view_1d(views), log_days)
 
         # Rolling and to-date summaries read the stored daily layers
         stored = {t: spark.read.orc(self.path(t)) for t in
