@@ -43,7 +43,10 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
 
 
 def _deduped(stream: DataFrame, time_col: str) -> DataFrame:
-    return (stream.withColumn("_event", F.col(time_col).cast("timestamp"))
+    # The event time is the row's local hour itself, so grouping by it needs no window and
+    # lines up with local hours whatever the session time zone.
+    event_hour = hour_start(time_col).cast("timestamp")
+    return (stream.withColumn("_event", event_hour)
             .withWatermark("_event", LATENESS).dropDuplicatesWithinWatermark(["id"]))
 
 
@@ -79,14 +82,14 @@ def hourly_counts(activity: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(column))),
                           F.lit(0)).cast(dtype)
 
-    # The hour window on the watermarked event time lets Spark evict finished hours.
-    return activity.groupBy("sku_id", "hour_dt", F.window("_event", "1 hour")).agg(
+    # Grouping by the watermarked event hour lets Spark evict hours older than the lateness.
+    return activity.groupBy("sku_id", "hour_dt", "_event").agg(
         users("favor").cast("bigint").alias("favor_uc"),
         users("cart").cast("bigint").alias("cart_uc"),
         total("cart", "units", "bigint").alias("cart_num"),
         users("pay").cast("bigint").alias("pay_uc"),
         total("pay", "units", "bigint").alias("pay_num"),
-        total("pay", "amount", MONEY).alias("pay_amt")).drop("window")
+        total("pay", "amount", MONEY).alias("pay_amt")).drop("_event")
 
 
 def _write_batch(output_dir: str):

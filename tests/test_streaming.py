@@ -45,3 +45,19 @@ def test_stream_restart_equals_batch(spark, sf0001):
 
     # A third run with nothing new changes nothing.
     assert sorted(map(tuple, run().collect())) == streamed
+
+
+def test_stream_hours_do_not_depend_on_the_session_zone(spark, sf0001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")  # a half-hour offset
+        streamed = ha.hourly_activity_stream(spark, sf0001, tempfile.mkdtemp(prefix="run-zone-"))
+        got = sorted(map(tuple, streamed.collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    orders = read_extract(spark, sf0001, "order_info")
+    batch = hourly.product_hour(
+        hourly.favor_log(read_extract(spark, sf0001, "favor_info"), None),
+        hourly.cart_log(read_extract(spark, sf0001, "cart_info"), None),
+        hourly.paid_detail(read_extract(spark, sf0001, "order_detail"), orders, None))
+    assert got == sorted(map(tuple, batch.collect()))
