@@ -242,3 +242,15 @@ def test_full_product_dimension(spark):
     assert len(one.sku_sale_attr_values) == 1
     assert (two.category3_name, two.category2_name, two.category1_name) == ("Cases", None, None)
     assert two.sku_attr_values is None and two.sku_sale_attr_values is None
+
+
+def test_province_without_region_keeps_its_row(spark):
+    from martlake.plans.warehouse import dimensions as dims
+    # Made-up provinces: one whose region is missing from the region list.
+    provinces = spark.createDataFrame([(1, "A", 1, "01", "CN-01", "CN-1"), (2, "B", 9, "02",
+                                                                            "CN-02", "CN-2")],
+                                      "id long, name string, region_id long, area_code string, "
+                                      "iso_code string, iso_3166_2 string")
+    regions = spark.createDataFrame([(1, "East")], "id long, region_name string")
+    got = {r.id: r.region_name for r in dims.dim_province(provinces, regions).collect()}
+    assert got == {1: "East", 2: None}
