@@ -58,12 +58,19 @@ def cart_user_number(user_text: Column) -> Column:
     return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast(LongType()))
 
 
-def implied_views(favors: DataFrame, carts: DataFrame, paid: DataFrame) -> DataFrame:
-    """Every favourite, cart addition and paid line counts as one view: distinct (user, sku, time)."""
+def implied_views(favors: DataFrame, carts: DataFrame, paid: DataFrame,
+                  earliest: bool = False) -> DataFrame:
+    """Every favourite, cart addition and paid line counts as one view.
+
+    By default each distinct (user, sku, time) is a view; with ``earliest`` only the first
+    time per user and SKU counts (one view per user and SKU).
+    """
     rows = (favors.select("user_id", "sku_id", F.col("create_time").alias("view_time"))
             .unionByName(carts.select(cart_user_number(F.col("user_id")).alias("user_id"), "sku_id",
                                       F.col("create_time").alias("view_time")))
             .unionByName(paid.select("user_id", "sku_id", F.col("create_time").alias("view_time"))))
+    if earliest:
+        rows = rows.groupBy("user_id", "sku_id").agg(F.min("view_time").alias("view_time"))
     return rows.distinct().withColumn("pv", F.lit(1))
 
 
@@ -196,14 +203,18 @@ def _bucket(value: Column, buckets) -> Column:
     return expr
 
 
-def order_interval(conv: DataFrame) -> DataFrame:
-    """Two histograms of SKU-hour rows (zeros included): by units paid and by amount paid."""
+def order_interval(conv: DataFrame, unit_buckets=UNIT_BUCKETS,
+                   amount_buckets=AMOUNT_BUCKETS) -> DataFrame:
+    """Two histograms of SKU-hour rows (zeros included): by units paid and by amount paid.
+
+    Buckets are (name, lower edge inclusive) in ascending order.
+    """
     tagged = conv.select(F.explode(F.array(
         F.struct(F.lit("pay_num").alias("interval_type"),
-                 _bucket(F.col("pay_num"), UNIT_BUCKETS).alias("interval_name"),
+                 _bucket(F.col("pay_num"), unit_buckets).alias("interval_name"),
                  F.col("pay_amt").alias("amt")),
         F.struct(F.lit("pay_amt").alias("interval_type"),
-                 _bucket(F.col("pay_amt"), AMOUNT_BUCKETS).alias("interval_name"),
+                 _bucket(F.col("pay_amt"), amount_buckets).alias("interval_name"),
                  F.col("pay_amt").alias("amt")))).alias("b"))
     return tagged.groupBy("b.interval_type", "b.interval_name").agg(
         F.count(F.lit(1)).alias("row_count"), F.sum("b.amt").cast(MONEY).alias("pay_amt"))

@@ -254,3 +254,24 @@ def test_province_without_region_keeps_its_row(spark):
     regions = spark.createDataFrame([(1, "East")], "id long, region_name string")
     got = {r.id: r.region_name for r in dims.dim_province(provinces, regions).collect()}
     assert got == {1: "East", 2: None}
+
+
+def test_earliest_view_reading_and_custom_buckets(spark):
+    t = dt.datetime(2025, 10, 16, 10, 5)
+    favors = spark.createDataFrame([(1, 100, 1, 1, t + dt.timedelta(minutes=3))],
+                                   "id long, user_id long, sku_id long, spu_id long, "
+                                   "create_time timestamp_ntz")
+    carts = spark.createDataFrame([(1, "100", 1, 1, t), (2, None, 1, 1, t)],
+                                  "id long, user_id string, sku_id long, sku_num long, "
+                                  "create_time timestamp_ntz")
+    paid = spark.createDataFrame([], "id long, order_id long, user_id long, sku_id long, "
+                                     "sku_num long, order_price decimal(16,2), "
+                                     "pay_amount decimal(16,2), create_time timestamp_ntz")
+    views = hourly.implied_views(favors, carts, paid, earliest=True).collect()
+    assert sorted((r.user_id is None, r.view_time) for r in views) == [(False, t), (True, t)]
+    conv = spark.createDataFrame([(0, Decimal("0.00")), (5, Decimal("50.00"))],
+                                 "pay_num long, pay_amt decimal(16,2)")
+    got = {(r.interval_type, r.interval_name): r.row_count for r in hourly.order_interval(
+        conv, [("none", 0), ("some", 1)], [("low", 0), ("high", 10)]).collect()}
+    assert got == {("pay_num", "none"): 1, ("pay_num", "some"): 1, ("pay_amt", "low"): 1,
+                   ("pay_amt", "high"): 1}
