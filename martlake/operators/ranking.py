@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlake.session import cut_lineage
+
 
 def global_rank(df: DataFrame, metric: str, rank_col: str = "rank", descending: bool = True,
                 partition_by: list[str] | None = None,
@@ -31,9 +33,9 @@ def global_rank(df: DataFrame, metric: str, rank_col: str = "rank", descending:
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     values = df.groupBy(*keys, metric).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = (values.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], order)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint())
+    ranged = cut_lineage(
+        values.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], order)
+        .withColumn("_part", F.spark_partition_id()))
 
     within = Window.partitionBy("_part", *keys).orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlake.session import cut_lineage
+
 
 def numbered_steps(df: DataFrame, group: str, order_by: list[str], value: str,
                    num_partitions: int | None = None) -> DataFrame:
@@ -31,9 +33,9 @@ def numbered_steps(df: DataFrame, group: str, order_by: list[str], value: str,
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [c for c in df.columns if c != group]
     tuples = df.groupBy(group, *keys).agg(F.count(F.lit(1)).alias("_m"))
-    ranged = (tuples.repartitionByRange(parts, F.col(group).asc_nulls_first(), *order)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint())
+    ranged = cut_lineage(
+        tuples.repartitionByRange(parts, F.col(group).asc_nulls_first(), *order)
+        .withColumn("_part", F.spark_partition_id()))
 
     local = Window.partitionBy(group, "_part").orderBy(*order)
     before = local.rowsBetween(Window.unboundedPreceding, -1)

@@ -29,6 +29,7 @@ from martlake.functions.timecols import epoch_ms_in_local_days, local_time_from_
 from martlake.plans.codes import OPEN_END
 from martlake.plans.warehouse import dimensions as dims
 from martlake.plans.warehouse import facts, reports, summaries
+from martlake.session import cut_lineage
 from martlake.sinks.files import overwrite_dynamic, overwrite_partition, register_table
 from martlake.sources.extracts import as_date, read_extract
 
@@ -256,7 +257,7 @@ def store_trade_flow_merge(spark: SparkSession, source_dir: str, table_path: str
         merged.join(known, "order_id", "left_anti"))
     changed_days = [r.part_dt for r in moved.select("part_dt").distinct().collect()]
     targets = sorted(set(changed_days) | {OPEN_END})
-    rows = merged.where(F.col("part_dt").isin(targets)).checkpoint()
+    rows = cut_lineage(merged.where(F.col("part_dt").isin(targets)))
     written = []
     for part in targets:
         written.append(overwrite_partition(rows.where(F.col("part_dt") == F.lit(part)),
@@ -276,7 +277,7 @@ def store_user_history_merge(spark: SparkSession, source_dir: str, table_path: s
     history = spark.read.orc(table_path)
     open_rows, closed = dims.user_history_merge(
         history, read_extract(spark, source_dir, "user_info", start=day, end=day), day)
-    open_rows, closed = open_rows.checkpoint(), closed.checkpoint()
+    open_rows, closed = cut_lineage(open_rows), cut_lineage(closed)
     return [overwrite_partition(open_rows, table_path, "end_date", OPEN_END),
             overwrite_partition(closed, table_path, "end_date", day - _dt.timedelta(days=1))]
 
@@ -301,7 +302,7 @@ def store_traffic_backfill(spark: SparkSession, source_dir: str, report_path: st
     from martlake.plans.warehouse import jobs
 
     first, last = as_date(first), as_date(last)
-    rows = jobs.traffic_report_backfill(spark, source_dir, first, last).checkpoint()
+    rows = cut_lineage(jobs.traffic_report_backfill(spark, source_dir, first, last))
     present = {r.dt for r in rows.select("dt").distinct().collect()}  # at most one per day
     if present:
         overwrite_dynamic(rows, report_path, ["dt"], fmt="tsv")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session (local times are computed zone-free anyway),
 # AQE for runtime join selection / skew splitting / partition coalescing, ANSI left on.
@@ -64,3 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique folder below the shared checkpoint root for one run of a job."""
     return "/".join([checkpoint_root(spark), *parts, uuid.uuid4().hex])
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and continue from the stored copy.
+
+    Used where a frame is read twice and both reads must see the same rows and partitioning,
+    and where a plan would otherwise overwrite a folder it reads. Survives lost executors,
+    unlike a cache or a local checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
