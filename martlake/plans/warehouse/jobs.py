@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake.functions.timecols import epoch_ms_in_local_days
 from martlake.plans.codes import DEFAULT_DAY, HISTORY_START
@@ -147,9 +148,19 @@ def dim_date(spark: SparkSession, source_dir: str, holidays_path: str | None = N
 # Summaries
 
 
-def _lines(spark, source_dir):
-    return facts.order_lines(read_extract(spark, source_dir, "order_detail"),
-                             read_extract(spark, source_dir, "order_info"))
+def _created_in(df: DataFrame, column: str, first=None, last=None) -> DataFrame:
+    """Rows whose ``column`` time falls on days ``first..last``: a range the scan can push."""
+    if first is not None:
+        df = df.where(F.col(column) >= F.lit(first).cast("timestamp_ntz"))
+    if last is not None:
+        df = df.where(F.col(column) < F.lit(last + _dt.timedelta(days=1)).cast("timestamp_ntz"))
+    return df
+
+
+def _lines(spark, source_dir, first=None, last=None):
+    """Order lines created on days ``first..last`` (all when unbounded)."""
+    detail = _created_in(read_extract(spark, source_dir, "order_detail"), "create_time", first, last)
+    return facts.order_lines(detail, read_extract(spark, source_dir, "order_info"))
 
 
 def _log(spark, source_dir, first=None, last=None):
@@ -198,12 +209,21 @@ def visitor_page_view_1d(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.visitor_page_view_1d(_views(spark, source_dir))
 
 
+def _last_30_days(day):
+    return day - _dt.timedelta(days=max(HORIZONS) - 1), day
+
+
 def user_sku_order_nd(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
-    return summaries.user_sku_order_nd(user_sku_order_1d(spark, source_dir), as_date(day))
+    day = as_date(day)
+    daily_rows = summaries.user_sku_order_1d(_lines(spark, source_dir, *_last_30_days(day)),
+                                             read_extract(spark, source_dir, "sku_info"))
+    return summaries.user_sku_order_nd(daily_rows, day)
 
 
 def province_order_nd(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
-    return summaries.province_order_nd(province_order_1d(spark, source_dir), as_date(day))
+    day = as_date(day)
+    daily_rows = summaries.province_order_1d(_lines(spark, source_dir, *_last_30_days(day)))
+    return summaries.province_order_nd(daily_rows, day)
 
 
 def user_order_td(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
@@ -266,11 +286,16 @@ def user_stats(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFra
 
 def user_action_funnel(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
     day = as_date(day)
+    carts = _created_in(read_extract(spark, source_dir, "cart_info"), "create_time", day, day)
+    payments = _created_in(read_extract(spark, source_dir, "payment_info"), "callback_time",
+                           day, day)
+    paid = facts.payment_lines(read_extract(spark, source_dir, "order_detail"),
+                               read_extract(spark, source_dir, "order_info"), payments)
     return reports.user_action_funnel(
         # Only distinct devices are counted from page views, so repeats need no removal.
         _views(spark, source_dir, day, day, dedupe=False),
-        facts.cart_adds(read_extract(spark, source_dir, "cart_info")),
-        user_order_1d(spark, source_dir), user_payment_1d(spark, source_dir), day)
+        facts.cart_adds(carts), summaries.user_order_1d(_lines(spark, source_dir, day, day)),
+        summaries.user_payment_1d(paid), day)
 
 
 def new_order_users(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
@@ -280,7 +305,8 @@ def new_order_users(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> Da
 
 def consecutive_order_users(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
     day = as_date(day)
-    return reports.consecutive_order_users(user_order_1d(spark, source_dir), day)
+    week = _lines(spark, source_dir, day - _dt.timedelta(days=6), day)
+    return reports.consecutive_order_users(summaries.user_order_1d(week), day)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -77,3 +77,11 @@ def test_whole_result_ranks_avoid_single_partition_windows(spark, sf001, job):
     # group) are ordered without keys.
     assert row_windows and all(re.search(r"\], \[[^\]]+\], \[", w) for w in row_windows)
     assert len(windows) - len(row_windows) == 1
+
+
+@pytest.mark.parametrize("job", [warehouse.province_order_nd, warehouse.consecutive_order_users])
+def test_windowed_reports_read_only_their_days_of_order_lines(spark, sf001, job):
+    plan = plan_of(job(spark, sf001))
+    detail = [s for s in scans(plan) if s[0].startswith("order_detail")]
+    assert detail and all("GreaterThanOrEqual(create_time," in f and "LessThan(create_time," in f
+                          for _, f, _ in detail)
