@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlake.plans.codes import DEFAULT_DAY
 from martlake.plans.monitor import hourly
-from martlake.session import scratch_path
+from martlake.session import cut_lineage, scratch_path
 from martlake.sinks.files import overwrite_partition
 from martlake.sources.extracts import as_date, read_extract
 
@@ -109,6 +109,9 @@ def product_monitor_daily(spark: SparkSession, source_dir: str, output_dir: str,
     """
     day = as_date(day)
     inputs = MonitorInputs(spark, source_dir, day)
+    # The paid lines join one day's lines with every open order of any extract; three outputs
+    # read them, so store the (one-day) result once instead of scanning the orders three times.
+    inputs.paid = cut_lineage(inputs.paid)
     base = output_dir.rstrip("/")
     written = {}
 
