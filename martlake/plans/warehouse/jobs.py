@@ -326,3 +326,8 @@ def warehouse_daily_load(spark: SparkSession, source_dir: str, day=DEFAULT_DAY,
 
 def daily_visitor_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.daily_visitor_estimate(_views(spark, source_dir, dedupe=False))
+
+
+def trade_flow_cycle_times(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Order-to-payment and payment-to-finish times per finish day, as of ``day``."""
+    return reports.trade_flow_cycle_times(trade_flow_fact(spark, source_dir, day))

@@ -172,3 +172,24 @@ def consecutive_order_users(user_1d: DataFrame, day: _dt.date) -> DataFrame:
                .where(F.datediff("date_id", "_two_before") == 2))
     count = streaks.agg(F.count_distinct("user_id").alias("order_continuously_user_count"))
     return count.select(F.lit(day).alias("dt"), "order_continuously_user_count")
+
+
+def trade_flow_cycle_times(flow: DataFrame) -> DataFrame:
+    """Per finish day: orders finished, and mean hours from order to payment and from payment
+    to finish (over orders that have both times), from the accumulating order fact.
+
+    Hours are exact: the mean of whole seconds divided once, then by 3600.
+    """
+    done = flow.where(F.col("finish_time").isNotNull())
+    # Differences of zone-free local times, so no session zone (or its DST) can shift them.
+    to_pay = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("payment_time"))
+    to_finish = F.timestamp_diff("MICROSECOND", F.col("payment_time"), F.col("finish_time"))
+
+    def mean_hours(micros):
+        return (F.sum(micros).cast("double") / (F.count(micros) * F.lit(3_600_000_000.0)))
+
+    return done.groupBy(F.col("finish_date_id").alias("finish_date")).agg(
+        F.count(F.lit(1)).alias("finished_orders"),
+        F.count("payment_time").alias("paid_orders"),
+        mean_hours(to_pay).alias("avg_hours_to_payment"),
+        mean_hours(to_finish).alias("avg_hours_payment_to_finish"))

@@ -79,3 +79,20 @@ def test_price_text_cleanup(spark):
     got = [r[0] for r in df.select(price_digits("v")).collect()]
     assert got == ["1299.00", "89.90", "暂无报价", "", "0.00", "5"]
     assert df.select(strip_space(F.lit("\n a b \t"))).first()[0] == "a b"
+
+
+def test_cycle_times_ignore_the_session_zone(spark):
+    from martlake.plans.warehouse.reports import trade_flow_cycle_times
+    # Made-up order across the 2025-03-09 US daylight-saving change.
+    flow = spark.createDataFrame(
+        [(dt.datetime(2025, 3, 9, 1, 0), dt.datetime(2025, 3, 9, 4, 0),
+          dt.datetime(2025, 3, 10, 4, 0), dt.date(2025, 3, 10))],
+        "order_time timestamp_ntz, payment_time timestamp_ntz, finish_time timestamp_ntz, "
+        "finish_date_id date")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = trade_flow_cycle_times(flow).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row.avg_hours_to_payment, row.avg_hours_payment_to_finish) == (3.0, 24.0)
