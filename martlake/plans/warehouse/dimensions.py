@@ -263,3 +263,9 @@ def dim_promotion_pos(positions: DataFrame) -> DataFrame:
 def dim_promotion_refer(refers: DataFrame) -> DataFrame:
     """Snapshot of marketing referral channels."""
     return refers.select("id", "refer_name", "create_time", "operate_time")
+
+
+def profiles_as_of(history: DataFrame, on: _dt.date) -> DataFrame:
+    """Each user's version valid on ``on``: the history row whose range contains the date."""
+    valid = (F.col("start_date") <= F.lit(on)) & (F.col("end_date") >= F.lit(on))
+    return history.where(valid).select(*USER_COLUMNS, "start_date", "end_date")

@@ -331,3 +331,11 @@ def daily_visitor_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
 def trade_flow_cycle_times(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
     """Order-to-payment and payment-to-finish times per finish day, as of ``day``."""
     return reports.trade_flow_cycle_times(trade_flow_fact(spark, source_dir, day))
+
+
+def user_profile_as_of(spark: SparkSession, source_dir: str, on="2025-10-01",
+                       start=HISTORY_START, day=DEFAULT_DAY) -> DataFrame:
+    """Every user's masked profile as it was on ``on``, from the history built up to ``day``."""
+    history = dims.dim_user_history(read_extract(spark, source_dir, "user_info", end=day),
+                                    as_date(start), as_date(day))
+    return dims.profiles_as_of(history, as_date(on))
