@@ -21,7 +21,8 @@ from martlake.functions.numbers import MONEY
 from martlake.functions.timecols import hour_start
 from martlake.operators.dedupe import latest_per_key
 from martlake.plans.codes import ORDER_CREATED
-from martlake.session import scratch_path
+from martlake.session import cut_lineage, scratch_path
+from martlake.sinks.files import overwrite_partition
 from martlake.sources.extracts import read_extract
 from martlake.sources.schemas import CART_INFO, FAVOR_INFO, ORDER_DETAIL
 
@@ -112,17 +113,58 @@ def start_hourly_activity(spark: SparkSession, favors: DataFrame, carts: DataFra
 
 
 def current_hourly_activity(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The table as of the last committed batch: newest version of each (SKU, hour)."""
+    """The table as of the last committed batch: newest version of each (SKU, hour).
+
+    Reads the newest compacted snapshot (if any) and only the update batches after it, so the
+    cost does not grow with the stream's age once :func:`compact_hourly_activity` runs.
+    """
+    empty = spark.createDataFrame([], "sku_id bigint, hour_dt timestamp_ntz, favor_uc bigint, "
+                                      "cart_uc bigint, cart_num bigint, pay_uc bigint, "
+                                      "pay_num bigint, pay_amt decimal(16,2)")
+    upto, snapshot = _newest_snapshot(spark, output_dir)
+    parts = [] if snapshot is None else [snapshot.withColumn("batch_id", F.lit(upto))]
     try:
         updates = spark.read.orc(f"{output_dir}/updates")
+        if upto is not None:
+            updates = updates.where(F.col("batch_id") > F.lit(upto))
+        parts.append(updates.select(*RESULT_COLUMNS, F.col("batch_id").cast("long")))
     except AnalysisException:
-        return spark.createDataFrame([], "sku_id bigint, hour_dt timestamp_ntz, favor_uc bigint, "
-                                         "cart_uc bigint, cart_num bigint, pay_uc bigint, "
-                                         "pay_num bigint, pay_amt decimal(16,2)")
-    newest = latest_per_key(updates, ["sku_id", "hour_dt"], ["batch_id"])
+        pass
+    if not parts:
+        return empty
+    rows = parts[0]
+    for more in parts[1:]:
+        rows = rows.unionByName(more)
+    newest = latest_per_key(rows, ["sku_id", "hour_dt"], ["batch_id"])
     return newest.select(*RESULT_COLUMNS)
 
 
+def _newest_snapshot(spark: SparkSession, output_dir: str):
+    try:
+        snapshots = spark.read.orc(f"{output_dir}/snapshots")
+    except AnalysisException:
+        return None, None
+    upto = snapshots.agg(F.max("upto")).first()[0]  # one number per snapshot folder
+    return upto, snapshots.where(F.col("upto") == F.lit(upto)).select(*RESULT_COLUMNS)
+
+
+def compact_hourly_activity(spark: SparkSession, output_dir: str) -> int | None:
+    """Write the current table as a snapshot tagged with the last batch it includes.
+
+    Later reads start from the newest snapshot; earlier batches stay where they are (nothing
+    is deleted) but are no longer read. Returns the batch id covered, or None before the first
+    batch.
+    """
+    try:
+        updates = spark.read.orc(f"{output_dir}/updates")
+    except AnalysisException:
+        return None
+    upto = updates.agg(F.max("batch_id")).first()[0]
+    table = cut_lineage(current_hourly_activity(spark, output_dir))
+    overwrite_partition(table, f"{output_dir}/snapshots", "upto", upto)
+    return upto
+
+
 def hourly_activity_from_folders(spark: SparkSession, favor_folder: str, cart_folder: str,
                                  detail_folder: str, orders: DataFrame, output_dir: str,
                                  checkpoint_dir: str, globs: dict | None = None) -> DataFrame:

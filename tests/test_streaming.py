@@ -33,6 +33,8 @@ def test_stream_restart_equals_batch(spark, sf0001):
 
     land(F.col("dt") < F.lit(CUT))
     first = run().count()
+    ha.compact_hourly_activity(spark, out)
+    assert run().count() == first  # a snapshot alone gives the same table
     land((F.col("dt") >= F.lit(CUT)) | F.col("dt").isNull())
     streamed = sorted(map(tuple, run().collect()))
 
@@ -43,8 +45,10 @@ def test_stream_restart_equals_batch(spark, sf0001):
     assert 0 < first < len(streamed)
     assert streamed == sorted(map(tuple, batch.collect()))
 
-    # A third run with nothing new changes nothing.
+    # A further run with nothing new changes nothing; nor does compacting again.
     assert sorted(map(tuple, run().collect())) == streamed
+    ha.compact_hourly_activity(spark, out)
+    assert sorted(map(tuple, ha.current_hourly_activity(spark, out).collect())) == streamed
 
 
 def test_stream_hours_do_not_depend_on_the_session_zone(spark, sf0001):
