@@ -41,42 +41,52 @@ class MonitorInputs:
 
 
 def monitor_favor_log(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Active favourites of extract day ``day``."""
     return MonitorInputs(spark, source_dir, as_date(day)).favors
 
 
 def monitor_cart_log(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Cart additions of extract day ``day``."""
     return MonitorInputs(spark, source_dir, as_date(day)).carts
 
 
 def monitor_paid_detail(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Lines of extract day ``day`` whose order is counted as paid."""
     return MonitorInputs(spark, source_dir, as_date(day)).paid
 
 
 def monitor_implied_views(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Implied product views of extract day ``day``."""
     return MonitorInputs(spark, source_dir, as_date(day)).views()
 
 
 def monitor_product_hour(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Per SKU and hour: distinct users and units for favourites, carts, payments."""
     return MonitorInputs(spark, source_dir, as_date(day)).product_hour()
 
 
 def monitor_view_hour(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Per SKU and hour: distinct viewers and implied views."""
     return MonitorInputs(spark, source_dir, as_date(day)).view_hour()
 
 
 def monitor_conversion(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Hourly SKU activity with views and pay rate."""
     return MonitorInputs(spark, source_dir, as_date(day)).conversion()
 
 
 def monitor_price_band(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Units, amount, SKUs and amount share per catalogue price band."""
     return MonitorInputs(spark, source_dir, as_date(day)).price_band()
 
 
 def monitor_order_interval(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Histograms of SKU-hour rows by units and by amount paid."""
     return hourly.order_interval(MonitorInputs(spark, source_dir, as_date(day)).conversion())
 
 
 def monitor_headline(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """The day's best pay rate, visitors, units and amount."""
     day = as_date(day)
     inputs = MonitorInputs(spark, source_dir, day)
     return hourly.headline(inputs.conversion(), inputs.views(), day)
@@ -84,12 +94,14 @@ def monitor_headline(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> D
 
 def monitor_conversion_by_category(spark: SparkSession, source_dir: str,
                                    day=DEFAULT_DAY) -> DataFrame:
+    """Hourly conversion per leaf category and brand."""
     inputs = MonitorInputs(spark, source_dir, as_date(day))
     return hourly.conversion_by_category(inputs.favors, inputs.carts, inputs.paid, inputs.views(),
                                          inputs.skus)
 
 
 def monitor_alerts(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Low-conversion SKU-hours and a falling top price band."""
     day = as_date(day)
     today = MonitorInputs(spark, source_dir, day)
     yesterday = MonitorInputs(spark, source_dir, day - _dt.timedelta(days=1))

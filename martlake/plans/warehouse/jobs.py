@@ -28,30 +28,36 @@ from martlake.sources.schemas import HOLIDAYS
 
 
 def order_detail_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-line detail fact: each line with its order's user and province and four amounts."""
     return facts.order_lines(read_extract(spark, source_dir, "order_detail"),
                              read_extract(spark, source_dir, "order_info"))
 
 
 def payment_detail_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of orders with a successful payment, once per payment, dated by callback day."""
     return facts.payment_lines(read_extract(spark, source_dir, "order_detail"),
                                read_extract(spark, source_dir, "order_info"),
                                read_extract(spark, source_dir, "payment_info"))
 
 
 def cart_add_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cart-addition detail fact, one row per cart id, dated by creation day."""
     return facts.cart_adds(read_extract(spark, source_dir, "cart_info"))
 
 
 def cart_snapshot(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Cart rows not yet ordered among the extracts up to ``day``."""
     day = as_date(day)
     return facts.cart_snapshot(read_extract(spark, source_dir, "cart_info", end=day), day)
 
 
 def favor_add_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Favourite-addition detail fact, cancelled favourites included."""
     return facts.favor_adds(read_extract(spark, source_dir, "favor_info"))
 
 
 def trade_flow_fact(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Accumulating order fact as of ``day`` (order, payment and finish milestones)."""
     day = as_date(day)
     return facts.trade_flow(read_extract(spark, source_dir, "order_info", end=day),
                             read_extract(spark, source_dir, "payment_info", end=day),
@@ -94,15 +100,18 @@ def trade_flow_merge_from_history(spark: SparkSession, source_dir: str, day=DEFA
 
 
 def page_view_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The app log flattened to page views with local view time and day."""
     return facts.page_views(read_extract(spark, source_dir, "behavior_log"))
 
 
 def user_register_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every user with the device, channel and province of their register views."""
     return facts.user_registrations(read_extract(spark, source_dir, "user_info"),
                                     read_extract(spark, source_dir, "behavior_log"))
 
 
 def user_login_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One login per session and local day: its earliest view with a user id."""
     return facts.user_logins(read_extract(spark, source_dir, "behavior_log"))
 
 
@@ -111,21 +120,25 @@ def user_login_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_sku(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Catalogue snapshot of ``day``, one row per SKU."""
     day = as_date(day)
     return dims.dim_sku(read_extract(spark, source_dir, "sku_info", start=day, end=day), day)
 
 
 def user_pii_mask(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User profiles with name, phone and email masked."""
     return dims.mask_users(read_extract(spark, source_dir, "user_info"))
 
 
 def dim_user_zip_first_load(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """First load of the user history as of ``day``."""
     day = as_date(day)
     return dims.dim_user_first_load(read_extract(spark, source_dir, "user_info", end=day), day)
 
 
 def dim_user_zip_merge(spark: SparkSession, source_dir: str, start=HISTORY_START,
                        day=DEFAULT_DAY) -> DataFrame:
+    """User history from a first load at ``start`` and daily merges up to ``day``."""
     day = as_date(day)
     return dims.dim_user_history(read_extract(spark, source_dir, "user_info", end=day),
                                  as_date(start), day)
@@ -176,36 +189,44 @@ def _views(spark, source_dir, first=None, last=None, dedupe=True):
 
 
 def user_sku_order_1d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, user and SKU: order lines, units and amounts, with SKU keys."""
     return summaries.user_sku_order_1d(_lines(spark, source_dir),
                                        read_extract(spark, source_dir, "sku_info"))
 
 
 def user_order_1d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and user: distinct orders, units and amounts."""
     return summaries.user_order_1d(_lines(spark, source_dir))
 
 
 def user_cart_add_1d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and user text: cart additions and units."""
     return summaries.user_cart_add_1d(facts.cart_adds(read_extract(spark, source_dir, "cart_info")))
 
 
 def user_payment_1d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per callback day and paying user: paid orders, units and amount."""
     return summaries.user_payment_1d(payment_detail_fact(spark, source_dir))
 
 
 def province_order_1d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and province: distinct orders and amounts."""
     return summaries.province_order_1d(_lines(spark, source_dir))
 
 
 def sku_favor_add_1d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and SKU: favourites added, with SKU keys."""
     return summaries.sku_favor_add_1d(facts.favor_adds(read_extract(spark, source_dir, "favor_info")),
                                       read_extract(spark, source_dir, "sku_info"))
 
 
 def session_page_view_1d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per local day and session: dwell time and page count."""
     return summaries.session_page_view_1d(_views(spark, source_dir))
 
 
 def visitor_page_view_1d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per local day, device and page: dwell time and views."""
     return summaries.visitor_page_view_1d(_views(spark, source_dir))
 
 
@@ -214,6 +235,7 @@ def _last_30_days(day):
 
 
 def user_sku_order_nd(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Per user and SKU: 7- and 30-day order measures as of ``day``."""
     day = as_date(day)
     daily_rows = summaries.user_sku_order_1d(_lines(spark, source_dir, *_last_30_days(day)),
                                              read_extract(spark, source_dir, "sku_info"))
@@ -221,12 +243,14 @@ def user_sku_order_nd(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) ->
 
 
 def province_order_nd(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Per province: 7- and 30-day orders and amounts as of ``day``."""
     day = as_date(day)
     daily_rows = summaries.province_order_1d(_lines(spark, source_dir, *_last_30_days(day)))
     return summaries.province_order_nd(daily_rows, day)
 
 
 def user_order_td(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Per user: first and last order day and lifetime totals as of ``day``."""
     return summaries.user_order_td(user_order_1d(spark, source_dir), as_date(day))
 
 
@@ -237,6 +261,7 @@ def _login_td(spark, source_dir, day):
 
 
 def user_login_td(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Per registered user: registration day, last login and login count as of ``day``."""
     return _login_td(spark, source_dir, as_date(day))
 
 
@@ -249,6 +274,7 @@ def _sessions(spark, source_dir, first=None, last=None):
 
 
 def traffic_by_channel(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Traffic per horizon and channel for ``day``."""
     day = as_date(day)
     first = day - _dt.timedelta(days=max(HORIZONS) - 1)
     return reports.traffic_by_channel(_sessions(spark, source_dir, first, day), day)
@@ -256,17 +282,20 @@ def traffic_by_channel(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) ->
 
 def traffic_report_backfill(spark: SparkSession, source_dir: str, first=HISTORY_START,
                             last=DEFAULT_DAY) -> DataFrame:
+    """The traffic report for every day ``first..last``, in one pass."""
     first, last = as_date(first), as_date(last)
     sessions = _sessions(spark, source_dir, first - _dt.timedelta(days=max(HORIZONS) - 1), last)
     return reports.traffic_backfill(sessions, first, last)
 
 
 def page_path(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Counts of moves between consecutive session steps on ``day``."""
     day = as_date(day)
     return reports.page_path(_views(spark, source_dir, day, day), day)
 
 
 def user_change(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Churned and returning users for ``day``."""
     day = as_date(day)
     users = read_extract(spark, source_dir, "user_info", end=day)
     logins = facts.user_logins(_log(spark, source_dir, last=day))
@@ -275,16 +304,19 @@ def user_change(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFr
 
 
 def user_retention(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Retention of the past week's registration cohorts on ``day``."""
     day = as_date(day)
     return reports.user_retention(_login_td(spark, source_dir, day), day)
 
 
 def user_stats(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Active and new users per horizon as of ``day``."""
     day = as_date(day)
     return reports.user_stats(_login_td(spark, source_dir, day), day)
 
 
 def user_action_funnel(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """One-row funnel for ``day``: home, product page, cart, order, payment."""
     day = as_date(day)
     carts = _created_in(read_extract(spark, source_dir, "cart_info"), "create_time", day, day)
     payments = _created_in(read_extract(spark, source_dir, "payment_info"), "callback_time",
@@ -299,11 +331,13 @@ def user_action_funnel(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) ->
 
 
 def new_order_users(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Users whose first order falls inside each horizon as of ``day``."""
     day = as_date(day)
     return reports.new_order_users(user_order_td(spark, source_dir, day), day)
 
 
 def consecutive_order_users(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Users who ordered on three consecutive days in the week up to ``day``."""
     day = as_date(day)
     week = _lines(spark, source_dir, day - _dt.timedelta(days=6), day)
     return reports.consecutive_order_users(summaries.user_order_1d(week), day)
@@ -325,6 +359,7 @@ def warehouse_daily_load(spark: SparkSession, source_dir: str, day=DEFAULT_DAY,
 
 
 def daily_visitor_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct devices and users per local day and channel."""
     return summaries.daily_visitor_estimate(_views(spark, source_dir, dedupe=False))
 
 
