@@ -137,63 +137,63 @@ def exam_teacher_tenure(spark: SparkSession, source_dir: str, teaching: DataFram
 
 
 def exam_count_rank_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As the original query computes it (:func:`martlake.plans.exams.written.count_rank`)."""
+    """As the original query computes it (:func:`written.count_rank`)."""
     return written.count_rank(_base(spark, source_dir))
 
 
 def exam_class_avg_rank_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As the original query computes it (:func:`martlake.plans.exams.written.class_avg_rank`)."""
+    """As the original query computes it (:func:`written.class_avg_rank`)."""
     return written.class_avg_rank(_base(spark, source_dir))
 
 
 def exam_recent_trend_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As the original query computes it (:func:`martlake.plans.exams.written.student_names`)."""
+    """As the original query computes it (:func:`written.student_names`)."""
     return written.student_names(_base(spark, source_dir))
 
 
 def exam_top_decile_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As the original query computes it (:func:`martlake.plans.exams.written.totals_by_gender`)."""
+    """As the original query computes it (:func:`written.totals_by_gender`)."""
     return written.totals_by_gender(_base(spark, source_dir))
 
 
 def exam_running_count_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As the original query computes it (:func:`martlake.plans.exams.written.exams_per_day`)."""
+    """As the original query computes it (:func:`written.exams_per_day`)."""
     return written.exams_per_day(_base(spark, source_dir))
 
 
 def exam_gap_to_class_avg_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As the original query computes it (:func:`martlake.plans.exams.written.mean_per_class_student_subject`)."""
+    """As the original query computes it (:func:`written.mean_per_class_student_subject`)."""
     return written.mean_per_class_student_subject(_base(spark, source_dir))
 
 
 def exam_monthly_top_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As the original query computes it (:func:`martlake.plans.exams.written.best_by_enrolment`)."""
+    """As the original query computes it (:func:`written.best_by_enrolment`)."""
     return written.best_by_enrolment(_base(spark, source_dir))
 
 
 def exam_deviation_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As the original query computes it (:func:`martlake.plans.exams.written.deviation_over_mean`)."""
+    """As the original query computes it (:func:`written.deviation_over_mean`)."""
     return written.deviation_over_mean(_base(spark, source_dir))
 
 
 def exam_volatility_rank_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As the original query computes it (:func:`martlake.plans.exams.written.volatility_rank`)."""
+    """As the original query computes it (:func:`written.volatility_rank`)."""
     return written.volatility_rank(_base(spark, source_dir))
 
 
 def exam_teacher_avg_rank_as_written(spark: SparkSession, source_dir: str,
                                      teaching: DataFrame) -> DataFrame:
-    """As the original query computes it (:func:`martlake.plans.exams.written.teacher_avg_rank`)."""
+    """As the original query computes it (:func:`written.teacher_avg_rank`)."""
     return written.teacher_avg_rank(_base(spark, source_dir), teaching)
 
 
 def exam_pass_rate_rank_as_written(spark: SparkSession, source_dir: str,
                                    teaching: DataFrame) -> DataFrame:
-    """As the original query computes it (:func:`martlake.plans.exams.written.pass_total_rank`)."""
+    """As the original query computes it (:func:`written.pass_total_rank`)."""
     return written.pass_total_rank(_base(spark, source_dir), teaching)
 
 
 def exam_teacher_tenure_as_written(spark: SparkSession, source_dir: str,
                                    teaching: DataFrame) -> DataFrame:
-    """As the original query computes it (:func:`martlake.plans.exams.written.teacher_tenure`)."""
+    """As the original query computes it (:func:`written.teacher_tenure`)."""
     return written.teacher_tenure(_base(spark, source_dir), teaching)
