@@ -275,3 +275,27 @@ def test_earliest_view_reading_and_custom_buckets(spark):
         conv, [("none", 0), ("some", 1)], [("low", 0), ("high", 10)]).collect()}
     assert got == {("pay_num", "none"): 1, ("pay_num", "some"): 1, ("pay_amt", "low"): 1,
                    ("pay_amt", "high"): 1}
+
+
+def test_orphan_promotion_rule_and_rule_text(spark):
+    from martlake.plans.warehouse import dimensions as dims
+    # Made-up promotion rules: rule 2 points at a campaign that does not exist; rule 3 has an
+    # unknown type code.
+    rules = spark.createDataFrame(
+        [(1, 10, "3101", Decimal("100.00"), None, Decimal("20.00"), None, 1),
+         (2, 99, "3103", None, None, None, Decimal("8.50"), 1),
+         (3, 10, "3199", Decimal("1.00"), 1, Decimal("1.00"), Decimal("9.00"), 1)],
+        "id long, activity_id long, activity_type string, condition_amount decimal(16,2), "
+        "condition_num long, benefit_amount decimal(16,2), benefit_discount decimal(16,2), "
+        "benefit_level long")
+    info = spark.createDataFrame([(10, "Autumn", "3101", "", None, None, None)],
+                                 "id long, activity_name string, activity_type string, "
+                                 "activity_desc string, start_time timestamp_ntz, "
+                                 "end_time timestamp_ntz, create_time timestamp_ntz")
+    dic = spark.createDataFrame([("3101", "满额减", "31"), ("3103", "打折", "31")],
+                                "dic_code string, dic_name string, parent_code string")
+    got = {r.activity_rule_id: r for r in dims.dim_activity(rules, info, dic).collect()}
+    assert got[1].activity_id == 10 and got[1].benefit_rule == "满100.00元减20.00元"
+    assert got[2].activity_id is None and got[2].activity_name is None
+    assert got[2].benefit_rule == "打8.50折" and got[2].activity_type_name == "打折"
+    assert got[3].benefit_rule is None and got[3].activity_type_name is None
