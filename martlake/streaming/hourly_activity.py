@@ -30,6 +30,8 @@ LATENESS = "3 days"
 
 RESULT_COLUMNS = ["sku_id", "hour_dt", "favor_uc", "cart_uc", "cart_num", "pay_uc", "pay_num",
                   "pay_amt"]
+RESULT_SCHEMA = ("sku_id bigint, hour_dt timestamp_ntz, favor_uc bigint, cart_uc bigint, "
+                 "cart_num bigint, pay_uc bigint, pay_num bigint, pay_amt decimal(16,2)")
 
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
@@ -43,7 +45,8 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.parquet(folder)
 
 
-def _deduped(stream: DataFrame, time_col: str) -> DataFrame:
+def drop_copies_within_lateness(stream: DataFrame, time_col: str) -> DataFrame:
+    """Watermark the stream on its local event hour and drop copies of an id within it."""
     # The event time is the row's local hour itself, so grouping by it needs no window and
     # lines up with local hours whatever the session time zone.
     event_hour = hour_start(time_col).cast("timestamp")
@@ -55,11 +58,11 @@ def activity_stream(favors: DataFrame, carts: DataFrame, details: DataFrame,
                     orders: DataFrame) -> DataFrame:
     """Tagged activity rows (kind, user text, sku, hour, units, amount, event time)."""
     zero = F.lit(0).cast(MONEY)
-    fav = _deduped(favors.where(F.col("is_cancel") == "0"), "create_time").select(
+    fav = drop_copies_within_lateness(favors.where(F.col("is_cancel") == "0"), "create_time").select(
         F.lit("favor").alias("kind"), F.col("user_id").cast("string").alias("who"), "sku_id",
         hour_start("create_time").alias("hour_dt"), F.lit(0).cast("bigint").alias("units"),
         zero.alias("amount"), "_event")
-    cart = _deduped(carts, "create_time").select(
+    cart = drop_copies_within_lateness(carts, "create_time").select(
         F.lit("cart").alias("kind"), F.col("user_id").alias("who"), "sku_id",
         hour_start("create_time").alias("hour_dt"), F.col("sku_num").alias("units"),
         zero.alias("amount"), "_event")
@@ -67,7 +70,7 @@ def activity_stream(favors: DataFrame, carts: DataFrame, details: DataFrame,
              .select(F.col("id").alias("order_id"), "user_id",
                      F.col("create_time").alias("order_time")).dropDuplicates(["order_id"]))
     # Lines take their hour from the order, so the order time is also their event time.
-    paid = _deduped(details.join(heads, "order_id", "inner"), "order_time").select(
+    paid = drop_copies_within_lateness(details.join(heads, "order_id", "inner"), "order_time").select(
         F.lit("pay").alias("kind"), F.col("user_id").cast("string").alias("who"), "sku_id",
         hour_start("order_time").alias("hour_dt"), F.col("sku_num").alias("units"),
         F.col("split_total_amount").alias("amount"), "_event")
@@ -93,9 +96,9 @@ def hourly_counts(activity: DataFrame) -> DataFrame:
         total("pay", "amount", MONEY).alias("pay_amt")).drop("_event")
 
 
-def _write_batch(output_dir: str):
+def _write_batch(output_dir: str, columns: list[str] = RESULT_COLUMNS):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*RESULT_COLUMNS).write.mode("overwrite")
+        (batch.select(*columns).write.mode("overwrite")
          .option("compression", "snappy").orc(f"{output_dir}/updates/batch_id={batch_id}"))
     return write
 
@@ -105,29 +108,36 @@ def start_hourly_activity(spark: SparkSession, favors: DataFrame, carts: DataFra
                           checkpoint_dir: str, available_now: bool = True):
     """Start the stream; returns the ``StreamingQuery``. Progress lives in ``checkpoint_dir``."""
     counts = hourly_counts(activity_stream(favors, carts, details, orders))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_write_batch(output_dir))
+    return start_updates(counts, RESULT_COLUMNS, output_dir, checkpoint_dir, available_now)
+
+
+def start_updates(counts: DataFrame, columns: list[str], output_dir: str, checkpoint_dir: str,
+                  available_now: bool = True):
+    """Run a stateful hourly aggregation, writing each batch's updated rows exactly once."""
+    writer = (counts.writeStream.outputMode("update")
+              .foreachBatch(_write_batch(output_dir, columns))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_hourly_activity(spark: SparkSession, output_dir: str) -> DataFrame:
+def current_hourly_activity(spark: SparkSession, output_dir: str,
+                            columns: list[str] = RESULT_COLUMNS,
+                            schema: str = RESULT_SCHEMA) -> DataFrame:
     """The table as of the last committed batch: newest version of each (SKU, hour).
 
     Reads the newest compacted snapshot (if any) and only the update batches after it, so the
     cost does not grow with the stream's age once :func:`compact_hourly_activity` runs.
     """
-    empty = spark.createDataFrame([], "sku_id bigint, hour_dt timestamp_ntz, favor_uc bigint, "
-                                      "cart_uc bigint, cart_num bigint, pay_uc bigint, "
-                                      "pay_num bigint, pay_amt decimal(16,2)")
-    upto, snapshot = _newest_snapshot(spark, output_dir)
+    empty = spark.createDataFrame([], schema)
+    upto, snapshot = _newest_snapshot(spark, output_dir, columns)
     parts = [] if snapshot is None else [snapshot.withColumn("batch_id", F.lit(upto))]
     try:
         updates = spark.read.orc(f"{output_dir}/updates")
         if upto is not None:
             updates = updates.where(F.col("batch_id") > F.lit(upto))
-        parts.append(updates.select(*RESULT_COLUMNS, F.col("batch_id").cast("long")))
+        parts.append(updates.select(*columns, F.col("batch_id").cast("long")))
     except AnalysisException:
         pass
     if not parts:
@@ -136,19 +146,21 @@ def current_hourly_activity(spark: SparkSession, output_dir: str) -> DataFrame:
     for more in parts[1:]:
         rows = rows.unionByName(more)
     newest = latest_per_key(rows, ["sku_id", "hour_dt"], ["batch_id"])
-    return newest.select(*RESULT_COLUMNS)
+    return newest.select(*columns)
 
 
-def _newest_snapshot(spark: SparkSession, output_dir: str):
+def _newest_snapshot(spark: SparkSession, output_dir: str, columns: list[str]):
     try:
         snapshots = spark.read.orc(f"{output_dir}/snapshots")
     except AnalysisException:
         return None, None
     upto = snapshots.agg(F.max("upto")).first()[0]  # one number per snapshot folder
-    return upto, snapshots.where(F.col("upto") == F.lit(upto)).select(*RESULT_COLUMNS)
+    return upto, snapshots.where(F.col("upto") == F.lit(upto)).select(*columns)
 
 
-def compact_hourly_activity(spark: SparkSession, output_dir: str) -> int | None:
+def compact_hourly_activity(spark: SparkSession, output_dir: str,
+                            columns: list[str] = RESULT_COLUMNS,
+                            schema: str = RESULT_SCHEMA) -> int | None:
     """Write the current table as a snapshot tagged with the last batch it includes.
 
     Later reads start from the newest snapshot; earlier batches stay where they are (nothing
@@ -160,7 +172,7 @@ def compact_hourly_activity(spark: SparkSession, output_dir: str) -> int | None:
     except AnalysisException:
         return None
     upto = updates.agg(F.max("batch_id")).first()[0]
-    table = cut_lineage(current_hourly_activity(spark, output_dir))
+    table = cut_lineage(current_hourly_activity(spark, output_dir, columns, schema))
     overwrite_partition(table, f"{output_dir}/snapshots", "upto", upto)
     return upto
 

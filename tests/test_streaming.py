@@ -65,3 +65,15 @@ def test_stream_hours_do_not_depend_on_the_session_zone(spark, sf0001):
         hourly.cart_log(read_extract(spark, sf0001, "cart_info"), None),
         hourly.paid_detail(read_extract(spark, sf0001, "order_detail"), orders, None))
     assert got == sorted(map(tuple, batch.collect()))
+
+
+def test_view_stream_equals_batch_views(spark, sf0001):
+    from martlake.streaming import hourly_views as hv
+    streamed = hv.hourly_views_stream(spark, sf0001, tempfile.mkdtemp(prefix="run-views-"))
+    orders = read_extract(spark, sf0001, "order_info")
+    views = hourly.implied_views(
+        hourly.favor_log(read_extract(spark, sf0001, "favor_info"), None),
+        hourly.cart_log(read_extract(spark, sf0001, "cart_info"), None),
+        hourly.paid_detail(read_extract(spark, sf0001, "order_detail"), orders, None))
+    batch = hourly.view_hour(views)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
