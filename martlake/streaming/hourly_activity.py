@@ -58,7 +58,8 @@ def activity_stream(favors: DataFrame, carts: DataFrame, details: DataFrame,
                     orders: DataFrame) -> DataFrame:
     """Tagged activity rows (kind, user text, sku, hour, units, amount, event time)."""
     zero = F.lit(0).cast(MONEY)
-    fav = drop_copies_within_lateness(favors.where(F.col("is_cancel") == "0"), "create_time").select(
+    active = favors.where(F.col("is_cancel") == "0")
+    fav = drop_copies_within_lateness(active, "create_time").select(
         F.lit("favor").alias("kind"), F.col("user_id").cast("string").alias("who"), "sku_id",
         hour_start("create_time").alias("hour_dt"), F.lit(0).cast("bigint").alias("units"),
         zero.alias("amount"), "_event")
