@@ -71,7 +71,8 @@ def activity_stream(favors: DataFrame, carts: DataFrame, details: DataFrame,
              .select(F.col("id").alias("order_id"), "user_id",
                      F.col("create_time").alias("order_time")).dropDuplicates(["order_id"]))
     # Lines take their hour from the order, so the order time is also their event time.
-    paid = drop_copies_within_lateness(details.join(heads, "order_id", "inner"), "order_time").select(
+    lines = details.join(heads, "order_id", "inner")
+    paid = drop_copies_within_lateness(lines, "order_time").select(
         F.lit("pay").alias("kind"), F.col("user_id").cast("string").alias("who"), "sku_id",
         hour_start("order_time").alias("hour_dt"), F.col("sku_num").alias("units"),
         F.col("split_total_amount").alias("amount"), "_event")

@@ -27,7 +27,8 @@ VIEW_SCHEMA = "sku_id bigint, hour_dt timestamp_ntz, view_uc bigint, view_pv big
 def view_stream(favors: DataFrame, carts: DataFrame, details: DataFrame,
                 orders: DataFrame) -> DataFrame:
     """Implied views (numeric user or null, sku, view time, event hour) from the three streams."""
-    fav = drop_copies_within_lateness(favors.where(F.col("is_cancel") == "0"), "create_time").select(
+    active = favors.where(F.col("is_cancel") == "0")
+    fav = drop_copies_within_lateness(active, "create_time").select(
         "user_id", "sku_id", F.col("create_time").alias("view_time"), "_event")
     cart = drop_copies_within_lateness(carts, "create_time").select(
         cart_user_number(F.col("user_id")).alias("user_id"), "sku_id",
@@ -35,7 +36,8 @@ def view_stream(favors: DataFrame, carts: DataFrame, details: DataFrame,
     heads = (orders.where(F.col("order_status") == ORDER_CREATED)
              .select(F.col("id").alias("order_id"), "user_id",
                      F.col("create_time").alias("order_time")).dropDuplicates(["order_id"]))
-    paid = drop_copies_within_lateness(details.join(heads, "order_id", "inner"), "order_time").select(
+    lines = details.join(heads, "order_id", "inner")
+    paid = drop_copies_within_lateness(lines, "order_time").select(
         "user_id", "sku_id", F.col("order_time").alias("view_time"), "_event")
     return fav.unionByName(cart).unionByName(paid)
 
