@@ -232,3 +232,19 @@ def test_stored_monitor_run_equals_the_single_queries(spark, sf001):
     head = monitor.product_monitor_report(spark, sf001, tempfile.mkdtemp(prefix="run-mon2-"))
     want = monitor.monitor_headline(spark, sf001)
     assert _rows(head.select(*want.columns)) == _rows(want)
+
+
+def test_partitioned_extract_folders_read_like_files_and_prune(spark, sf0001):
+    from martlake.sources.extracts import as_date
+    assert as_date("20250916") == as_date("2025-09-16") == dt.date(2025, 9, 16)
+    folder = tempfile.mkdtemp(prefix="run-extracts-")
+    cart = read_extract(spark, sf0001, "cart_info")
+    cart.write.partitionBy("dt").parquet(os.path.join(folder, "cart_info.parquet"))
+    day = dt.date(2025, 10, 10)
+    from_folder = read_extract(spark, folder, "cart_info", start=day, end="20251010")
+    assert _rows(from_folder.select(*cart.columns)) == _rows(cart.where(F.col("dt") == F.lit(day)))
+    plan = from_folder._sc._jvm.PythonSQLUtils.explainString(
+        from_folder._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(dt" in plan
+    assert _rows(jobs.cart_snapshot(spark, folder).select(
+        *jobs.cart_snapshot(spark, sf0001).columns)) == _rows(jobs.cart_snapshot(spark, sf0001))
