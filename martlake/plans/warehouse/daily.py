@@ -255,6 +255,7 @@ def store_trade_flow_merge(spark: SparkSession, source_dir: str, table_path: str
     known = stored.select("order_id")
     moved = merged.join(was_open, "order_id", "left_semi").unionByName(
         merged.join(known, "order_id", "left_anti"))
+    # Partition values only: the open partition and the few finish days of newly finished orders.
     changed_days = [r.part_dt for r in moved.select("part_dt").distinct().collect()]
     targets = sorted(set(changed_days) | {OPEN_END})
     rows = cut_lineage(merged.where(F.col("part_dt").isin(targets)))
