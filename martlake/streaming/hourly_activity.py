@@ -181,14 +181,19 @@ def compact_hourly_activity(spark: SparkSession, output_dir: str,
 
 def hourly_activity_from_folders(spark: SparkSession, favor_folder: str, cart_folder: str,
                                  detail_folder: str, orders: DataFrame, output_dir: str,
-                                 checkpoint_dir: str, globs: dict | None = None) -> DataFrame:
-    """Process everything that has arrived in the three folders, then return the table."""
+                                 checkpoint_dir: str, globs: dict | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process everything that has arrived in the three folders, then return the table.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is consumed in steps.
+    """
     globs = globs or {}
+    limit = max_files_per_trigger
     query = start_hourly_activity(
         spark,
-        read_stream(spark, favor_folder, FAVOR_INFO, globs.get("favor_info")),
-        read_stream(spark, cart_folder, CART_INFO, globs.get("cart_info")),
-        read_stream(spark, detail_folder, ORDER_DETAIL, globs.get("order_detail")),
+        read_stream(spark, favor_folder, FAVOR_INFO, globs.get("favor_info"), limit),
+        read_stream(spark, cart_folder, CART_INFO, globs.get("cart_info"), limit),
+        read_stream(spark, detail_folder, ORDER_DETAIL, globs.get("order_detail"), limit),
         orders, output_dir, checkpoint_dir)
     query.awaitTermination()
     return current_hourly_activity(spark, output_dir)

@@ -29,7 +29,7 @@ def test_stream_restart_equals_batch(spark, sf0001):
     def run():
         return ha.hourly_activity_from_folders(
             spark, landing["favor_info"], landing["cart_info"], landing["order_detail"], orders,
-            out, progress)
+            out, progress, max_files_per_trigger=3)
 
     land(F.col("dt") < F.lit(CUT))
     first = run().count()
