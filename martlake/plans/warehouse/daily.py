@@ -12,6 +12,11 @@ Partition rules:
 - Snapshot layers (``dim_sku``, cart snapshot, ``_nd``, ``_td``) replace exactly their D
   partition, even when it is empty.
 - Reports replace their ``dt=D`` partition.
+- The user history is merged: changed users' open rows close at D-1 and new versions open at
+  D (only the open partition and the D-1 closed partition are written).
+- The accumulating order fact is merged: only the open partition and the finish days that
+  gain orders are rewritten.
+- Daily summaries read the detail facts just stored rather than the raw extracts.
 
 A first load (``full=True``) writes every event day up to D instead of only the touched ones,
 so a new warehouse starts with complete history for the rolling and to-date layers.
