@@ -21,10 +21,11 @@ def scans(plan: str) -> list[tuple[str, str, str]]:
     return [(loc.rsplit("/", 1)[-1], filt, schema) for loc, filt, schema in found]
 
 
-def test_extract_day_filter_reaches_the_scan(spark, sf001):
+@pytest.mark.parametrize("table", ["favor_info", "cart_info", "order_detail"])
+def test_extract_day_filter_reaches_the_scan(spark, sf001, table):
     plan = plan_of(monitor.monitor_conversion(spark, sf001))
-    favor = [s for s in scans(plan) if s[0].startswith("favor_info")]
-    assert favor and all("EqualTo(dt,2025-10-16)" in f for _, f, _ in favor)
+    found = [s for s in scans(plan) if s[0].startswith(table)]
+    assert found and all("EqualTo(dt,2025-10-16)" in f for _, f, _ in found)
 
 
 @pytest.mark.parametrize("job", [warehouse.traffic_by_channel, warehouse.user_action_funnel])
