@@ -1,0 +1,93 @@
+"""Token ids of whole text columns from a ``tokenizers`` vocabulary that ignores white space.
+
+Such a tokenizer gives a text the ids of its white-space separated parts, one after the other, so
+each distinct part is encoded once and its ids are then copied to every place where it stands.
+"""
+
+from __future__ import annotations
+
+import os
+
+import numpy as np
+import pyarrow as pa
+from tokenizers import Tokenizer
+
+from martlake.llm.words import SOLID_BYTES, split_words
+
+VOCABULARY = "word_bpe_49k.json"
+# Distinct parts remembered by a task; beyond that it starts afresh.
+MEMORY_PARTS = 1_000_000
+
+# A part ends between a letter and one of these marks, which the tokenizer never joins.
+_BYTES = np.arange(256)
+_CUT = ((_BYTES >= 65) & (_BYTES <= 90) | (_BYTES >= 97) & (_BYTES <= 122),
+        np.isin(_BYTES, list(b".,;:!?")))
+_SEPARATOR = "\x01"
+
+
+def read_vocabulary(path: str | None = None) -> str:
+    """The tokenizer file's text, to be sent to the tasks (1.7 MB).
+
+    ``path`` is a tokenizer file, by default ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
+    """
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY),
+              encoding="utf-8") as file:
+        return file.read()
+
+
+class ColumnTokenizer:
+    """Encodes text columns without special tokens, remembering the parts it has seen."""
+
+    def __init__(self, vocabulary: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
+        self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._separator = self._ids(_SEPARATOR)
+        self._forget()
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _forget(self) -> None:
+        self._known: dict[bytes, int] = {}
+        self._starts = np.zeros(1, np.int64)  # part k has ids starts[k]:starts[k + 1]
+        self._pool = np.zeros(0, np.uint32)
+
+    def _encode_parts(self, parts: list[bytes]) -> list[list[int]]:
+        """Many parts in a few calls, told apart by a token that stands between them."""
+        out = []
+        for k in range(0, len(parts), 500):
+            some = [p.decode() for p in parts[k:k + 500]]
+            if any(_SEPARATOR in p for p in some):
+                out += [self._ids(p) for p in some]
+                continue
+            ids = np.array(self._ids(f" {_SEPARATOR} ".join(some)), np.int64)
+            ends = np.flatnonzero(ids == self._separator[0])
+            out += [x.tolist() for x in np.split(ids, ends)]
+            out[len(out) - len(ends):] = [x[1:] for x in out[len(out) - len(ends):]]
+        return out
+
+    def _learn(self, parts: list[bytes]) -> None:
+        encoded = self._encode_parts(parts)
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        for k, part in enumerate(parts, len(self._starts) - 1):
+            self._known[part] = k
+        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
+        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
+        self._pool = np.concatenate([self._pool, flat])
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all rows and where each row's begin; null texts have none."""
+        words = split_words(column, SOLID_BYTES, lower=False, cut=_CUT)
+        # Upper-case ASCII is lower-cased by the tokenizer anyway; special tokens keep their case.
+        parts = [p.lower() if p.isascii() and b"<|" not in p else p
+                 for p in words.distinct.to_pylist()]
+        if len(self._known) > MEMORY_PARTS:
+            self._forget()
+        if new := [p for p in dict.fromkeys(parts) if p not in self._known]:
+            self._learn(new)
+        part = np.fromiter(map(self._known.__getitem__, parts), np.int64, len(parts))[words.codes]
+        starts = self._starts[part]
+        lengths = self._starts[part + 1] - starts
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self._pool[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+        return ids, ends[words.first]
