@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from martlake.llm.decontaminate import find_contamination
 from martlake.llm.packing import pack, token_pieces
+from martlake.llm.token_files import document_index, read_token_files, write_token_files
+from martlake.session import scratch_path
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -26,3 +28,13 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every piece of every tokenized document with its place in a training sequence."""
     return pack(token_pieces(_table(spark, source_dir, "documents")))
+
+
+def token_file_index(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Write all documents' token ids to ``path`` and list what is read back from there.
+
+    ``path`` defaults to a fresh folder below the shared checkpoint folder.
+    """
+    path = path or scratch_path(spark, "token-files")
+    write_token_files(_table(spark, source_dir, "documents"), path)
+    return document_index(read_token_files(spark, path))
