@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martlake.llm.decontaminate import find_contamination
 from martlake.llm.packing import pack, token_pieces
+from martlake.llm.simhash import near_duplicates
 from martlake.llm.token_files import document_index, read_token_files, write_token_files
 from martlake.session import scratch_path
 
@@ -38,3 +39,9 @@ def token_file_index(spark: SparkSession, source_dir: str, path: str | None = No
     path = path or scratch_path(spark, "token-files")
     write_token_files(_table(spark, source_dir, "documents"), path)
     return document_index(read_token_files(spark, path))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near copies that it belongs to."""
+    groups = near_duplicates(_table(spark, source_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
