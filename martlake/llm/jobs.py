@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.llm.decontaminate import find_contamination
+from martlake.llm.html_extract import extract_main_text
+from martlake.llm.language_id import identify_language, train_language_model
 from martlake.llm.packing import pack, token_pieces
 from martlake.llm.simhash import near_duplicates
 from martlake.llm.token_files import document_index, read_token_files, write_token_files
+from martlake.llm.url_filter import Rule, filter_urls
 from martlake.session import scratch_path
 
+URL_RULES: list[Rule] = [
+    ("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"), ("block", "net", "/fr/"),
+]
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -45,3 +53,26 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies that it belongs to."""
     groups = near_duplicates(_table(spark, source_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones.
+
+    The documents whose crc32 of the id leaves 2 when divided by 4 are held out from training.
+    """
+    documents = _table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = train_language_model(documents.where(~held_out))
+    return identify_language(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page's host, path, the rule that fits its URL best and whether to allow it."""
+    return filter_urls(_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = extract_main_text(_table(spark, source_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
