@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from martlake.llm.decontaminate import find_contamination
 from martlake.llm.html_extract import extract_main_text
 from martlake.llm.language_id import identify_language, train_language_model
+from martlake.llm.license_scan import scan_licences
+from martlake.llm.neighbours import nearest_neighbours
 from martlake.llm.packing import pack, token_pieces
 from martlake.llm.simhash import near_duplicates
 from martlake.llm.token_files import document_index, read_token_files, write_token_files
@@ -76,3 +78,20 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every web page."""
     texts = extract_main_text(_table(spark, source_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def licence_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's licence labels and where its licence phrases stand."""
+    found = scan_licences(_table(spark, source_dir, "documents"))
+    starts = F.col("phrases.start")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("phrases.label")), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("phrases.label", "spans.label")), ",")
+        .alias("labels"), "score")
+
+
+def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return nearest_neighbours(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
