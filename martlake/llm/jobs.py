@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.llm.decontaminate import find_contamination
@@ -11,6 +11,7 @@ from martlake.llm.language_id import identify_language, train_language_model
 from martlake.llm.license_scan import scan_licences
 from martlake.llm.neighbours import nearest_neighbours
 from martlake.llm.packing import pack, token_pieces
+from martlake.llm.secret_scan import KINDS, find_secrets
 from martlake.llm.simhash import near_duplicates
 from martlake.llm.token_files import document_index, read_token_files, write_token_files
 from martlake.llm.url_filter import Rule, filter_urls
@@ -65,7 +66,7 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = _table(spark, source_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = train_language_model(documents.where(~held_out))
-    return identify_language(documents, model).select(
+    return identify_language(documents.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -95,3 +96,23 @@ def licence_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     return nearest_neighbours(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets of every document: counts by kind, all spans, and a digest of the strong ones."""
+    found = find_secrets(_table(spark, source_dir, "documents"))
+    strong = [n for n, kind in enumerate(KINDS) if not kind.weak]
+    names = F.array(*(F.lit(kind.name) for kind in KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(number: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == number)).cast("bigint")
+
+    return found.select(
+        "doc_id", *(count(n).alias(f"n_{KINDS[n].name}") for n in strong),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(strong))), 256)
+        .alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))

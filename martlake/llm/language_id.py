@@ -104,33 +104,33 @@ def train_language_model(labelled: DataFrame, per_language: int = TEXTS_PER_LANG
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score) of every document, judged by its whole text alone.
+    """``documents`` with lang_pred and score, judged by the whole ``text`` alone.
 
     ``score`` is the winning regression's value, moved from -1..1 to 0..1: above 0.5 that
     classifier takes the text for its own language. Texts that are null or hold no letter are
     ``und`` with score 0, as is every text if the model knows no language. Repeated rows are each
-    judged; other columns are ignored.
+    judged. Other columns are kept, except any of the two names.
     """
     languages, weights = model
+    added = ["lang_pred", "score"]
+    names = [c for c in documents.columns if c not in added]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            values = np.concatenate([
-                seen.astype(np.float32) @ weights
-                / np.sqrt(np.maximum(seen.sum(1, dtype=np.float32), 1))[:, None]
-                for seen in _presence(batch.column("text"))])
-            written = batch.column("written").to_numpy(zero_copy_only=False).astype(bool)
+            written = batch.column("_written").to_numpy(zero_copy_only=False).astype(bool)
+            best, score = np.full(len(batch), UNDETERMINED, object), np.zeros(len(batch))
             if languages:
-                best = np.array(languages, object)[values.argmax(1)]
-                score = np.clip((1 + values.max(1).astype(np.float64)) / 2, 0, 1)
-            else:
-                written = np.zeros(len(batch), bool)
-                best, score = np.full(len(batch), UNDETERMINED, object), np.zeros(len(batch))
+                values = np.concatenate([
+                    seen.astype(np.float32) @ weights
+                    / np.sqrt(np.maximum(seen.sum(1, dtype=np.float32), 1))[:, None]
+                    for seen in _presence(batch.column("text"))]).astype(np.float64)
+                best[written] = np.array(languages, object)[values.argmax(1)][written]
+                score[written] = np.clip((1 + values.max(1)) / 2, 0, 1)[written]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.where(written, best, UNDETERMINED)),
-                 pa.array(np.where(written, score, 0.0))], names=["doc_id", "lang_pred", "score"])
+                [*(batch.column(c) for c in names), pa.array(best, pa.string()), pa.array(score)],
+                names=[*names, *added])
 
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    written = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("written")
-    return documents.select("doc_id", "text", written).mapInArrow(
-        judge, f"doc_id {id_type}, lang_pred string, score double")
+    rows = documents.select(*names)
+    schema = rows.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    return rows.withColumn("_written", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))) \
+        .mapInArrow(judge, schema)

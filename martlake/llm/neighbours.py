@@ -19,7 +19,7 @@ from martlake.session import cut_lineage
 
 NEAREST = 5
 TABLES = 8
-PROBES = 8
+PROBES = 16
 SEED = 7
 # Vectors of one bucket that one task compares at once; larger buckets are split.
 BUCKET_ROWS = 20_000
