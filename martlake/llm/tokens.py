@@ -7,6 +7,7 @@ each distinct part is encoded once and its ids are then copied to every place wh
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,11 @@ _CUT = ((_BYTES >= 65) & (_BYTES <= 90) | (_BYTES >= 97) & (_BYTES <= 122),
         np.isin(_BYTES, list(b".,;:!?")))
 _SEPARATOR = "\x01"
 
+# Most parts are a word of Latin letters, with or without marks after it. The tokenizer lower-cases
+# such a word and leaves it whole, so it can go to the vocabulary's merges at once.
+_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100)]))
+
 
 def read_vocabulary(path: str | None = None) -> str:
     """The tokenizer file's text, to be sent to the tasks (1.7 MB).
@@ -42,6 +48,8 @@ class ColumnTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._separator = self._ids(_SEPARATOR)
+        spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(c): spell(c)[0][0] for c in _LETTERS}
         self._forget()
 
     def _ids(self, text: str) -> list[int]:
@@ -49,14 +57,32 @@ class ColumnTokenizer:
 
     def _forget(self) -> None:
         self._known: dict[bytes, int] = {}
-        self._starts = np.zeros(1, np.int64)  # part k has ids starts[k]:starts[k + 1]
+        self._starts = np.zeros(1, np.int32)  # part k has ids starts[k]:starts[k + 1]
         self._pool = np.zeros(0, np.uint32)
 
     def _encode_parts(self, parts: list[bytes]) -> list[list[int]]:
+        merges, marks = self._tokenizer.model.tokenize, {"": []}
+        out: list[list[int]] = []
+        others = []
+        for part in map(bytes.decode, parts):
+            if word := _WORD.fullmatch(part):
+                letters, after = word.groups()
+                if after not in marks:
+                    marks[after] = self._ids(after)
+                spelled = letters.lower().translate(self._spelling)
+                out.append([t.id for t in merges(spelled)] + marks[after])
+            else:
+                others.append((len(out), part))
+                out.append([])
+        for (k, _), ids in zip(others, self._encode_others([part for _, part in others])):
+            out[k] = ids
+        return out
+
+    def _encode_others(self, parts: list[str]) -> list[list[int]]:
         """Many parts in a few calls, told apart by a token that stands between them."""
         out = []
         for k in range(0, len(parts), 500):
-            some = [p.decode() for p in parts[k:k + 500]]
+            some = parts[k:k + 500]
             if any(_SEPARATOR in p for p in some):
                 out += [self._ids(p) for p in some]
                 continue
@@ -68,10 +94,10 @@ class ColumnTokenizer:
 
     def _learn(self, parts: list[bytes]) -> None:
         encoded = self._encode_parts(parts)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        lengths = np.fromiter(map(len, encoded), np.int32, len(encoded))
         for k, part in enumerate(parts, len(self._starts) - 1):
             self._known[part] = k
-        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
+        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths, dtype=np.int32)])
         flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
         self._pool = np.concatenate([self._pool, flat])
 
@@ -88,6 +114,8 @@ class ColumnTokenizer:
         part = np.fromiter(map(self._known.__getitem__, parts), np.int64, len(parts))[words.codes]
         starts = self._starts[part]
         lengths = self._starts[part + 1] - starts
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self._pool[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
-        return ids, ends[words.first]
+        ends = np.zeros(len(part) + 1, np.int32)
+        np.cumsum(lengths, out=ends[1:])
+        ids = self._pool[np.repeat(starts - ends[:-1], lengths)
+                         + np.arange(ends[-1], dtype=np.int32)]
+        return ids, ends[words.first].astype(np.int64)
