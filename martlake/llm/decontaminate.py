@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.llm.words import Words, slices, split_words
+from martlake.session import cut_lineage
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
@@ -157,9 +158,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame,
         .join(distinct, ["fingerprint", "span", "length"], "left")
     hit = F.when(F.col("window_id").isNotNull(),
                  F.struct("start", (F.col("start") + F.col("length")).alias("end")))
-    per_doc = found.groupBy("doc_id", "text_key", "n_words").agg(
+    per_doc = cut_lineage(found.groupBy("doc_id", "text_key", "n_words").agg(
         F.array_sort(F.collect_set(hit)).alias("hits"),
-        F.array_sort(F.collect_set("window_id")).alias("window_ids"))
+        F.array_sort(F.collect_set("window_id")).alias("window_ids")))
 
     # Documents that hold the same windows hold the same items: resolve each such set once.
     items = (per_doc.where(F.size("window_ids") > 0).select("window_ids").distinct()
@@ -173,6 +174,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame,
             (a["n"] + F.greatest(F.lit(0), h["end"] - F.greatest(a["end"], h["start"])))
             .alias("n")),
         lambda a: a["n"])
-    return per_doc.join(items, "window_ids", "left").select(
-        "doc_id", "n_words", covered.alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), "hits")
+    clean = per_doc.where(F.size("window_ids") == 0) \
+        .withColumn("item_ids", F.array().cast("array<string>"))
+    return per_doc.join(items, "window_ids").unionByName(clean).select(
+        "doc_id", "n_words", covered.alias("n_hit"), "item_ids", "hits")
