@@ -26,10 +26,10 @@ from martlake.llm.words import slices
 
 END_ID = 2
 SHARD_DOCUMENTS = 10_000
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 18
 
 # Byte counts of the four values that a control byte describes.
-_SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+_SIZES = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
 _BLOCK = "shard int, doc_ids array<bigint>, lengths array<int>, control binary, data binary"
 
 
@@ -143,7 +143,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.to_pylist():
+            for row in range(len(batch)):
+                block = batch.slice(row, 1).to_pylist()[0]
                 ends = np.cumsum([0, *block["lengths"]])
                 ids = by_rank[decode_ranks(block["control"], block["data"], ends[-1])]
                 n = len(block["doc_ids"])

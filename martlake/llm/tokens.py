@@ -17,7 +17,7 @@ from martlake.llm.words import SOLID_BYTES, split_words
 
 VOCABULARY = "word_bpe_49k.json"
 # Distinct parts remembered by a task; beyond that it starts afresh.
-MEMORY_PARTS = 1_000_000
+MEMORY_PARTS = 400_000
 
 # A part ends between a letter and one of these marks, which the tokenizer never joins.
 _BYTES = np.arange(256)

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -22,7 +23,7 @@ WORD_BYTES = _DIGIT | _LETTER | (_BYTES >= 128)
 SOLID_BYTES = ~np.isin(_BYTES, [9, 10, 11, 12, 13, 32])
 
 # Text handled at once: the arrays made from it are a few tens of times as large.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
@@ -48,13 +49,15 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with about SLICE_BYTES of text, or one longer text."""
     for batch in batches:
-        _, ends = utf8_bytes(batch.column(column))
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         start = 0
         while start < len(batch):
             stop = int(np.searchsorted(ends, ends[start] + SLICE_BYTES, side="right")) - 1
             stop = min(max(stop, start + 1), len(batch))
             yield batch.slice(start, stop - start)
             start = stop
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(column: pa.Array, word_bytes: np.ndarray = WORD_BYTES, lower: bool = True,
