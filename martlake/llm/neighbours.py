@@ -82,7 +82,7 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.coalesce(
         ~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     rows = embeddings.select("vec_id", "embedding").where(
-        finite & F.exists("embedding", lambda x: x != 0))
+        F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
     usual = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     return rows.where(F.size("embedding") == (usual.n if usual else 0))
 
@@ -95,16 +95,16 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, nearest: int = N
     ties go to the smaller vec_id. More ``tables`` or ``probes`` find more of the true neighbours
     and compare more vectors. Equal vectors are compared once, so many copies cost no more than one.
 
-    Vectors that are null, zero, hold null or non-finite components, or have another number of
-    components than most take no part. A query without other rows has no result rows.
+    Rows without a vec_id and vectors that are null, zero, hold null or non-finite components, or have another number of
+    components than most take no part. Repeated rows count once. A query without other rows has no result rows.
     """
     rows = _usable(embeddings)
     # Of equal vectors only the smallest ids can be among the nearest (one may be the query).
-    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
     ids = rows.withColumn("place", place).where(F.col("place") <= nearest + 1) \
-        .groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
+        .groupBy("embedding").agg(F.array_sort(F.collect_set("vec_id")).alias("ids"))
     vectors = cut_lineage(ids)
-    queries = rows.where(is_query).withColumnRenamed("vec_id", "query_id")
+    queries = rows.where(is_query).distinct().withColumnRenamed("vec_id", "query_id")
     asked = vectors.join(queries.select("embedding").distinct(), "embedding", "left_semi") \
         .withColumn("query", F.col("ids")[0])
 

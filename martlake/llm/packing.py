@@ -134,6 +134,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     rows are packed each. An empty table gives an empty one.
     """
     # Read twice below; tokenizing once is enough, and both reads must see the same partitions.
+    pieces = pieces.drop("sequence_id", "offset")
     names = pieces.columns
     pieces = cut_lineage(pieces).withColumn("_group", F.expr("spark_partition_id()"))
     # Pieces of one length are numbered within groups, since one length may hold most of them.

@@ -121,8 +121,8 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS,
     ``max_bits`` bits; component_id is the least doc_id that links lead to, itself included.
 
     A text with fewer words is one shingle. Null and empty texts have fingerprint 0 and are linked
-    like any other. Rows that repeat a doc_id each keep their own fingerprint and group; ``doc_id``
-    must not be null. Other columns are ignored.
+    like any other. Rows that repeat a doc_id each keep their own fingerprint and group. A null doc_id
+    is never the least; a group of only such rows has a null component_id. Other columns are ignored.
     """
     prints = cut_lineage(fingerprints(documents, shingle))
     distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))

@@ -27,6 +27,7 @@ from martlake.llm.words import slices
 END_ID = 2
 SHARD_DOCUMENTS = 10_000
 BLOCK_IDS = 1 << 18
+_LEAST_ID = -(1 << 63)
 
 # Byte counts of the four values that a control byte describes.
 _SIZES = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
@@ -63,7 +64,8 @@ def _tokenized(documents: DataFrame, tokenizer_file: str, end_id: int, shards: i
             ids, rows = tokenizer.encode(batch.column("text"))
             ids = np.insert(ids, rows[1:], end_id).astype("<u2")
             rows = 2 * (rows + np.arange(len(rows))).astype(np.int32)
-            shard = np.searchsorted(bounds, batch.column("doc_id").to_numpy(), side="left")
+            shard = np.searchsorted(bounds,
+                                    batch.column("doc_id").fill_null(_LEAST_ID).to_numpy())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(shard.astype(np.int32)), batch.column("doc_id"),
                  pa.Array.from_buffers(pa.binary(), len(batch),
@@ -97,7 +99,7 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str | None =
     """Tokenize ``documents`` (doc_id, text) and write their ids, ``end_id`` after each, to ``path``.
 
     Documents lie in ascending doc_id order. A null or empty text is its end id alone; rows that
-    repeat a doc_id are all written, one after the other. ``doc_id`` must not be null. The
+    repeat a doc_id are all written, one after the other, and those without one come first. The
     vocabulary, read from the tokenizer file ``vocabulary``, may have up to 65,536 ids.
     """
     spark = documents.sparkSession
@@ -149,7 +151,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = by_rank[decode_ranks(block["control"], block["data"], ends[-1])]
                 n = len(block["doc_ids"])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block["shard"]] * n, pa.int32()), pa.array(block["doc_ids"]),
+                    [pa.array([block["shard"]] * n, pa.int32()), pa.array(block["doc_ids"], pa.int64()),
                      pa.Array.from_buffers(pa.binary(), n, [
                          None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids)])],
                     names=["shard", "doc_id", "ids"])
