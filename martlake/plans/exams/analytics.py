@@ -128,8 +128,10 @@ def volatility_rank(base: DataFrame) -> DataFrame:
     n = F.col("n").cast(WHOLE)
     variance_num = (n * F.col("ss") - F.col("s") * F.col("s"))  # n² · 10⁴ · variance
     avg = F.col("s").cast("double") / (F.col("n").cast("double") * F.lit(100.0))
-    # volatility = std / avg = sqrt(n·ss − s²) / s, one exact ratio under the root.
-    vol = F.when(F.col("s") != 0, F.sqrt(variance_num.cast("double")) / F.col("s").cast("double"))
+    # volatility = std / avg = sqrt((n·ss − s²) / s²): equal ratios of whole numbers round alike,
+    # so students with the same spread tie however many exams they took.
+    vol = F.when(F.col("s") != 0, F.sqrt(
+        variance_num.cast("double") / (F.col("s") * F.col("s")).cast("double")))
     out = stats.select("class_id", "class_name", "student_id", "student_name",
                        avg.alias("avg_score"), vol.alias("volatility"))
     ranked = _rank_within(out, ["class_id"], "volatility")

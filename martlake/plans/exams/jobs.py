@@ -191,9 +191,3 @@ def exam_pass_rate_rank_as_written(spark: SparkSession, source_dir: str,
                                    teaching: DataFrame) -> DataFrame:
     """As the original query computes it (:func:`written.pass_total_rank`)."""
     return written.pass_total_rank(_base(spark, source_dir), teaching)
-
-
-def exam_teacher_tenure_as_written(spark: SparkSession, source_dir: str,
-                                   teaching: DataFrame) -> DataFrame:
-    """As the original query computes it (:func:`written.teacher_tenure`)."""
-    return written.teacher_tenure(_base(spark, source_dir), teaching)

@@ -65,10 +65,10 @@ def _spread() -> list:
 
 
 def _relative_spread():
-    # population deviation / mean = sqrt(n·ss − s²) / s, with exact sums of cents
+    # population deviation / mean = sqrt((n·ss − s²) / s²), with exact sums of cents
     n = F.col("_n").cast("decimal(38,0)")
     radicand = (n * F.col("_ss") - F.col("_s") * F.col("_s")).cast("double")
-    return F.when(F.col("_s") != 0, F.sqrt(radicand) / F.col("_s").cast("double"))
+    return F.when(F.col("_s") != 0, F.sqrt(radicand / (F.col("_s") * F.col("_s")).cast("double")))
 
 
 def deviation_over_mean(base: DataFrame) -> DataFrame:
@@ -87,32 +87,30 @@ def volatility_rank(base: DataFrame) -> DataFrame:
                                                  "volatility", "rank")
 
 
-# Teacher views: every score of the teacher's subject, once per class the teacher teaches.
+# Teacher views: every score of the teacher's subject, once per class the teacher teaches. Scores
+# are summed per subject first, so teachers meet six rows of totals and never single scores.
 
 
-def teacher_subject_base(base: DataFrame, teaching: DataFrame) -> DataFrame:
-    classes = teaching.select("teacher_id", "teacher_name", "hire_year",
-                              F.col("class_id").alias("taught_class_id"), "subject")
-    return classes.join(base, "subject", "inner")
+def _classes_taught(teaching: DataFrame) -> DataFrame:
+    return teaching.groupBy("teacher_name", "subject").agg(F.count(F.lit(1)).alias("classes"))
 
 
 def teacher_avg_rank(base: DataFrame, teaching: DataFrame) -> DataFrame:
-    """Mean per teacher name and subject over the subject-wide base, ranked school-wide."""
-    groups = teacher_subject_base(base, teaching).groupBy("teacher_name", "subject").agg(
-        exact_mean().alias("avg_score"))
+    """Mean per teacher name and subject over the subject-wide base, ranked school-wide.
+
+    Each score counts once per class taught, which leaves the subject's mean as it is.
+    """
+    means = base.groupBy("subject").agg(exact_mean().alias("avg_score"))
+    groups = _classes_taught(teaching).join(means, "subject")
     return global_rank(groups, "avg_score").select("teacher_name", "subject", "avg_score", "rank")
 
 
 def pass_total_rank(base: DataFrame, teaching: DataFrame, pass_mark: int = 60) -> DataFrame:
     """Sum of passing scores per teacher name and subject, ranked school-wide."""
-    rows = teacher_subject_base(base, teaching).where(F.col("score") >= F.lit(pass_mark))
-    groups = rows.groupBy("teacher_name", "subject").agg(
-        F.sum("score").cast("decimal(25,2)").alias("pass_score_total"))
+    totals = base.where(F.col("score") >= F.lit(pass_mark)).groupBy("subject").agg(
+        F.sum("score").alias("_total"))
+    groups = _classes_taught(teaching).join(totals, "subject").select(
+        "teacher_name", "subject",
+        (F.col("_total") * F.col("classes")).cast("decimal(25,2)").alias("pass_score_total"))
     return global_rank(groups, "pass_score_total").select(
         "teacher_name", "subject", "pass_score_total", "rank")
-
-
-def teacher_tenure(base: DataFrame, teaching: DataFrame) -> DataFrame:
-    """Mean per teacher name, hire year and class name over the subject-wide base."""
-    return teacher_subject_base(base, teaching).groupBy(
-        "teacher_name", "hire_year", "class_name").agg(exact_mean().alias("avg_score"))

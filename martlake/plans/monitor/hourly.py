@@ -96,7 +96,7 @@ def _per_user(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("amount").alias("amount"))
 
 
-def _per_group(per_user: DataFrame, keys: list[str]) -> DataFrame:
+def _per_group(per_user: DataFrame, keys: list[str], *more: Column) -> DataFrame:
     def users(kind: str) -> Column:
         return F.count_if((F.col("kind") == kind) & F.col("who").isNotNull())
 
@@ -108,7 +108,7 @@ def _per_group(per_user: DataFrame, keys: list[str]) -> DataFrame:
         users("favor").alias("favor_uc"), users("cart").alias("cart_uc"),
         total("cart", "units", "bigint").alias("cart_num"), users("pay").alias("pay_uc"),
         total("pay", "units", "bigint").alias("pay_num"),
-        total("pay", "amount", MONEY).alias("pay_amt"))
+        total("pay", "amount", MONEY).alias("pay_amt"), *more)
 
 
 def product_hour(favors: DataFrame, carts: DataFrame, paid: DataFrame) -> DataFrame:
@@ -242,16 +242,13 @@ def conversion_by_category(favors: DataFrame, carts: DataFrame, paid: DataFrame,
                       "left")
     keys = ["category3_id", "tm_id", "hour_dt"]
     per_user = _per_user(keyed, keys)
-    base = _per_group(per_user, keys)
-    views_part = per_user.where(F.col("kind") == "view").groupBy(*keys).agg(
-        F.count_if(F.col("who").isNotNull()).alias("view_uc"),
-        F.sum("rows_").alias("view_pv"))
-    joined = base.join(views_part, keys, "left")
-    view_uc = F.coalesce("view_uc", F.lit(0).cast("bigint"))
-    return joined.select(
-        *keys, "favor_uc", "cart_uc", "cart_num", "pay_uc", "pay_num", "pay_amt",
-        view_uc.alias("view_uc"), F.coalesce("view_pv", F.lit(0)).cast("bigint").alias("view_pv"),
-        ratio_half_up(F.col("pay_uc"), view_uc, 4, result_type=RATE).alias("pay_rate"))
+    seen = F.col("kind") == "view"
+    groups = _per_group(
+        per_user, keys, F.count_if(seen & F.col("who").isNotNull()).alias("view_uc"),
+        F.coalesce(F.sum(F.when(seen, F.col("rows_"))), F.lit(0)).cast("bigint").alias("view_pv"))
+    return groups.select(
+        "*", ratio_half_up(F.col("pay_uc"), F.col("view_uc"), 4, result_type=RATE)
+        .alias("pay_rate"))
 
 
 TOP_BAND = "P5_501+"
