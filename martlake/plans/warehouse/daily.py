@@ -45,7 +45,9 @@ def days_touched(extract_rows: DataFrame, time_col: str = "create_time") -> Data
 
 
 def only_days(df: DataFrame, days: DataFrame, column: str = "date_id") -> DataFrame:
-    return df.join(days.withColumnRenamed("date_id", column), column, "left_semi")
+    """Rows whose ``column`` is among ``days``; a null day matches rows without one."""
+    wanted = days.select(F.col("date_id").alias("_day"))
+    return df.join(wanted, df[column].eqNullSafe(wanted["_day"]), "left_semi")
 
 
 def day_range(days: DataFrame) -> tuple[_dt.date | None, _dt.date | None]:
@@ -77,6 +79,12 @@ class DailyLoad:
     def extract(self, name: str, start=None) -> DataFrame:
         return read_extract(self.spark, self.source, name, start=start, end=self.day)
 
+    def view_log(self) -> DataFrame:
+        """App log up to the day; rows without an extract day count by their own time."""
+        log = read_extract(self.spark, self.source, "behavior_log")
+        undated = F.col("dt").isNull() & epoch_ms_in_local_days("ts", None, self.day)
+        return log.where((F.col("dt") <= F.lit(self.day)) | undated)
+
     def path(self, table: str) -> str:
         return f"{self.base}/{table}"
 
@@ -130,7 +138,7 @@ class DailyLoad:
         payments, status = self.extract("payment_info"), self.extract("order_status_log")
         cart, favor = self.extract("cart_info"), self.extract("favor_info")
         users, skus, log = self.extract("user_info"), self.extract("sku_info"), \
-            self.extract("behavior_log")
+            self.view_log()
         today = {name: read_extract(spark, self.source, name, start=d, end=d)
                  for name in ("order_detail", "payment_info", "cart_info", "favor_info")}
 
@@ -161,8 +169,9 @@ class DailyLoad:
         # only the payments to the callback days extract D touches.
         pay_days = days_touched(today["payment_info"], "callback_time")
         pays = payments if self.full else payments.where(
-            in_days("callback_time", *day_range(pay_days)))
-        pay_lines = facts.payment_lines(self.extract("order_detail"), orders, pays)
+            in_days("callback_time", *day_range(pay_days)) | F.col("callback_time").isNull())
+        pay_lines = facts.payment_lines(self.extract("order_detail"), orders, pays,
+                                        few=not self.full)
         self.by_day("payment_detail_fact", pay_lines, pay_days)
         carts = facts.cart_adds(cart)
         self.by_day("cart_add_fact", carts, cart_days)
@@ -238,54 +247,66 @@ def warehouse_daily_load(spark: SparkSession, source_dir: str, warehouse_dir: st
     return DailyLoad(spark, source_dir, warehouse_dir, day, full).run()
 
 
-def store_trade_flow_merge(spark: SparkSession, source_dir: str, table_path: str, day,
-                           late_days: int = 2) -> list[str]:
+def order_extracts(spark: SparkSession, source_dir: str,
+                   day: _dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Order headers of extract ``day``, and the payments and status changes that can concern them.
+
+    An order's events are never older than the order, so events are read from the first creation
+    day among the extract's headers: the day itself, or earlier if a header landed late.
+    """
+    orders = read_extract(spark, source_dir, "order_info", start=day, end=day)
+    created = orders.agg(F.to_date(F.min("create_time"))).first()[0]
+    first = min(day, created or day)
+    return (orders, read_extract(spark, source_dir, "payment_info", start=first, end=day),
+            read_extract(spark, source_dir, "order_status_log", start=first, end=day))
+
+
+def store_trade_flow_merge(spark: SparkSession, source_dir: str, table_path: str,
+                           day) -> list[str]:
     """Merge day ``day`` into the stored accumulating order fact under ``table_path``.
 
-    Only the open partition (``part_dt=9999-12-31``) and the finish days that gain orders are
-    rewritten; every other partition is left as it is. The merged rows are checkpointed before
-    any write, so no partition is overwritten while it is being read. A rerun of the same day
-    rewrites the same rows. Returns the partitions written.
+    Only partitions whose rows change are rewritten: the open one (``part_dt=9999-12-31``) and the
+    finish days that gain or lose orders. They are written by ascending day, so an order that moves
+    is stored at its new place before it leaves its old one. If a run stops in between, the order
+    is there twice; the rerun keeps its earliest finish and writes the same table as a clean run.
+    Returns the partitions written.
     """
     day = as_date(day)
-    first = day - _dt.timedelta(days=late_days)
+    orders, payments, status = order_extracts(spark, source_dir, day)
     stored = spark.read.orc(table_path)
-    merged = facts.trade_flow_merge(
-        stored, read_extract(spark, source_dir, "order_info", start=day, end=day),
-        read_extract(spark, source_dir, "payment_info", start=first, end=day),
-        read_extract(spark, source_dir, "order_status_log", start=first, end=day), day)
-    # Partitions to rewrite: the open one, and every finish day holding a row that was open
-    # before (its old partition was 9999-12-31) or is new.
-    was_open = stored.where(F.col("part_dt") == F.lit(OPEN_END)).select("order_id")
-    known = stored.select("order_id")
-    moved = merged.join(was_open, "order_id", "left_semi").unionByName(
-        merged.join(known, "order_id", "left_anti"))
-    # Partition values only: the open partition and the few finish days of newly finished orders.
-    changed_days = [r.part_dt for r in moved.select("part_dt").distinct().collect()]
-    targets = sorted(set(changed_days) | {OPEN_END})
-    rows = cut_lineage(merged.where(F.col("part_dt").isin(targets)))
-    written = []
-    for part in targets:
-        written.append(overwrite_partition(rows.where(F.col("part_dt") == F.lit(part)),
-                                           table_path, "part_dt", part))
-    return written
+    touched = facts.event_orders(payments, status, day)
+    # Partition values only: days on which orders of this extract finish or had finished.
+    parts = {OPEN_END} | {r.part_dt for r in stored.join(touched, "order_id", "left_semi").select(
+        "part_dt").unionByName(facts.finish_days(status, day)).distinct().collect()}
+    before = stored.where(F.col("part_dt").isin(sorted(parts))).select(*facts.TRADE_FLOW_COLUMNS)
+    others = [c for c in before.columns if c != "order_id"]
+    once = before.groupBy("order_id").agg(
+        F.min_by(F.struct(*others), "part_dt").alias("row")).select("order_id", "row.*")
+    new_orders = orders.join(stored.select(F.col("order_id").alias("id")), "id", "left_anti")
+    # Computed in full before any partition that it reads is overwritten.
+    merged = cut_lineage(facts.trade_flow_merge(once, new_orders, payments, status, day))
+    changed = merged.exceptAll(before).unionByName(before.exceptAll(merged))
+    targets = sorted(r.part_dt for r in changed.select("part_dt").distinct().collect())
+    return [overwrite_partition(merged.where(F.col("part_dt") == F.lit(part)), table_path,
+                                "part_dt", part) for part in targets]
 
 
 def store_user_history_merge(spark: SparkSession, source_dir: str, table_path: str,
                              day) -> list[str]:
     """Merge the user extract of ``day`` into the stored history under ``table_path``.
 
-    Rewrites the open partition (``end_date=9999-12-31``) and writes the rows closed at
-    ``day - 1`` as their own partition; both are computed and checkpointed before either is
-    written. Rerunning a day gives the same table.
+    Writes the rows closed at ``day - 1`` as their own partition, then rewrites the open one
+    (``end_date=9999-12-31``); both are computed and checkpointed before either is written. A
+    version is thus never missing, and rerunning a day, also one that stopped halfway, gives the
+    same table.
     """
     day = as_date(day)
     history = spark.read.orc(table_path)
     open_rows, closed = dims.user_history_merge(
         history, read_extract(spark, source_dir, "user_info", start=day, end=day), day)
     open_rows, closed = cut_lineage(open_rows), cut_lineage(closed)
-    return [overwrite_partition(open_rows, table_path, "end_date", OPEN_END),
-            overwrite_partition(closed, table_path, "end_date", day - _dt.timedelta(days=1))]
+    return [overwrite_partition(closed, table_path, "end_date", day - _dt.timedelta(days=1)),
+            overwrite_partition(open_rows, table_path, "end_date", OPEN_END)]
 
 
 def store_user_history_first_load(spark: SparkSession, source_dir: str, table_path: str,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.functions.masking import mask_email, mask_name, mask_phone
-from martlake.operators.dedupe import latest_per_key
+from martlake.operators.dedupe import latest_per_key, one_per_key
 from martlake.plans.codes import OPEN_END
 
 # ---------------------------------------------------------------------------------------------
@@ -131,7 +131,9 @@ def user_history_merge(history: DataFrame, users_day: DataFrame,
     columns = [*USER_COLUMNS, "start_date", "end_date"]
     was_open = ((F.col("end_date") == F.lit(OPEN_END)) & (F.col("start_date") < F.lit(day))) \
         | (F.col("end_date") == F.lit(prev_day))
-    before = history.where(was_open).select(*USER_COLUMNS, "start_date")
+    # A run that stopped between its two writes left a closed row that is still open as well.
+    before = one_per_key(history.where(was_open).select(*USER_COLUMNS, "start_date"),
+                         ["id", "start_date"])
 
     rows = users_day.where(F.col("dt") == F.lit(day)).select(*USER_COLUMNS, "dt")
     latest = latest_per_key(rows, ["id"], ["dt", "operate_time"])

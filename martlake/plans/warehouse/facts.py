@@ -53,15 +53,20 @@ def successful_payments(payments: DataFrame, status: str | None = PAYMENT_SUCCES
 
 
 def payment_lines(detail: DataFrame, orders: DataFrame, payments: DataFrame,
-                  status: str | None = PAYMENT_SUCCESS) -> DataFrame:
+                  status: str | None = PAYMENT_SUCCESS, few: bool = False) -> DataFrame:
     """Successful-payment fact: every line of an order paired with each successful payment.
 
     The user is the paying user; ``date_id`` is the callback day (null when there is none).
-    An order paid twice yields each of its lines twice.
+    An order paid twice yields each of its lines twice. ``few`` tells that ``payments`` are a
+    small part of the history: lines and headers are then cut to the paid orders first.
     """
     pays = successful_payments(payments, status).select(
         "order_id", F.col("id").alias("payment_id"), F.col("user_id").alias("pay_user_id"),
         "payment_type", "callback_time")
+    if few:
+        paid = pays.select("order_id").distinct()
+        detail = detail.join(paid, "order_id", "left_semi")
+        orders = orders.join(paid.withColumnRenamed("order_id", "id"), "id", "left_semi")
     lines = order_lines(detail, orders)
     return (lines.join(pays, "order_id", "inner")
             .select(
@@ -128,17 +133,33 @@ def trade_flow(orders: DataFrame, payments: DataFrame, status_log: DataFrame,
                             _first_finishes(status_log, day))
 
 
+def event_orders(payments: DataFrame, status_log: DataFrame, day: _dt.date) -> DataFrame:
+    """The orders that have a successful payment or a finish up to ``day`` in these extracts."""
+    return _first_payments(payments, day).select("order_id").unionByName(
+        _first_finishes(status_log, day).select("order_id")).distinct()
+
+
+def finish_days(status_log: DataFrame, day: _dt.date) -> DataFrame:
+    """The days (``part_dt``) on which these extracts finish orders."""
+    return _first_finishes(status_log, day).select(F.to_date("finish_time").alias("part_dt")) \
+        .distinct()
+
+
 def trade_flow_merge(previous: DataFrame, orders: DataFrame, payments: DataFrame,
                      status_log: DataFrame, day: _dt.date) -> DataFrame:
-    """Yesterday's accumulating fact plus the order extract of ``day`` and recent payments and
-    finishes (the caller passes the extracts that can still hold events of new orders).
+    """Yesterday's accumulating fact plus the order extract of ``day`` and its payments and
+    finishes (the caller passes the extracts that can hold events of new orders).
 
-    Finished rows never change. Open rows and new orders take the earliest successful payment
-    and finish seen so far, so the result equals :func:`trade_flow` rebuilt as of ``day``.
+    Every order takes the earliest successful payment and finish seen so far, so the result
+    equals :func:`trade_flow` rebuilt as of ``day``. That also holds for finished orders, when an
+    earlier event arrives late.
     """
     prev = previous.select(*TRADE_FLOW_COLUMNS)
-    finished = prev.where(F.col("part_dt") != F.lit(OPEN_END))
-    open_rows = prev.where(F.col("part_dt") == F.lit(OPEN_END))
+    events = event_orders(payments, status_log, day)
+    is_open = F.col("part_dt") == F.lit(OPEN_END)
+    finished = prev.where(~is_open).join(events, "order_id", "left_anti")
+    open_rows = prev.where(is_open).unionByName(
+        prev.where(~is_open).join(events, "order_id", "left_semi"))
 
     headers = _order_headers(orders, day)
     new_orders = headers.join(prev.select("order_id"), "order_id", "left_anti")

@@ -64,25 +64,15 @@ def trade_flow_fact(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> Da
                             read_extract(spark, source_dir, "order_status_log", end=day), day)
 
 
-# Extract rows land at most this many days after their event.
-LATE_DAYS = 2
-
-
 def trade_flow_daily_merge(spark: SparkSession, source_dir: str, previous: DataFrame,
-                           day=DEFAULT_DAY, late_days: int = LATE_DAYS) -> DataFrame:
-    """Merge the stored fact as of ``day - 1`` with the order extract of ``day``.
+                           day=DEFAULT_DAY) -> DataFrame:
+    """Merge the stored fact as of ``day - 1`` with the extracts of ``day``.
 
-    Payments and finishes are read from the last ``late_days`` extracts as well: an order whose
-    header lands late may already have its payment in an earlier extract. Re-reading events
-    that the stored fact already holds changes nothing (the earliest one wins).
+    The payments and finishes of an order whose header lands late are in earlier extracts; these
+    are read from the earliest day on which an order of this extract was created.
     """
     day = as_date(day)
-    first = day - _dt.timedelta(days=late_days)
-    return facts.trade_flow_merge(
-        previous,
-        read_extract(spark, source_dir, "order_info", start=day, end=day),
-        read_extract(spark, source_dir, "payment_info", start=first, end=day),
-        read_extract(spark, source_dir, "order_status_log", start=first, end=day), day)
+    return facts.trade_flow_merge(previous, *daily.order_extracts(spark, source_dir, day), day)
 
 
 def trade_flow_merge_from_history(spark: SparkSession, source_dir: str, day=DEFAULT_DAY,
@@ -322,7 +312,7 @@ def user_action_funnel(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) ->
     payments = _created_in(read_extract(spark, source_dir, "payment_info"), "callback_time",
                            day, day)
     paid = facts.payment_lines(read_extract(spark, source_dir, "order_detail"),
-                               read_extract(spark, source_dir, "order_info"), payments)
+                               read_extract(spark, source_dir, "order_info"), payments, few=True)
     return reports.user_action_funnel(
         # Only distinct devices are counted from page views, so repeats need no removal.
         _views(spark, source_dir, day, day, dedupe=False),
