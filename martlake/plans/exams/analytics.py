@@ -355,6 +355,22 @@ def teacher_base(base: DataFrame, teaching: DataFrame) -> DataFrame:
     return base.join(teaching, ["class_id", "subject"], "inner")
 
 
+def teaching_assignments(teachers: DataFrame, class_teachers: DataFrame,
+                         students: DataFrame) -> DataFrame:
+    """One row per distinct teacher and class, with the teacher's subject and the class's name.
+
+    Assignments of unknown teachers are dropped. A class takes its least name and grade among its
+    students, or none if it has no students.
+    """
+    people = teachers.select(F.col("id").alias("teacher_id"), "teacher_name", "subject",
+                             "hire_year")
+    classes = students.groupBy("class_id").agg(F.min("class_name").alias("class_name"),
+                                               F.min("grade").alias("grade"))
+    return class_teachers.select("teacher_id", "class_id").distinct() \
+        .join(people, "teacher_id").join(classes, "class_id", "left").select(
+        "teacher_id", "teacher_name", "subject", "hire_year", "class_id", "class_name", "grade")
+
+
 def teacher_avg_rank(base: DataFrame, teaching: DataFrame) -> DataFrame:
     """Mean score per teacher and subject over their own classes, ranked within subject."""
     means = teacher_base(base, teaching).groupBy("teacher_id", "subject").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martlake.plans.codes import DEFAULT_DAY
 from martlake.plans.exams import analytics as ex
 from martlake.plans.exams import written
-from martlake.sources.extracts import as_date, read_extract
+from martlake.sources.extracts import as_date, extract_path, read_extract, read_lookup
 
 
 def _base(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,20 +116,37 @@ def exam_top3_overall(spark: SparkSession, source_dir: str) -> DataFrame:
     return ex.top3_overall(_base(spark, source_dir))
 
 
-def exam_teacher_avg_rank(spark: SparkSession, source_dir: str, teaching: DataFrame) -> DataFrame:
+def teaching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Who teaches which class and subject: one row per known teacher and class."""
+    return ex.teaching_assignments(
+        read_lookup(spark, source_dir, "teachers"),
+        spark.read.parquet(extract_path(source_dir, "class_teachers")),
+        read_extract(spark, source_dir, "students"))
+
+
+def _taught(spark: SparkSession, source_dir: str, assignments: DataFrame | None) -> DataFrame:
+    rows = teaching(spark, source_dir) if assignments is None else assignments
+    return rows.select("teacher_id", "teacher_name", "class_id", "subject", "hire_year")
+
+
+def exam_teacher_avg_rank(spark: SparkSession, source_dir: str,
+                          assignments: DataFrame | None = None) -> DataFrame:
     """Mean score per teacher and subject over their classes, ranked in subject."""
-    return ex.teacher_avg_rank(_base(spark, source_dir), teaching)
+    return ex.teacher_avg_rank(_base(spark, source_dir), _taught(spark, source_dir, assignments))
 
 
-def exam_pass_rate_rank(spark: SparkSession, source_dir: str, teaching: DataFrame) -> DataFrame:
+def exam_pass_rate_rank(spark: SparkSession, source_dir: str,
+                        assignments: DataFrame | None = None) -> DataFrame:
     """Pass share per teacher and subject, ranked within subject."""
-    return ex.pass_rate_rank(_base(spark, source_dir), teaching)
+    return ex.pass_rate_rank(_base(spark, source_dir), _taught(spark, source_dir, assignments))
 
 
-def exam_teacher_tenure(spark: SparkSession, source_dir: str, teaching: DataFrame,
+def exam_teacher_tenure(spark: SparkSession, source_dir: str,
+                        assignments: DataFrame | None = None,
                         day=DEFAULT_DAY) -> DataFrame:
     """Class means grouped by the teacher's years of service."""
-    return ex.teacher_tenure(_base(spark, source_dir), teaching, as_date(day))
+    return ex.teacher_tenure(_base(spark, source_dir),
+                             _taught(spark, source_dir, assignments), as_date(day))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -182,12 +199,14 @@ def exam_volatility_rank_as_written(spark: SparkSession, source_dir: str) -> Dat
 
 
 def exam_teacher_avg_rank_as_written(spark: SparkSession, source_dir: str,
-                                     teaching: DataFrame) -> DataFrame:
+                                     assignments: DataFrame | None = None) -> DataFrame:
     """As the original query computes it (:func:`written.teacher_avg_rank`)."""
-    return written.teacher_avg_rank(_base(spark, source_dir), teaching)
+    return written.teacher_avg_rank(_base(spark, source_dir),
+                                    _taught(spark, source_dir, assignments))
 
 
 def exam_pass_rate_rank_as_written(spark: SparkSession, source_dir: str,
-                                   teaching: DataFrame) -> DataFrame:
+                                   assignments: DataFrame | None = None) -> DataFrame:
     """As the original query computes it (:func:`written.pass_total_rank`)."""
-    return written.pass_total_rank(_base(spark, source_dir), teaching)
+    return written.pass_total_rank(_base(spark, source_dir),
+                                   _taught(spark, source_dir, assignments))

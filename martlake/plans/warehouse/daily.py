@@ -36,7 +36,8 @@ from martlake.plans.warehouse import dimensions as dims
 from martlake.plans.warehouse import facts, reports, summaries
 from martlake.session import cut_lineage
 from martlake.sinks.files import overwrite_dynamic, overwrite_partition, register_table
-from martlake.sources.extracts import as_date, read_extract
+from martlake.sources.extracts import as_date, read_extract, read_lookup
+from martlake.sources.schemas import HOLIDAYS
 
 
 def days_touched(extract_rows: DataFrame, time_col: str = "create_time") -> DataFrame:
@@ -64,6 +65,15 @@ def in_days(column: str, first: _dt.date | None, last: _dt.date | None):
         F.col(column) < F.lit(last + _dt.timedelta(days=1)).cast("timestamp_ntz"))
 
 
+def full_product_dimension(spark: SparkSession, source_dir: str, day: _dt.date) -> DataFrame:
+    """The product dimension of ``day`` with all names, from the catalogue and its lookups."""
+    sources = ("spu_info", "base_category3", "base_category2", "base_category1", "base_trademark",
+               "sku_attr_value", "sku_sale_attr_value")
+    skus = read_extract(spark, source_dir, "sku_info", start=day, end=day)
+    return dims.dim_sku_full(
+        skus, *(read_lookup(spark, source_dir, name, day) for name in sources), day)
+
+
 class DailyLoad:
     """Writes every layer for one business date under ``warehouse_dir``."""
 
@@ -144,6 +154,13 @@ class DailyLoad:
 
         # Dimensions
         self.snapshot("dim_sku", dims.dim_sku(skus, d))
+        try:
+            self.snapshot("dim_sku_full", full_product_dimension(spark, self.source, d))
+        except AnalysisException as err:  # a shop without the lookup extracts has no such table
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+        self.snapshot("dim_date", dims.dim_date(dims.extract_day_bounds(orders),
+                                                spark.createDataFrame([], HOLIDAYS)))
         self.load_user_history()
 
         # Detail facts, rebuilt for the days extract D touches. An incremental load reads only
@@ -184,6 +201,8 @@ class DailyLoad:
         self.by_day("page_view_fact", views, log_days)
         logins = facts.user_logins(log)
         self.by_day("user_login_fact", logins, log_days)
+        joined = days_touched(read_extract(spark, self.source, "user_info", start=d, end=d))
+        self.by_day("user_register_fact", facts.user_registrations(users, self.view_log()), joined)
 
         # Daily summaries for the touched days read the detail facts just stored (copies
         # removed, headers joined) instead of recomputing them from the raw extracts; the
@@ -285,7 +304,7 @@ def store_trade_flow_merge(spark: SparkSession, source_dir: str, table_path: str
     new_orders = orders.join(stored.select(F.col("order_id").alias("id")), "id", "left_anti")
     # Computed in full before any partition that it reads is overwritten.
     merged = cut_lineage(facts.trade_flow_merge(once, new_orders, payments, status, day))
-    changed = merged.exceptAll(before).unionByName(before.exceptAll(merged))
+    changed = merged.subtract(before).unionByName(before.subtract(merged))
     targets = sorted(r.part_dt for r in changed.select("part_dt").distinct().collect())
     return [overwrite_partition(merged.where(F.col("part_dt") == F.lit(part)), table_path,
                                 "part_dt", part) for part in targets]

@@ -192,7 +192,8 @@ def extract_day_bounds(extract: DataFrame, column: str = "dt") -> DataFrame:
 def dim_province(provinces: DataFrame, regions: DataFrame) -> DataFrame:
     """Province with area code, ISO codes and region name."""
     region_names = regions.select(F.col("id").alias("region_id"), "region_name")
-    return provinces.join(region_names, "region_id", "left").select(
+    own = provinces.select("id", "name", "area_code", "iso_code", "iso_3166_2", "region_id")
+    return own.join(region_names, "region_id", "left").select(
         "id", F.col("name").alias("province_name"), "area_code", "iso_code", "iso_3166_2",
         "region_id", "region_name")
 

@@ -20,7 +20,7 @@ from martlake.operators.rolling import HORIZONS
 from martlake.plans.warehouse import facts, reports, summaries
 from martlake.session import scratch_path
 from martlake.sinks.files import overwrite_dynamic
-from martlake.sources.extracts import as_date, read_extract, read_tsv
+from martlake.sources.extracts import as_date, extract_path, read_extract, read_lookup, read_tsv
 from martlake.sources.schemas import HOLIDAYS
 
 # ---------------------------------------------------------------------------------------------
@@ -89,6 +89,12 @@ def trade_flow_merge_from_history(spark: SparkSession, source_dir: str, day=DEFA
     return trade_flow_daily_merge(spark, source_dir, spark.read.orc(store), day)
 
 
+def coupon_used_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coupons used in payment, dated by their use."""
+    uses = spark.read.parquet(extract_path(source_dir, "promotion_use"))
+    return facts.coupon_uses(uses.where(F.col("source") == "coupon_use"))
+
+
 def page_view_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The app log flattened to page views with local view time and day."""
     return facts.page_views(read_extract(spark, source_dir, "behavior_log"))
@@ -115,6 +121,42 @@ def dim_sku(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
     return dims.dim_sku(read_extract(spark, source_dir, "sku_info", start=day, end=day), day)
 
 
+def dim_sku_full(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Catalogue snapshot of ``day`` with family, category and brand names and attribute sets."""
+    return daily.full_product_dimension(spark, source_dir, as_date(day))
+
+
+def dim_province(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Provinces with area code, ISO codes and region name."""
+    return dims.dim_province(read_lookup(spark, source_dir, "base_province"),
+                             read_lookup(spark, source_dir, "base_region"))
+
+
+def dim_coupon(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coupons with decoded type and range and their rule text."""
+    return dims.dim_coupon(read_lookup(spark, source_dir, "coupon_info"),
+                           read_lookup(spark, source_dir, "base_dic"))
+
+
+def dim_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Promotion rules with their campaign, decoded type and rule text."""
+    rules = read_lookup(spark, source_dir, "activity_rule").select(
+        "id", "activity_id", "activity_type", "condition_amount", "condition_num",
+        "benefit_amount", "benefit_discount", "benefit_level")
+    return dims.dim_activity(rules, read_lookup(spark, source_dir, "activity_info"),
+                             read_lookup(spark, source_dir, "base_dic"))
+
+
+def dim_promotion_pos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Advertising slots."""
+    return dims.dim_promotion_pos(read_lookup(spark, source_dir, "promotion_pos"))
+
+
+def dim_promotion_refer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Marketing referral channels."""
+    return dims.dim_promotion_refer(read_lookup(spark, source_dir, "promotion_refer"))
+
+
 def user_pii_mask(spark: SparkSession, source_dir: str) -> DataFrame:
     """User profiles with name, phone and email masked."""
     return dims.mask_users(read_extract(spark, source_dir, "user_info"))
@@ -194,6 +236,12 @@ def user_cart_add_1d(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.user_cart_add_1d(facts.cart_adds(read_extract(spark, source_dir, "cart_info")))
 
 
+def user_coupon_used_1d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, user and coupon: uses, with the coupon's name, type and rule."""
+    return summaries.user_coupon_used_1d(coupon_used_fact(spark, source_dir),
+                                         dim_coupon(spark, source_dir))
+
+
 def user_payment_1d(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per callback day and paying user: paid orders, units and amount."""
     return summaries.user_payment_1d(payment_detail_fact(spark, source_dir))

@@ -38,6 +38,12 @@ def read_extract(spark: SparkSession, source_dir: str, name: str, start=None, en
     return filter_days(df, "dt", start, end)
 
 
+def read_lookup(spark: SparkSession, source_dir: str, source: str, day=None) -> DataFrame:
+    """One of the small reference extracts that share the ``lookups`` file, cut to ``dt = day``."""
+    rows = spark.read.parquet(extract_path(source_dir, "lookups")).where(F.col("source") == source)
+    return filter_days(rows, "dt", day, day)
+
+
 def filter_days(df: DataFrame, column: str, start=None, end=None) -> DataFrame:
     cond: Column | None = None
     if start is not None:
