@@ -13,7 +13,7 @@ from martlake.llm.neighbours import nearest_neighbours
 from martlake.llm.packing import pack, token_pieces
 from martlake.llm.secret_scan import KINDS, find_secrets
 from martlake.llm.simhash import near_duplicates
-from martlake.llm.token_files import document_index, read_token_files, write_token_files
+from martlake.llm.token_files import document_index, write_token_files
 from martlake.llm.url_filter import Rule, filter_urls
 from martlake.session import scratch_path
 
@@ -49,7 +49,7 @@ def token_file_index(spark: SparkSession, source_dir: str, path: str | None = No
     """
     path = path or scratch_path(spark, "token-files")
     write_token_files(_table(spark, source_dir, "documents"), path)
-    return document_index(read_token_files(spark, path))
+    return document_index(spark, path)
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ One control byte thus describes four ids, and a table over its 256 values decode
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from martlake.llm.tokens import ColumnTokenizer, read_vocabulary
 from martlake.llm.words import slices
+from martlake.session import cut_lineage
 
 END_ID = 2
 SHARD_DOCUMENTS = 10_000
@@ -137,44 +138,57 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str | None =
     tokens.mapInArrow(blocks, _BLOCK).write.parquet(f"{path}/blocks")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Decode a store: (shard, doc_id, ids), ids as little-endian unsigned 32-bit integers."""
+def _decoded(spark: SparkSession, path: str) -> Callable[[pa.RecordBatch], Iterator[tuple]]:
+    """A function from a batch of blocks to (block, where each document's ids begin, all ids)."""
     table = spark.read.parquet(f"{path}/ranks").toArrow()  # one row per id of the vocabulary
     by_rank = np.zeros(len(table), "<u4")
     by_rank[table["rank"].to_numpy()] = table["id"].to_numpy()
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                block = batch.slice(row, 1).to_pylist()[0]
-                ends = np.cumsum([0, *block["lengths"]])
-                ids = by_rank[decode_ranks(block["control"], block["data"], ends[-1])]
-                n = len(block["doc_ids"])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block["shard"]] * n, pa.int32()), pa.array(block["doc_ids"], pa.int64()),
-                     pa.Array.from_buffers(pa.binary(), n, [
-                         None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids)])],
-                    names=["shard", "doc_id", "ids"])
+    def decode(batch: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+        for row in range(len(batch)):
+            block = batch.slice(row, 1).to_pylist()[0]
+            ends = np.cumsum([0, *block["lengths"]])
+            yield block, ends, by_rank[decode_ranks(block["control"], block["data"], ends[-1])]
+
+    return decode
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Decode a store: (shard, doc_id, ids), ids as little-endian unsigned 32-bit integers."""
+    decode = _decoded(spark, path)
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, ends, ids in (found for batch in batches for found in decode(batch)):
+            n = len(block["doc_ids"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block["shard"]] * n, pa.int32()), pa.array(block["doc_ids"], pa.int64()),
+                 pa.Array.from_buffers(pa.binary(), n, [
+                     None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids)])],
+                names=["shard", "doc_id", "ids"])
 
     return spark.read.parquet(f"{path}/blocks").mapInArrow(
-        decode, "shard int, doc_id bigint, ids binary")
+        documents, "shard int, doc_id bigint, ids binary")
 
 
-def document_index(store: DataFrame) -> DataFrame:
-    """Per document of a decoded store: doc_id, start, n_tokens, ids_crc32.
+def document_index(spark: SparkSession, path: str) -> DataFrame:
+    """Per document of a store: doc_id, start, n_tokens, ids_crc32.
 
-    ``start`` counts the ids of all documents before it; ``ids_crc32`` covers its decoded ids.
+    ``start`` counts the ids of all documents before it; ``ids_crc32`` covers its decoded ids, as
+    little-endian unsigned 32-bit integers. The ids are decoded and summed up in the same task.
     """
+    decode = _decoded(spark, path)
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data = [x.as_buffer() for x in batch.column("ids")]
+        for block, ends, ids in (found for batch in batches for found in decode(batch)):
+            n = len(block["doc_ids"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("shard"), batch.column("doc_id"),
-                 pa.array([len(x) // 4 for x in data], pa.int64()),
-                 pa.array([zlib.crc32(x) for x in data], pa.int64())],
+                [pa.array([block["shard"]] * n, pa.int32()), pa.array(block["doc_ids"], pa.int64()),
+                 pa.array(np.diff(ends)),
+                 pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())],
                 names=["shard", "doc_id", "n_tokens", "ids_crc32"])
 
-    rows = store.mapInArrow(digest, "shard int, doc_id bigint, n_tokens bigint, ids_crc32 bigint")
+    rows = cut_lineage(spark.read.parquet(f"{path}/blocks").mapInArrow(
+        digest, "shard int, doc_id bigint, n_tokens bigint, ids_crc32 bigint"))
     inner = Window.partitionBy("shard").orderBy("doc_id", "ids_crc32") \
         .rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("within", F.coalesce(F.sum("n_tokens").over(inner), F.lit(0)))
