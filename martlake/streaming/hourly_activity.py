@@ -2,10 +2,11 @@
 event hour, updated as extract files arrive.
 
 - Each source is a file stream read with its declared schema.
-- Copies of one id are dropped within the lateness bound (``dropDuplicatesWithinWatermark``).
-- Order lines join the static order extract for their status and creation time.
-- State per (SKU, hour) holds the distinct users of each kind, so counts stay exact for rows up
-  to ``lateness`` late; older state is evicted by the watermark.
+- Order lines are first joined with their headers, themselves a stream
+  (:mod:`martlake.streaming.paid_lines`), so a header may arrive after its lines.
+- Every row counts once by its id, and every user once per SKU and hour. Both are keys of one
+  duplicate removal, so the users of a busy hour are spread over all tasks and the hour's own state
+  is a handful of sums. The watermark evicts hours older than ``LATENESS``.
 - Every micro-batch's updated rows are written to ``updates/batch_id=<n>`` with an overwrite of
   that folder, so a replayed batch after a restart rewrites the same rows (exactly once). The
   current table is the newest version of each (SKU, hour).
@@ -20,13 +21,13 @@ from pyspark.sql import functions as F
 from martlake.functions.numbers import MONEY
 from martlake.functions.timecols import hour_start
 from martlake.operators.dedupe import latest_per_key
-from martlake.plans.codes import ORDER_CREATED
 from martlake.session import cut_lineage, scratch_path
 from martlake.sinks.files import overwrite_partition
-from martlake.sources.extracts import read_extract
-from martlake.sources.schemas import CART_INFO, FAVOR_INFO, ORDER_DETAIL
+from martlake.sources.schemas import CART_INFO, FAVOR_INFO, ORDER_DETAIL, ORDER_INFO
+from martlake.streaming.paid_lines import LATENESS, append_paid_lines, read_paid_lines
 
-LATENESS = "3 days"
+SOURCES = {"favor_info": FAVOR_INFO, "cart_info": CART_INFO, "order_detail": ORDER_DETAIL,
+           "order_info": ORDER_INFO}
 
 RESULT_COLUMNS = ["sku_id", "hour_dt", "favor_uc", "cart_uc", "cart_num", "pay_uc", "pay_num",
                   "pay_amt"]
@@ -45,55 +46,51 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.parquet(folder)
 
 
-def drop_copies_within_lateness(stream: DataFrame, time_col: str) -> DataFrame:
-    """Watermark the stream on its local event hour and drop copies of an id within it."""
+def with_event_hour(stream: DataFrame, time_col: str) -> DataFrame:
+    """Watermark the stream on its local event hour."""
     # The event time is the row's local hour itself, so grouping by it needs no window and
     # lines up with local hours whatever the session time zone.
-    event_hour = hour_start(time_col).cast("timestamp")
-    return (stream.withColumn("_event", event_hour)
-            .withWatermark("_event", LATENESS).dropDuplicatesWithinWatermark(["id"]))
-
-
-def activity_stream(favors: DataFrame, carts: DataFrame, details: DataFrame,
-                    orders: DataFrame) -> DataFrame:
-    """Tagged activity rows (kind, user text, sku, hour, units, amount, event time)."""
-    zero = F.lit(0).cast(MONEY)
-    active = favors.where(F.col("is_cancel") == "0")
-    fav = drop_copies_within_lateness(active, "create_time").select(
-        F.lit("favor").alias("kind"), F.col("user_id").cast("string").alias("who"), "sku_id",
-        hour_start("create_time").alias("hour_dt"), F.lit(0).cast("bigint").alias("units"),
-        zero.alias("amount"), "_event")
-    cart = drop_copies_within_lateness(carts, "create_time").select(
-        F.lit("cart").alias("kind"), F.col("user_id").alias("who"), "sku_id",
-        hour_start("create_time").alias("hour_dt"), F.col("sku_num").alias("units"),
-        zero.alias("amount"), "_event")
-    heads = (orders.where(F.col("order_status") == ORDER_CREATED)
-             .select(F.col("id").alias("order_id"), "user_id",
-                     F.col("create_time").alias("order_time")).dropDuplicates(["order_id"]))
-    # Lines take their hour from the order, so the order time is also their event time.
-    lines = details.join(heads, "order_id", "inner")
-    paid = drop_copies_within_lateness(lines, "order_time").select(
-        F.lit("pay").alias("kind"), F.col("user_id").cast("string").alias("who"), "sku_id",
-        hour_start("order_time").alias("hour_dt"), F.col("sku_num").alias("units"),
-        F.col("split_total_amount").alias("amount"), "_event")
-    return fav.unionByName(cart).unionByName(paid)
+    return stream.withColumn("_event", hour_start(time_col).cast("timestamp")) \
+        .withWatermark("_event", LATENESS)
+
+
+def activity_stream(favors: DataFrame, carts: DataFrame, paid: DataFrame) -> DataFrame:
+    """Tagged activity rows (kind, id, user text, sku, hour, units, amount, event time)."""
+    def tagged(rows, kind, time_col, units, amount):
+        return with_event_hour(rows, time_col).select(
+            F.lit(kind).alias("kind"), "id", F.col("user_id").cast("string").alias("who"), "sku_id",
+            hour_start(time_col).alias("hour_dt"), units.cast("bigint").alias("units"),
+            amount.cast(MONEY).alias("amount"), "_event")
+
+    none = F.lit(0)
+    return tagged(favors.where(F.col("is_cancel") == "0"), "favor", "create_time", none, none) \
+        .unionByName(tagged(carts, "cart", "create_time", F.col("sku_num"), none)) \
+        .unionByName(tagged(paid, "pay", "order_time", F.col("sku_num"),
+                            F.col("split_total_amount")))
 
 
 def hourly_counts(activity: DataFrame) -> DataFrame:
     """Per SKU and event hour: distinct users per kind, units and amount (stateful)."""
+    # Each row is taken once for its own sake and once for its user's; repeats of either go.
+    aspects = F.array(F.struct(F.lit("row").alias("of"), F.col("id").cast("string").alias("key")),
+                      F.struct(F.lit("user").alias("of"), F.col("who").alias("key")))
+    keys = ["kind", "of", "key", "sku_id", "hour_dt", "_event"]
+    once = activity.select("*", F.inline(aspects)).where(F.col("key").isNotNull()) \
+        .dropDuplicates(keys)
+
     def users(kind):
-        return F.size(F.collect_set(F.when(F.col("kind") == kind, F.col("who"))))
+        return F.count_if((F.col("kind") == kind) & (F.col("of") == "user"))
 
     def total(kind, column, dtype):
-        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(column))),
-                          F.lit(0)).cast(dtype)
+        wanted = (F.col("kind") == kind) & (F.col("of") == "row")
+        return F.coalesce(F.sum(F.when(wanted, F.col(column))), F.lit(0)).cast(dtype)
 
     # Grouping by the watermarked event hour lets Spark evict hours older than the lateness.
-    return activity.groupBy("sku_id", "hour_dt", "_event").agg(
-        users("favor").cast("bigint").alias("favor_uc"),
-        users("cart").cast("bigint").alias("cart_uc"),
+    return once.groupBy("sku_id", "hour_dt", "_event").agg(
+        users("favor").alias("favor_uc"),
+        users("cart").alias("cart_uc"),
         total("cart", "units", "bigint").alias("cart_num"),
-        users("pay").cast("bigint").alias("pay_uc"),
+        users("pay").alias("pay_uc"),
         total("pay", "units", "bigint").alias("pay_num"),
         total("pay", "amount", MONEY).alias("pay_amt")).drop("_event")
 
@@ -105,14 +102,6 @@ def _write_batch(output_dir: str, columns: list[str] = RESULT_COLUMNS):
     return write
 
 
-def start_hourly_activity(spark: SparkSession, favors: DataFrame, carts: DataFrame,
-                          details: DataFrame, orders: DataFrame, output_dir: str,
-                          checkpoint_dir: str, available_now: bool = True):
-    """Start the stream; returns the ``StreamingQuery``. Progress lives in ``checkpoint_dir``."""
-    counts = hourly_counts(activity_stream(favors, carts, details, orders))
-    return start_updates(counts, RESULT_COLUMNS, output_dir, checkpoint_dir, available_now)
-
-
 def start_updates(counts: DataFrame, columns: list[str], output_dir: str, checkpoint_dir: str,
                   available_now: bool = True):
     """Run a stateful hourly aggregation, writing each batch's updated rows exactly once."""
@@ -179,35 +168,46 @@ def compact_hourly_activity(spark: SparkSession, output_dir: str,
     return upto
 
 
-def hourly_activity_from_folders(spark: SparkSession, favor_folder: str, cart_folder: str,
-                                 detail_folder: str, orders: DataFrame, output_dir: str,
-                                 checkpoint_dir: str, globs: dict | None = None,
+def arrived_activity(spark: SparkSession, folders: dict[str, str], store_dir: str,
+                     globs: dict[str, str] | None = None, max_files_per_trigger: int | None = None
+                     ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Favourite, cart and paid-line streams over the ``folders`` of the four ``SOURCES``.
+
+    Lines and headers that have arrived are joined first; the joined lines and the progress of the
+    join lie under ``store_dir``.
+    """
+    favors, carts, details, orders = (
+        read_stream(spark, folders[name], schema, (globs or {}).get(name), max_files_per_trigger)
+        for name, schema in SOURCES.items())
+    append_paid_lines(details, orders, f"{store_dir}/paid_lines", f"{store_dir}/paid_progress")
+    return favors, carts, read_paid_lines(spark, f"{store_dir}/paid_lines")
+
+
+def hourly_activity_from_folders(spark: SparkSession, folders: dict[str, str], store_dir: str,
+                                 globs: dict[str, str] | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process everything that has arrived in the three folders, then return the table.
+    """Process everything that has arrived in the folders of the four ``SOURCES``; return the table.
 
     ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is consumed in steps.
     """
-    globs = globs or {}
-    limit = max_files_per_trigger
-    query = start_hourly_activity(
-        spark,
-        read_stream(spark, favor_folder, FAVOR_INFO, globs.get("favor_info"), limit),
-        read_stream(spark, cart_folder, CART_INFO, globs.get("cart_info"), limit),
-        read_stream(spark, detail_folder, ORDER_DETAIL, globs.get("order_detail"), limit),
-        orders, output_dir, checkpoint_dir)
-    query.awaitTermination()
-    return current_hourly_activity(spark, output_dir)
+    streams = arrived_activity(spark, folders, store_dir, globs, max_files_per_trigger)
+    start_updates(hourly_counts(activity_stream(*streams)), RESULT_COLUMNS, f"{store_dir}/table",
+                  f"{store_dir}/progress").awaitTermination()
+    return current_hourly_activity(spark, f"{store_dir}/table")
+
+
+def in_one_folder(source_dir: str) -> tuple[dict[str, str], dict[str, str]]:
+    """Folders and file patterns of the ``SOURCES`` when all their files lie in ``source_dir``."""
+    return {name: source_dir for name in SOURCES}, {name: f"{name}*.parquet" for name in SOURCES}
 
 
 def hourly_activity_stream(spark: SparkSession, source_dir: str, store_dir: str | None = None
                            ) -> DataFrame:
-    """Stream the favourite, cart and order-line extracts of ``source_dir`` into the hourly table.
+    """Stream the favourite, cart and order extracts of ``source_dir`` into the hourly table.
 
     Progress and output live under ``store_dir`` (a fresh shared folder if None); running again
     with the same folder resumes from the saved progress.
     """
     store = (store_dir or scratch_path(spark, "hourly_activity")).rstrip("/")
-    globs = {name: f"{name}*.parquet" for name in ("favor_info", "cart_info", "order_detail")}
-    return hourly_activity_from_folders(
-        spark, source_dir, source_dir, source_dir, read_extract(spark, source_dir, "order_info"),
-        f"{store}/table", f"{store}/progress", globs)
+    folders, globs = in_one_folder(source_dir)
+    return hourly_activity_from_folders(spark, folders, store, globs)

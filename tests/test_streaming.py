@@ -1,5 +1,5 @@
-"""The streaming hourly table: files arriving in two waves, with a restart in between, give
-exactly the batch hourly activity over all extract days."""
+"""The streaming hourly tables: files arriving in two waves, with a restart in between, give
+exactly the batch tables over all extract days, also for orders that arrive after their lines."""
 
 import datetime as dt
 import os
@@ -12,38 +12,46 @@ from martlake.sources.extracts import read_extract
 from martlake.streaming import hourly_activity as ha
 
 CUT = dt.date(2025, 10, 1)
-TABLES = ("favor_info", "cart_info", "order_detail")
+LAST = dt.date(2025, 10, 16)
+
+
+def batch_table(spark, source):
+    return hourly.product_hour(
+        hourly.favor_log(read_extract(spark, source, "favor_info"), None),
+        hourly.cart_log(read_extract(spark, source, "cart_info"), None),
+        hourly.paid_detail(read_extract(spark, source, "order_detail"),
+                           read_extract(spark, source, "order_info"), None))
 
 
 def test_stream_restart_equals_batch(spark, sf0001):
+    """Half of the order headers arrive a wave after their lines."""
     root = tempfile.mkdtemp(prefix="run-stream-")
-    landing = {t: os.path.join(root, "landing", t) for t in TABLES}
-    out, progress = os.path.join(root, "table"), os.path.join(root, "progress")
-    orders = read_extract(spark, sf0001, "order_info")
+    landing = {t: os.path.join(root, "landing", t) for t in ha.SOURCES}
+    store = os.path.join(root, "store")
+    out = f"{store}/table"
 
-    def land(condition):
-        for t in TABLES:
-            rows = read_extract(spark, sf0001, t).where(condition)
+    def land(condition, late):
+        for t in ha.SOURCES:
+            rows = read_extract(spark, sf0001, t)
+            if t == "order_info":
+                rows = rows.where(F.when(F.col("id") % 2 == 0, late).otherwise(condition))
+            else:
+                rows = rows.where(condition)
             rows.write.mode("append").parquet(landing[t])
 
     def run():
-        return ha.hourly_activity_from_folders(
-            spark, landing["favor_info"], landing["cart_info"], landing["order_detail"], orders,
-            out, progress, max_files_per_trigger=3)
+        return ha.hourly_activity_from_folders(spark, landing, store, max_files_per_trigger=3)
 
-    land(F.col("dt") < F.lit(CUT))
+    day = F.coalesce("dt", F.lit(LAST))
+    land(day < F.lit(CUT), day < F.lit(CUT - dt.timedelta(days=1)))
     first = run().count()
     ha.compact_hourly_activity(spark, out)
     assert run().count() == first  # a snapshot alone gives the same table
-    land((F.col("dt") >= F.lit(CUT)) | F.col("dt").isNull())
+    land(day >= F.lit(CUT), day >= F.lit(CUT - dt.timedelta(days=1)))
     streamed = sorted(map(tuple, run().collect()))
 
-    batch = hourly.product_hour(
-        hourly.favor_log(read_extract(spark, sf0001, "favor_info"), None),
-        hourly.cart_log(read_extract(spark, sf0001, "cart_info"), None),
-        hourly.paid_detail(read_extract(spark, sf0001, "order_detail"), orders, None))
     assert 0 < first < len(streamed)
-    assert streamed == sorted(map(tuple, batch.collect()))
+    assert streamed == sorted(map(tuple, batch_table(spark, sf0001).collect()))
 
     # A further run with nothing new changes nothing; nor does compacting again.
     assert sorted(map(tuple, run().collect())) == streamed
@@ -59,12 +67,7 @@ def test_stream_hours_do_not_depend_on_the_session_zone(spark, sf0001):
         got = sorted(map(tuple, streamed.collect()))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    orders = read_extract(spark, sf0001, "order_info")
-    batch = hourly.product_hour(
-        hourly.favor_log(read_extract(spark, sf0001, "favor_info"), None),
-        hourly.cart_log(read_extract(spark, sf0001, "cart_info"), None),
-        hourly.paid_detail(read_extract(spark, sf0001, "order_detail"), orders, None))
-    assert got == sorted(map(tuple, batch.collect()))
+    assert got == sorted(map(tuple, batch_table(spark, sf0001).collect()))
 
 
 def test_view_stream_equals_batch_views(spark, sf0001):
