@@ -8,6 +8,7 @@ calendar day of their own time, so a row that arrives in a later extract still l
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -245,17 +246,18 @@ def _device_fields():
     ]
 
 
-def page_views(log: DataFrame, dedupe: bool = True) -> DataFrame:
+def page_views(log: DataFrame, dedupe: bool = True, also: Sequence[str] = ()) -> DataFrame:
     """Flatten the nested log into page views with GMT+8 local view time and day.
 
     Exact repeated rows count once. Consumers that only count distinct devices or users may
     pass ``dedupe=False`` and skip the full-row shuffle: repeats cannot change their result.
+    Columns of the log named in ``also`` come first.
     """
     views = log.where(F.col("page").isNotNull())
     views = distinct_log(views) if dedupe else views
     view_time = local_time_from_epoch_ms("ts")
     return views.select(
-        *_device_fields(),
+        *also, *_device_fields(),
         F.col("page.page_id").alias("page_id"), F.col("page.last_page_id").alias("last_page_id"),
         F.col("page.item").alias("page_item"), F.col("page.item_type").alias("page_item_type"),
         F.col("page.from_pos_id").alias("from_pos_id"),

@@ -17,7 +17,8 @@ from martlake.plans.codes import DEFAULT_DAY, HISTORY_START
 from martlake.plans.warehouse import daily
 from martlake.plans.warehouse import dimensions as dims
 from martlake.operators.rolling import HORIZONS
-from martlake.plans.warehouse import facts, reports, summaries
+from martlake.plans.warehouse import app_log, facts, kpis, reports, summaries
+from martlake.plans.warehouse import orders as order_analyses
 from martlake.session import scratch_path
 from martlake.sinks.files import overwrite_dynamic
 from martlake.sources.extracts import as_date, extract_path, read_extract, read_lookup, read_tsv
@@ -412,3 +413,67 @@ def user_profile_as_of(spark: SparkSession, source_dir: str, on="2025-10-01",
     history = dims.dim_user_history(read_extract(spark, source_dir, "user_info", end=day),
                                     as_date(start), as_date(day))
     return dims.profiles_as_of(history, as_date(on))
+
+
+# ---------------------------------------------------------------------------------------------
+# Order analyses
+
+
+def order_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose header, lines and successful payments do not agree."""
+    return order_analyses.reconcile(*(read_extract(spark, source_dir, name) for name in
+                                      ("order_info", "order_detail", "payment_info")))
+
+
+def order_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order with the channel and page that its buyer last viewed before ordering."""
+    # Repeated views change nothing here, so they need no removal.
+    return order_analyses.attribute_to_views(read_extract(spark, source_dir, "order_info"),
+                                             _views(spark, source_dir, dedupe=False))
+
+
+def promotion_cost_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each promotion and coupon cost: orders, buyers, sales and the share given away."""
+    uses = spark.read.parquet(extract_path(source_dir, "promotion_use"))
+    return order_analyses.promotion_costs(
+        order_detail_fact(spark, source_dir),
+        uses.where(F.col("source") == "order_detail_activity"),
+        uses.where(F.col("source") == "order_detail_coupon"),
+        read_lookup(spark, source_dir, "activity_info"), read_lookup(spark, source_dir, "coupon_info"))
+
+
+def category_sales_report(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Orders, buyers, units and amount per category on all levels over each horizon."""
+    day = as_date(day)
+    return order_analyses.category_sales(_lines(spark, source_dir, *_last_30_days(day)),
+                                         dim_sku_full(spark, source_dir, day), day)
+
+
+# ---------------------------------------------------------------------------------------------
+# Raw app log and key figures
+
+
+def app_log_ingest(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Parse the raw log lines into page views stored by local day; see :mod:`.app_log`."""
+    lines = spark.read.schema("line_id bigint, line string, dt date").parquet(
+        extract_path(source_dir, "app_log_lines"))
+    return app_log.ingest_app_log(lines, store_dir or scratch_path(spark, "app_log"))
+
+
+def daily_kpi_history(spark: SparkSession, source_dir: str, first=HISTORY_START, last=DEFAULT_DAY,
+                      store_dir: str | None = None) -> DataFrame:
+    """Add the key figures of ``first..last`` to the stored history and return those days.
+
+    The history is tab-separated text with one folder a day; other days keep their rows.
+    """
+    first, last = as_date(first), as_date(last)
+    store = store_dir or scratch_path(spark, "daily_kpis")
+    rows = kpis.daily_kpis(
+        read_extract(spark, source_dir, "user_info"),
+        facts.user_logins(_log(spark, source_dir, last=last)),
+        _views(spark, source_dir, first, last, dedupe=False), cart_add_fact(spark, source_dir),
+        _lines(spark, source_dir, first - _dt.timedelta(days=6), last),
+        payment_detail_fact(spark, source_dir), first, last)
+    overwrite_dynamic(rows, store, ["dt"], fmt="tsv")
+    stored = spark.read.schema(kpis.KPI_HISTORY).option("sep", "\t").csv(store)
+    return stored.where(F.col("dt").between(first, last)).select("dt", *kpis.KPIS)

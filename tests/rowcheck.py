@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ("sku_info", "user_info", "order_info", "order_detail", "payment_info",
           "order_status_log", "cart_info", "favor_info", "behavior_log", "students", "scores",
-          "listing_pages")
+          "listing_pages", "lookups", "promotion_use")
 
 
 def duckdb_rows(source_dir: str, sql: str):
