@@ -90,12 +90,17 @@ def append_report(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     return history.unionByName(new_rows).distinct()
 
 
+# How readers find the text that :func:`write_tsv` writes.
+_TSV_TABLE = r"csv OPTIONS (sep '\t', nullValue '\\N', emptyValue '', quote '', escape '')"
+
+
 def register_table(spark: SparkSession, name: str, df_schema_source: DataFrame, path: str,
                    partition_by: list[str] | None = None, fmt: str = "orc") -> None:
     """Drop and recreate a catalog table over ``path`` and recover its partitions."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     partition_clause = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({_ddl(df_schema_source)}) USING {fmt} "
+    source = _TSV_TABLE if fmt == "tsv" else fmt
+    spark.sql(f"CREATE TABLE {name} ({_ddl(df_schema_source)}) USING {source} "
               f"{partition_clause}LOCATION '{path}'")
     if partition_by:
         spark.catalog.recoverPartitions(name)
