@@ -3,7 +3,8 @@
 A vector is turned by pseudo-random rotations, each three rounds of random signs and a fast Hadamard
 transform, and hashed to the signed axis nearest to it. Every table has its own rotation. A query
 looks into the buckets of its nearest few axes in each table, and all vectors found there are
-ranked by their exact cosine in double precision.
+ranked by their exact cosine in double precision. Outliers can meet too few vectors that way; they
+are compared with all vectors instead.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ NEAREST = 5
 TABLES = 8
 PROBES = 16
 SEED = 7
-# Vectors of one bucket that one task compares at once; larger buckets are split.
+# Vectors that one task compares at once; larger buckets are split.
 BUCKET_ROWS = 20_000
 
 
@@ -94,6 +95,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, nearest: int = N
     ``is_query`` is a condition on vec_id. Every other row is a candidate. ``score`` is the cosine;
     ties go to the smaller vec_id. More ``tables`` or ``probes`` find more of the true neighbours
     and compare more vectors. Equal vectors are compared once, so many copies cost no more than one.
+    A query whose buckets hold too few others is compared with every vector, so each query has
+    ``nearest`` result rows, or one for every other row if there are fewer.
 
     Rows without a vec_id and vectors that are null, zero, hold null or non-finite components, or have another number of
     components than most take no part. Repeated rows count once. A query without other rows has no result rows.
@@ -144,17 +147,37 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, nearest: int = N
         return pa.table(out, schema=pa.schema([
             ("query", pa.int64()), ("ids", pa.list_(pa.int64())), ("score", pa.float64())]))
 
-    keys = ["bucket", "part"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
-        compare, "query bigint, ids array<bigint>, score double")
-    # At most tables x probes x parts x (nearest + 1) rows a query; only the best are kept.
-    near = found.select("query", "score", F.explode("ids").alias("vec_id")) \
-        .groupBy("query", "vec_id").agg(F.max("score").alias("score"))
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    lists = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= nearest + 1) \
-        .groupBy("query").agg(F.array_sort(F.collect_list(F.struct("place", "vec_id", "score")))
-                              .alias("near"))
-    answers = queries.join(asked.select("embedding", "query"), "embedding").join(lists, "query")
+    def nearest_lists(stored: DataFrame, asking: DataFrame) -> DataFrame:
+        """(query, near): the best of all stored vectors with the bucket and part of a query."""
+        keys = ["bucket", "part"]
+        found = stored.groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInArrow(
+            compare, "query bigint, ids array<bigint>, score double")
+        # At most (nearest + 1) vectors for each group that a query is in; only the best are kept.
+        near = found.select("query", "score", F.explode("ids").alias("vec_id")) \
+            .groupBy("query", "vec_id").agg(F.max("score").alias("score"))
+        best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+        return near.withColumn("place", F.row_number().over(best)) \
+            .where(F.col("place") <= nearest + 1).groupBy("query") \
+            .agg(F.array_sort(F.collect_list(F.struct("place", "vec_id", "score"))).alias("near"))
+
+    # Each list holds the query itself too.
+    lists = cut_lineage(asked.select("query", "embedding")
+                        .join(nearest_lists(left, right), "query", "left"))
+    wanted = min(nearest + 1, vectors.select(F.explode("ids")).distinct().count())
+    is_short = F.coalesce(F.size("near"), F.lit(0)) < wanted
+    short = lists.where(is_short).select("query", "embedding")
+    if n_short := short.count():
+        # Blocks of queries against blocks of vectors, each pair of blocks a group of its own.
+        query_blocks, blocks = (-(-n // BUCKET_ROWS) for n in (n_short, vectors.count()))
+        everything = vectors.select(
+            F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("bucket"),
+            F.pmod(F.xxhash64("ids"), F.lit(blocks)).cast("int").alias("part"), "embedding", "ids")
+        asking = short.select(
+            F.pmod(F.xxhash64("query"), F.lit(query_blocks)).cast("int").alias("bucket"),
+            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("part"), "query", "embedding")
+        lists = lists.where(~is_short).unionByName(
+            short.join(nearest_lists(everything, asking), "query"))
+    answers = queries.join(lists, "embedding")
     others = F.slice(F.filter("near", lambda x: x["vec_id"] != F.col("query_id")), 1, nearest)
     return answers.select("query_id", F.posexplode(others).alias("rank", "n")).select(
         "query_id", (F.col("rank") + 1).alias("rank"), F.col("n.vec_id").alias("vec_id"), "n.score")

@@ -35,3 +35,28 @@ def test_copies_ties_and_unusable_vectors(spark):
             for q in (0, 8)}
     assert near == {0: [1, 2, 3, 4, 5], 8: [0, 1, 2, 3, 4]} and len(found) == 10
     assert nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_outliers_get_all_their_neighbours(spark):
+    # Made-up vectors: a narrow cone, and three queries on its far side.
+    random = np.random.default_rng(3)
+    unit = np.eye(64)[0] + 0.3 * random.normal(size=(2000, 64)) / 8
+    unit[:3] *= -1
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(unit)],
+                                  "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, F.col("vec_id") < 3).collect()
+    for k in range(3):
+        cosines = unit @ unit[k]
+        cosines[k] = -2
+        mine = sorted((r.rank, r.vec_id) for r in found if r.query_id == k)
+        assert mine == list(enumerate(np.argsort(-cosines)[:5].tolist(), 1))
+
+
+def test_few_vectors_are_all_neighbours(spark):
+    one = np.random.default_rng(3).normal(size=64)
+    frame = spark.createDataFrame([(1, one.tolist()), (2, (-one).tolist())],
+                                  "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, F.lit(True)).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == [(1, 1, 2), (2, 1, 1)]
+    assert all(abs(r.score + 1) < 1e-12 for r in found)
