@@ -42,8 +42,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every tokenized document with its place in a training sequence."""
-    return pack(token_pieces(docs))
+    """Every piece of every tokenized document: its token ids and place in a training sequence."""
+    return pack(token_pieces(docs, with_ids=True))
 
 
 STAGES = [
