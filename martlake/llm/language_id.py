@@ -62,7 +62,7 @@ def _presence(column: pa.Array) -> Iterator[np.ndarray]:
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     """About ``per_language`` different texts of each language, chosen by their hashes."""
-    counts = labelled.groupBy("lang").count()
+    counts = labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count()
     chance = F.least(F.lit(1.0), per_language / F.col("count"))
     part = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     return labelled.join(F.broadcast(counts.limit(10_000)), "lang").where(part < chance) \
