@@ -82,8 +82,10 @@ def _exact_fill(counts: np.ndarray, gap: int) -> list[int] | None:
     for first in np.flatnonzero(counts[:gap - 1])[::-1].tolist():
         if gap - first > 2 * first:
             break  # the first of three is the longest
-        if (rest := pair(gap - first)) and all(
-                counts[k] >= n for k, n in Counter([first, *rest]).items()):
+        counts[first] -= 1  # so that no pair needs the same piece again
+        rest = pair(gap - first)
+        counts[first] += 1
+        if rest:
             return [first, *rest]
     return None
 
