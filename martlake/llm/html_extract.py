@@ -4,7 +4,8 @@ Each word scores one point and each tag costs some. What a tag costs is learned
 mark their main text with an ``article`` or ``main`` element: tags that mostly stand outside it are
 dear, tags of running text are free. A linear scan then finds the run of tokens with the highest
 sum. Elements that never hold main text (menus, forms, adverts, reader comments, …) are left out
-beforehand, by their names and by the words in their class and id.
+beforehand, by their names and by the words in their class and id; the latter only if they hold no
+``article`` or ``main``. Elements without an end tag end where HTML ends them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,18 +29,36 @@ LEARNED_TAGS = 500
 
 CONTENT_TAGS = frozenset(["article", "main"])
 SKIPPED_TAGS = frozenset(
-    "head title nav header footer aside form button select textarea noscript template iframe "
+    "title nav header footer aside form button select textarea noscript template iframe "
     "object svg canvas audio video dialog menu".split())
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored promo banner nav navbar navigation menu "
     "breadcrumb breadcrumbs header footer sidebar comment comments disqus cookie cookies consent "
     "notice notices notification popup modal newsletter subscribe share sharing social related "
     "login signup".split())
+# A class or id that begins so tells of something else than the element itself: has-sidebar.
+ABOUT_OTHERS = frozenset("has no not with without".split())
 BLOCK_TAGS = frozenset(
     "address article blockquote body dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 "
     "h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+# Open elements that a start tag ends, if none of the barriers was opened since.
+ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "h1": ("h1",),
+            "option": ("option",), "td": ("td", "th"), "th": ("td", "th"),
+            "tr": ("caption", "colgroup", "tr")} | dict.fromkeys(
+                ("thead", "tbody", "tfoot"), ("caption", "colgroup", "thead", "tbody", "tfoot"))
+TABLE_PARTS = frozenset("caption colgroup thead tbody tfoot tr td th".split())
+CELLS = frozenset("table td th caption template object button".split())
+# End tags of other elements leave open what was begun within them.
+BLOCKS = BLOCK_TAGS | SKIPPED_TAGS - frozenset(
+    "title button select textarea noscript template iframe object svg canvas audio video".split())
+ENDS_PARAGRAPH = BLOCKS - TABLE_PARTS
+SECTIONS = (BLOCKS | CELLS) - {"address", "div", "p"}
+# Where an open element has the place of the last table, of CELLS and of SECTIONS.
+TABLE, CELL, SECTION = 2, 3, 4
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style)\b.*?(?:</(?P=raw)[^>]*>|\Z)
@@ -51,34 +71,95 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 Token = tuple[str, bool] | str
 
 
-def _is_skipped(tag: str, attributes: str) -> bool:
-    if tag in SKIPPED_TAGS:
+def _is_named_skipped(attributes: str) -> bool:
+    """Whether a class, id or role names something that never holds main text."""
+    for found in _NAMES.findall(attributes):
+        for name in "".join(found).split():
+            parts = [part.lower() for part in _NAME_PARTS.split(name) if part]
+            if parts and parts[0] not in ABOUT_OTHERS and not SKIPPED_NAMES.isdisjoint(parts):
+                return True
+    return False
+
+
+def element_ends(tags: list[tuple[str, bool]]) -> list[int]:
+    """For each start tag, the number of the tag at which its element ends, as HTML has it.
+
+    That is its own end tag, or the tag that ends it implicitly; ``len(tags)`` if none does.
+    """
+    ends = [len(tags)] * len(tags)
+    # Open elements: number, name, and the places of the last table, cell and section up to here.
+    stack: list[tuple[int, str, int, int, int]] = []
+    places: dict[str, list[int]] = {}  # of the open elements of a name in the stack
+
+    def end(name: str, barrier: int, at: int) -> bool:
+        """End the last open ``name`` and all within it, unless a barrier was opened in it."""
+        if not places.get(name) or stack and stack[-1][barrier] > places[name][-1]:
+            return False
+        place = places[name][-1]
+        while len(stack) > place:
+            number, inner, *_ = stack.pop()
+            if places[inner] and places[inner][-1] == len(stack):  # else ended before
+                places[inner].pop()
+                ends[number] = at
         return True
-    if tag in CONTENT_TAGS or tag in ("html", "body") or not attributes:
-        return False
-    return any(part.lower() in SKIPPED_NAMES for found in _NAMES.findall(attributes)
-               for part in _NAME_PARTS.split("".join(found)))
+
+    for at, (tag, closing) in enumerate(tags):
+        if tag in ("html", "body"):  # open to the end of the page, whatever their tags say
+            continue
+        name = "h1" if tag in HEADINGS else tag  # any heading's end tag ends any heading
+        within = TABLE if name in TABLE_PARTS or name == "table" else CELL
+        if closing and (name in BLOCKS or name in CELLS or name in SKIPPED_TAGS):
+            end(name, within, at)
+        elif closing or name == "a":
+            if places.get(name) and stack[-1][CELL] <= places[name][-1]:
+                ends[stack[places[name].pop()][0]] = at
+        if closing:
+            continue
+        if name in ENDS_PARAGRAPH:
+            end("p", CELL, at)
+        for other in ENDED_BY.get(name, ()):
+            end(other, TABLE if name in TABLE_PARTS else SECTION, at)
+        if tag not in VOID_TAGS:
+            place = len(stack)
+            _, _, table, cell, section = stack[-1] if stack else (0, "", -1, -1, -1)
+            stack.append((at, name, place if name == "table" else table,
+                          place if name in CELLS else cell, place if name in SECTIONS else section))
+            places.setdefault(name, []).append(place)
+    return ends
 
 
 def page_tokens(page: str) -> Iterator[Token]:
     """Tags and texts of a page in order, without the elements that never hold main text."""
-    at, skipped, depth = 0, "", 0
-    for found in _MARKUP.finditer(page):
-        if not skipped and found.start() > at:
+    markup = list(_MARKUP.finditer(page))
+    tags = [(m["tag"].lower(), bool(m["close"])) for m in markup if m["tag"]]
+    ends = element_ends(tags)
+    content = [k for k, (tag, closing) in enumerate(tags) if tag in CONTENT_TAGS and not closing]
+    at, number = 0, -1
+    skipped, until = "", -1  # the element being skipped and the number of the tag that ends it
+    for found in markup:
+        if until < 0 and found.start() > at:
             yield page[at:found.start()]
         at = found.end()
-        if not (tag := (found["tag"] or "").lower()):
+        if not found["tag"]:
             continue
-        closing = bool(found["close"])
-        if skipped:
-            if tag == skipped:
-                depth += -1 if closing else 1
-                skipped = skipped if depth else ""
-        elif not closing and tag not in VOID_TAGS and _is_skipped(tag, found["attributes"]):
-            skipped, depth = tag, 1
-        else:
-            yield tag, closing
-    if not skipped and at < len(page):
+        number += 1
+        tag, closing = tags[number]
+        if until >= 0:
+            if number < until:
+                continue
+            until = -1
+            if closing and tag == skipped:
+                continue
+        if not closing and tag not in VOID_TAGS:
+            inner = bisect_right(content, number)
+            if tag in SKIPPED_TAGS or (
+                    found["attributes"] and tag not in CONTENT_TAGS and tag not in ("html", "body")
+                    and _is_named_skipped(found["attributes"])
+                    and not (inner < len(content) and content[inner] < ends[number])):
+                skipped, until = tag, ends[number]
+                continue
+        yield tag, closing
+    if until < 0 and at < len(page):
         yield page[at:]
 
 
