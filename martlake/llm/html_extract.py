@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 # Costs of a tag: the most that is learned, and that of a tag which no labelled page has.
 HIGHEST_COST = 3.0
 UNKNOWN_COST = 1.0
-# Most tag names that get a cost of their own.
-LEARNED_TAGS = 500
+# All names outside STANDARD_TAGS, of which there is no end, share one learned cost.
+OTHER_TAGS = ""
 
 CONTENT_TAGS = frozenset(["article", "main"])
 SKIPPED_TAGS = frozenset(
@@ -43,6 +43,14 @@ BLOCK_TAGS = frozenset(
     "h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+STANDARD_TAGS = BLOCK_TAGS | SKIPPED_TAGS | VOID_TAGS | CONTENT_TAGS | frozenset(
+    "a abbr acronym applet b basefont bdi bdo bgsound big blink caption center cite code colgroup "
+    "data datalist del dfn dir em font frame frameset head hgroup i image ins isindex kbd keygen "
+    "label legend listing map mark marquee math meter multicol nextid nobr noembed noframes "
+    "optgroup option output param picture plaintext progress q rb rp rt rtc ruby s samp script "
+    "search selectedcontent slot small spacer span strike strong style sub sup time tt u var "
+    "xmp".split())
+
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 # Open elements that a start tag ends, if none of the barriers was opened since.
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "h1": ("h1",),
@@ -175,12 +183,12 @@ def tag_places(page: str) -> Counter[tuple[str, bool]]:
             depth = max(0, depth + (-1 if closing else 1))
             marked = 1
         else:
-            places[tag, depth > 0] += 1
+            places[tag if tag in STANDARD_TAGS else OTHER_TAGS, depth > 0] += 1
     return places if marked else Counter()
 
 
 def learn_tag_costs(pages: DataFrame) -> dict[str, float]:
-    """Cost of each tag, from every page of ``pages`` that marks its main text."""
+    """Cost of each standard tag and of all others, from the pages that mark their main text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter[tuple[str, bool]] = Counter()
         for batch in batches:
@@ -192,8 +200,7 @@ def learn_tag_costs(pages: DataFrame) -> dict[str, float]:
 
     rows = pages.select("html").mapInArrow(count, "tag string, inside boolean, n bigint") \
         .groupBy("tag").agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"),
-                            F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), "tag").limit(LEARNED_TAGS).collect()
+                            F.sum("n").alias("n")).collect()
     return {r.tag: min(HIGHEST_COST, max(0.0, math.log((r.n - r.inside + 1) / (r.inside + 1))))
             for r in rows}
 
@@ -213,7 +220,8 @@ def main_text(page: str, costs: dict[str, float]) -> str:
             if words and total > best:
                 best, first, last = total, start, len(blocks)
         else:
-            total -= costs.get(token[0], UNKNOWN_COST if token[0] not in CONTENT_TAGS else 0.0)
+            total -= costs.get(token[0] if token[0] in STANDARD_TAGS else OTHER_TAGS,
+                               UNKNOWN_COST if token[0] not in CONTENT_TAGS else 0.0)
             if token[0] in BLOCK_TAGS:
                 blocks.append([])
             elif token[0] == "br":
