@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlake.llm.bpe import decode_ids, encode_texts
 from martlake.llm.decontaminate import find_contamination
 from martlake.llm.html_extract import extract_main_text
 from martlake.llm.language_id import identify_language, train_language_model
@@ -15,7 +16,8 @@ from martlake.llm.secret_scan import KINDS, find_secrets
 from martlake.llm.simhash import near_duplicates
 from martlake.llm.token_files import document_index, write_token_files
 from martlake.llm.url_filter import Rule, filter_urls
-from martlake.session import scratch_path
+from martlake.llm.vector_codes import compress_vectors
+from martlake.session import cut_lineage, scratch_path
 
 URL_RULES: list[Rule] = [
     ("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -116,3 +118,23 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(strong))), 256)
         .alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def encoded_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's number of token ids, with digests of the ids and of the text they give."""
+    rows = decode_ids(encode_texts(_table(spark, source_dir, "documents")))
+    return rows.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding's code, its error and that of its label, and a digest of the codebooks."""
+    codes, books = compress_vectors(_table(spark, source_dir, "embeddings"), keep=["label"])
+    codes = cut_lineage(codes)
+    errors = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    numbers = F.lit(",".join(map(str, books.ravel().tolist())))
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.array_join(F.transform("code", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+        .alias("code"), "error", "label_error", F.sha2(numbers, 256).alias("codebooks_sha256"))

@@ -46,14 +46,15 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows with about SLICE_BYTES of text, or one longer text."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+           size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows with about ``size`` bytes of text, or one longer text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
         ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         start = 0
         while start < len(batch):
-            stop = int(np.searchsorted(ends, ends[start] + SLICE_BYTES, side="right")) - 1
+            stop = int(np.searchsorted(ends, ends[start] + size, side="right")) - 1
             stop = min(max(stop, start + 1), len(batch))
             yield batch.slice(start, stop - start)
             start = stop
