@@ -24,7 +24,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from martlake.llm.tokens import read_vocabulary
 from martlake.llm.words import SOLID_BYTES, slices, split_words
 
 # Text encoded at once; most words of a slice recur in it.
@@ -32,6 +31,7 @@ SLICE_BYTES = 8 << 20
 # Fragments whose ids a task remembers.
 MEMORY_FRAGMENTS = 200_000
 
+VOCABULARY = "word_bpe_49k.json"
 WORD_END = b" "
 _PART_END = b"\n"
 # UTF-8 has no bytes from here on, so they can stand for special tokens.
@@ -44,6 +44,20 @@ _LATIN = "a-z\xc0-\xd6\xd8-\xf6\xf8-ſ"
 _WORDS = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{_LATIN}]+|[0-9]|[^{_LATIN}0-9\n]+")
 
 
+# The library must give this text the same ids, or its vocabulary has other rules.
+_SAMPLE = "It'S 12 ÉTÉS, don't?!  xYz\nÑ中 _a"
+
+
+def read_vocabulary(path: str | None = None) -> str:
+    """The tokenizer file's text, to be sent to the tasks (1.7 MB).
+
+    ``path`` is a tokenizer file, by default ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
+    """
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY),
+              encoding="utf-8") as file:
+        return file.read()
+
+
 def _byte_letters() -> dict[str, int]:
     """The letter that byte-level vocabularies write for each byte, and the byte."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -80,6 +94,9 @@ class ForcedBoundaryEncoder:
             spelled = self._spelled(word) + WORD_END * (word != token)
             for pair in zip(spelled, spelled[1:]):
                 self._joined[pair] = True
+        if self.encode(pa.array([_SAMPLE]))[0].as_py() != self._library.encode(
+                _SAMPLE, add_special_tokens=False).ids:
+            raise ValueError("the vocabulary must lower-case texts and split them at other marks")
 
     def _spelled(self, word: str) -> bytes:
         return bytes(map(self._bytes.__getitem__, word))
@@ -136,6 +153,11 @@ class ForcedBoundaryEncoder:
         words = split_words(column, SOLID_BYTES, lower=False)
         return _joined_lists(self._encode_parts(words.distinct), pa.array(words.codes), words.first)
 
+    def encode_flat(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's begin."""
+        lists = self.encode(column)
+        return lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
+
 
 def _joined_lists(lists: pa.ListArray, order: pa.Array, first: np.ndarray) -> pa.ListArray:
     """Row k joins the ``lists`` that ``order`` names from place first[k] to first[k + 1]."""

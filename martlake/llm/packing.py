@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlake.llm.tokens import ColumnTokenizer, read_vocabulary
+from martlake.llm.bpe import SLICE_BYTES, ForcedBoundaryEncoder, read_vocabulary
 from martlake.llm.words import slices
 from martlake.session import cut_lineage
 
@@ -37,9 +37,9 @@ def token_pieces(documents: DataFrame, vocabulary: str | None = None, capacity:
     tokenizer_file = read_vocabulary(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ColumnTokenizer(tokenizer_file)
-        for batch in slices(batches):
-            ids, rows = tokenizer.encode(batch.column("text"))
+        encoder = ForcedBoundaryEncoder(tokenizer_file)
+        for batch in slices(batches, size=SLICE_BYTES):
+            ids, rows = encoder.encode_flat(batch.column("text"))
             ids = np.insert(ids, rows[1:], end_id).astype("<u4")
             ends = rows[1:] + np.arange(1, len(batch) + 1)
             starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)

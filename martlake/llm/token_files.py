@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlake.llm.tokens import ColumnTokenizer, read_vocabulary
+from martlake.llm.bpe import SLICE_BYTES, ForcedBoundaryEncoder, read_vocabulary
 from martlake.llm.words import slices
 from martlake.session import cut_lineage
 
@@ -60,9 +60,9 @@ def _tokenized(documents: DataFrame, tokenizer_file: str, end_id: int, shards: i
     bounds = np.array(documents.approxQuantile("doc_id", steps, 0.2 / shards) if steps else [])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ColumnTokenizer(tokenizer_file)
-        for batch in slices(batches):
-            ids, rows = tokenizer.encode(batch.column("text"))
+        encoder = ForcedBoundaryEncoder(tokenizer_file)
+        for batch in slices(batches, size=SLICE_BYTES):
+            ids, rows = encoder.encode_flat(batch.column("text"))
             ids = np.insert(ids, rows[1:], end_id).astype("<u2")
             rows = 2 * (rows + np.arange(len(rows))).astype(np.int32)
             shard = np.searchsorted(bounds,
@@ -106,7 +106,7 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str | None =
     spark = documents.sparkSession
     shards = max(1, -(-documents.count() // SHARD_DOCUMENTS))
     tokens = _tokenized(documents, read_vocabulary(vocabulary), end_id, shards)
-    tokens.repartition("shard").sortWithinPartitions("shard", "doc_id") \
+    tokens.repartition(shards, "shard").sortWithinPartitions("shard", "doc_id") \
         .write.option("compression", "zstd").parquet(f"{path}/tokens")
     tokens = spark.read.parquet(f"{path}/tokens")
     counts = _id_counts(tokens)

@@ -1,6 +1,7 @@
 """Forced-boundary encoding against the tokenizer library, text by text."""
 
 import hashlib
+import json
 import os
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from martlake.llm import bpe, jobs
-from martlake.llm.tokens import VOCABULARY, read_vocabulary
+from martlake.llm.bpe import VOCABULARY, read_vocabulary
 
 # Made-up texts from letters, marks, odd blanks, special tokens and characters of several scripts.
 MARKS = [*"abzABZ01 .,;:!?'’\"-_|<>\n\t\x00\x01\x1c\x1f\x85\xa0éÉßñ÷×ŒŉſΣςİK̈中한𝄞🙂…“²½ªµ", "'s", "'LL",
@@ -60,6 +61,10 @@ def test_other_kinds_of_vocabulary_are_refused():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with pytest.raises(ValueError, match="word ends"):
         bpe.ForcedBoundaryEncoder(read_vocabulary(path))
+    rules = json.loads(read_vocabulary())
+    rules["normalizer"]["normalizers"].pop()  # the one that lower-cases
+    with pytest.raises(ValueError, match="lower-case"):
+        bpe.ForcedBoundaryEncoder(json.dumps(rules))
 
 
 def test_digests_of_all_documents(spark, sf0001, library):
