@@ -15,7 +15,9 @@ Partition rules:
 - The user history is merged: changed users' open rows close at D-1 and new versions open at
   D (only the open partition and the D-1 closed partition are written).
 - The accumulating order fact is merged: only the open partition and the finish days that
-  gain orders are rewritten.
+  gain orders are rewritten (:mod:`martlake.plans.warehouse.order_flow`).
+- Both merges update what they read, so they keep state tables
+  (:mod:`martlake.sinks.versions`), whose partitions are replaced all at once.
 - Daily summaries read the detail facts just stored rather than the raw extracts.
 
 A first load (``full=True``) writes every event day up to D instead of only the touched ones,
@@ -33,9 +35,10 @@ from pyspark.sql import functions as F
 from martlake.functions.timecols import epoch_ms_in_local_days, local_time_from_epoch_ms
 from martlake.plans.codes import OPEN_END
 from martlake.plans.warehouse import dimensions as dims
-from martlake.plans.warehouse import facts, reports, summaries
+from martlake.plans.warehouse import facts, order_flow, reports, summaries
 from martlake.session import cut_lineage
 from martlake.sinks.files import overwrite_dynamic, overwrite_partition, register_table
+from martlake.sinks.versions import StateTable
 from martlake.sources.extracts import as_date, read_extract, read_lookup
 from martlake.sources.schemas import HOLIDAYS
 
@@ -113,39 +116,29 @@ class DailyLoad:
         rows = self.spark.read.orc(self.path(table))
         return rows if self.full else only_days(rows, touched)
 
-    def stored(self, table: str) -> DataFrame | None:
-        try:
-            return self.spark.read.orc(self.path(table))
-        except AnalysisException:
-            return None
-
     def load_user_history(self) -> None:
         """First load when the history is new (or starts on this day), else the daily merge."""
         path = self.path("dim_user_zip")
-        history = None if self.full else self.stored("dim_user_zip")
-        starts = history.agg(F.min("start_date")).first()[0] if history is not None else None
-        if starts is None or starts >= self.day:
-            store_user_history_first_load(self.spark, self.source, path, self.day)
-            self.written.append(("dim_user_zip", f"end_date={OPEN_END}"))
-        else:
-            store_user_history_merge(self.spark, self.source, path, self.day)
-            self.written.append(("dim_user_zip", "end_date"))
-
-    def load_trade_flow(self, orders: DataFrame, payments: DataFrame, status: DataFrame) -> None:
+        history = user_history(self.spark, path)
+        starts = None if self.full else history.read().agg(F.min("start_date")).first()[0]
+        store = store_user_history_first_load if starts is None or starts >= self.day \
+            else store_user_history_merge
+        store(self.spark, self.source, path, self.day)
+        self.written.append(("dim_user_zip", "end_date"))
+
+    def load_trade_flow(self) -> None:
         """Rebuild on a first load; afterwards merge the day into the stored fact."""
-        if self.full or self.stored("trade_flow_fact") is None:
-            flow = facts.trade_flow(orders, payments, status, self.day)
-            overwrite_dynamic(flow, self.path("trade_flow_fact"), ["part_dt"])
-        else:
-            store_trade_flow_merge(self.spark, self.source, self.path("trade_flow_fact"),
-                                   self.day)
+        path = self.path("trade_flow_fact")
+        new = self.full or not order_flow.flow_table(self.spark, path).places
+        load = order_flow.first_load if new else order_flow.merge_day
+        load(self.spark, self.source, path, self.day)
         self.written.append(("trade_flow_fact", "part_dt"))
 
     def run(self) -> DataFrame:
         d = self.day
         spark = self.spark
         detail, orders = self.extract("order_detail"), self.extract("order_info")
-        payments, status = self.extract("payment_info"), self.extract("order_status_log")
+        payments = self.extract("payment_info")
         cart, favor = self.extract("cart_info"), self.extract("favor_info")
         users, skus, log = self.extract("user_info"), self.extract("sku_info"), \
             self.view_log()
@@ -195,7 +188,7 @@ class DailyLoad:
         favors = facts.favor_adds(favor)
         self.by_day("favor_add_fact", favors, favor_days)
         self.snapshot("cart_snapshot", facts.cart_snapshot(self.extract("cart_info"), d))
-        self.load_trade_flow(orders, payments, status)
+        self.load_trade_flow()
 
         views = facts.page_views(log)
         self.by_day("page_view_fact", views, log_days)
@@ -266,74 +259,32 @@ def warehouse_daily_load(spark: SparkSession, source_dir: str, warehouse_dir: st
     return DailyLoad(spark, source_dir, warehouse_dir, day, full).run()
 
 
-def order_extracts(spark: SparkSession, source_dir: str,
-                   day: _dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Order headers of extract ``day``, and the payments and status changes that can concern them.
+def user_history(spark: SparkSession, path: str) -> StateTable:
+    """The stored user history: open rows under ``9999-12-31``, others by the day they closed."""
+    return StateTable(spark, path, dims.USER_HISTORY, "end_date")
 
-    An order's events are never older than the order, so events are read from the first creation
-    day among the extract's headers: the day itself, or earlier if a header landed late.
-    """
-    orders = read_extract(spark, source_dir, "order_info", start=day, end=day)
-    created = orders.agg(F.to_date(F.min("create_time"))).first()[0]
-    first = min(day, created or day)
-    return (orders, read_extract(spark, source_dir, "payment_info", start=first, end=day),
-            read_extract(spark, source_dir, "order_status_log", start=first, end=day))
-
-
-def store_trade_flow_merge(spark: SparkSession, source_dir: str, table_path: str,
-                           day) -> list[str]:
-    """Merge day ``day`` into the stored accumulating order fact under ``table_path``.
-
-    Only partitions whose rows change are rewritten: the open one (``part_dt=9999-12-31``) and the
-    finish days that gain or lose orders. They are written by ascending day, so an order that moves
-    is stored at its new place before it leaves its old one. If a run stops in between, the order
-    is there twice; the rerun keeps its earliest finish and writes the same table as a clean run.
-    Returns the partitions written.
-    """
-    day = as_date(day)
-    orders, payments, status = order_extracts(spark, source_dir, day)
-    stored = spark.read.orc(table_path)
-    touched = facts.event_orders(payments, status, day)
-    # Partition values only: days on which orders of this extract finish or had finished.
-    parts = {OPEN_END} | {r.part_dt for r in stored.join(touched, "order_id", "left_semi").select(
-        "part_dt").unionByName(facts.finish_days(status, day)).distinct().collect()}
-    before = stored.where(F.col("part_dt").isin(sorted(parts))).select(*facts.TRADE_FLOW_COLUMNS)
-    others = [c for c in before.columns if c != "order_id"]
-    once = before.groupBy("order_id").agg(
-        F.min_by(F.struct(*others), "part_dt").alias("row")).select("order_id", "row.*")
-    new_orders = orders.join(stored.select(F.col("order_id").alias("id")), "id", "left_anti")
-    # Computed in full before any partition that it reads is overwritten.
-    merged = cut_lineage(facts.trade_flow_merge(once, new_orders, payments, status, day))
-    changed = merged.subtract(before).unionByName(before.subtract(merged))
-    targets = sorted(r.part_dt for r in changed.select("part_dt").distinct().collect())
-    return [overwrite_partition(merged.where(F.col("part_dt") == F.lit(part)), table_path,
-                                "part_dt", part) for part in targets]
-
-
-def store_user_history_merge(spark: SparkSession, source_dir: str, table_path: str,
-                             day) -> list[str]:
-    """Merge the user extract of ``day`` into the stored history under ``table_path``.
-
-    Writes the rows closed at ``day - 1`` as their own partition, then rewrites the open one
-    (``end_date=9999-12-31``); both are computed and checkpointed before either is written. A
-    version is thus never missing, and rerunning a day, also one that stopped halfway, gives the
-    same table.
+
+def store_user_history_merge(spark: SparkSession, source_dir: str, path: str, day) -> list[str]:
+    """Merge the user extract of ``day`` into the stored history under ``path``.
+
+    The open rows and those closed at ``day - 1`` are replaced at once, so a version is never
+    missing, and rerunning a day, also one that failed, gives the same table.
     """
     day = as_date(day)
-    history = spark.read.orc(table_path)
+    history = user_history(spark, path)
+    closing = day - _dt.timedelta(days=1)
     open_rows, closed = dims.user_history_merge(
-        history, read_extract(spark, source_dir, "user_info", start=day, end=day), day)
-    open_rows, closed = cut_lineage(open_rows), cut_lineage(closed)
-    return [overwrite_partition(closed, table_path, "end_date", day - _dt.timedelta(days=1)),
-            overwrite_partition(open_rows, table_path, "end_date", OPEN_END)]
+        history.read([closing, OPEN_END]),
+        read_extract(spark, source_dir, "user_info", start=day, end=day), day)
+    return history.replace(open_rows.unionByName(closed), [closing, OPEN_END])
 
 
-def store_user_history_first_load(spark: SparkSession, source_dir: str, table_path: str,
-                                  day) -> str:
+def store_user_history_first_load(spark: SparkSession, source_dir: str, path: str,
+                                  day) -> list[str]:
     """Start a user history at ``day``: every user's latest version, open from ``day``."""
     day = as_date(day)
     rows = dims.dim_user_first_load(read_extract(spark, source_dir, "user_info", end=day), day)
-    return overwrite_partition(rows, table_path, "end_date", OPEN_END)
+    return user_history(spark, path).replace(rows)
 
 
 def store_traffic_backfill(spark: SparkSession, source_dir: str, report_path: str, first,

@@ -75,6 +75,9 @@ def dim_sku_full(skus: DataFrame, spus: DataFrame, category3: DataFrame, categor
 
 USER_COLUMNS = ["id", "name", "phone_num", "email", "user_level", "birthday", "gender",
                 "create_time", "operate_time"]
+USER_HISTORY = ("id bigint, name string, phone_num string, email string, user_level string, "
+                "birthday date, gender string, create_time timestamp_ntz, "
+                "operate_time timestamp_ntz, start_date date, end_date date")
 
 
 def mask_users(users: DataFrame) -> DataFrame:
@@ -131,9 +134,7 @@ def user_history_merge(history: DataFrame, users_day: DataFrame,
     columns = [*USER_COLUMNS, "start_date", "end_date"]
     was_open = ((F.col("end_date") == F.lit(OPEN_END)) & (F.col("start_date") < F.lit(day))) \
         | (F.col("end_date") == F.lit(prev_day))
-    # A run that stopped between its two writes left a closed row that is still open as well.
-    before = one_per_key(history.where(was_open).select(*USER_COLUMNS, "start_date"),
-                         ["id", "start_date"])
+    before = history.where(was_open).select(*USER_COLUMNS, "start_date")
 
     rows = users_day.where(F.col("dt") == F.lit(day)).select(*USER_COLUMNS, "dt")
     latest = latest_per_key(rows, ["id"], ["dt", "operate_time"])

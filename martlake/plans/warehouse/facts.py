@@ -134,60 +134,6 @@ def trade_flow(orders: DataFrame, payments: DataFrame, status_log: DataFrame,
                             _first_finishes(status_log, day))
 
 
-def event_orders(payments: DataFrame, status_log: DataFrame, day: _dt.date) -> DataFrame:
-    """The orders that have a successful payment or a finish up to ``day`` in these extracts."""
-    return _first_payments(payments, day).select("order_id").unionByName(
-        _first_finishes(status_log, day).select("order_id")).distinct()
-
-
-def finish_days(status_log: DataFrame, day: _dt.date) -> DataFrame:
-    """The days (``part_dt``) on which these extracts finish orders."""
-    return _first_finishes(status_log, day).select(F.to_date("finish_time").alias("part_dt")) \
-        .distinct()
-
-
-def trade_flow_merge(previous: DataFrame, orders: DataFrame, payments: DataFrame,
-                     status_log: DataFrame, day: _dt.date) -> DataFrame:
-    """Yesterday's accumulating fact plus the order extract of ``day`` and its payments and
-    finishes (the caller passes the extracts that can hold events of new orders).
-
-    Every order takes the earliest successful payment and finish seen so far, so the result
-    equals :func:`trade_flow` rebuilt as of ``day``. That also holds for finished orders, when an
-    earlier event arrives late.
-    """
-    prev = previous.select(*TRADE_FLOW_COLUMNS)
-    events = event_orders(payments, status_log, day)
-    is_open = F.col("part_dt") == F.lit(OPEN_END)
-    finished = prev.where(~is_open).join(events, "order_id", "left_anti")
-    open_rows = prev.where(is_open).unionByName(
-        prev.where(~is_open).join(events, "order_id", "left_semi"))
-
-    headers = _order_headers(orders, day)
-    new_orders = headers.join(prev.select("order_id"), "order_id", "left_anti")
-    open_headers = open_rows.select(
-        "order_id", "user_id", "province_id", "order_time", "original_total_amount",
-        "activity_reduce_amount", "coupon_reduce_amount", "total_amount")
-    candidates = open_headers.unionByName(new_orders)
-
-    old_pay = open_rows.where(F.col("payment_time").isNotNull()).select(
-        "order_id", "payment_time", "payment_amount", F.lit(-1).cast("bigint").alias("id"))
-    new_pay = payments.where((F.col("payment_status") == PAYMENT_SUCCESS)
-                             & (F.col("callback_time") < local_midnight_after(day))).select(
-        "order_id", F.col("callback_time").alias("payment_time"),
-        F.col("total_amount").alias("payment_amount"), "id")
-    first_pay = old_pay.unionByName(new_pay).groupBy("order_id").agg(
-        F.min("payment_time").alias("payment_time"),
-        F.min_by("payment_amount", F.struct("payment_time", "id")).alias("payment_amount"))
-
-    old_finish = open_rows.where(F.col("finish_time").isNotNull()).select("order_id", "finish_time")
-    new_finish = _first_finishes(status_log, day)
-    first_finish = old_finish.unionByName(new_finish).groupBy("order_id").agg(
-        F.min("finish_time").alias("finish_time"))
-
-    merged = _trade_flow_rows(candidates, first_pay, first_finish)
-    return finished.unionByName(merged)
-
-
 # ---------------------------------------------------------------------------------------------
 # Carts and favourites
 

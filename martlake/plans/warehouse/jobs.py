@@ -17,7 +17,7 @@ from martlake.plans.codes import DEFAULT_DAY, HISTORY_START
 from martlake.plans.warehouse import daily
 from martlake.plans.warehouse import dimensions as dims
 from martlake.operators.rolling import HORIZONS
-from martlake.plans.warehouse import app_log, facts, kpis, reports, summaries
+from martlake.plans.warehouse import app_log, facts, kpis, order_flow, reports, summaries
 from martlake.plans.warehouse import orders as order_analyses
 from martlake.session import scratch_path
 from martlake.sinks.files import overwrite_dynamic
@@ -65,29 +65,14 @@ def trade_flow_fact(spark: SparkSession, source_dir: str, day=DEFAULT_DAY) -> Da
                             read_extract(spark, source_dir, "order_status_log", end=day), day)
 
 
-def trade_flow_daily_merge(spark: SparkSession, source_dir: str, previous: DataFrame,
-                           day=DEFAULT_DAY) -> DataFrame:
-    """Merge the stored fact as of ``day - 1`` with the extracts of ``day``.
+def trade_flow_daily_merge(spark: SparkSession, source_dir: str, day=DEFAULT_DAY,
+                           store_dir: str | None = None) -> DataFrame:
+    """Merge the extracts of ``day`` into the order fact stored under ``store_dir`` and return it.
 
-    The payments and finishes of an order whose header lands late are in earlier extracts; these
-    are read from the earliest day on which an order of this extract was created.
+    A new store is first brought up to the day before, one extract day after another.
     """
-    day = as_date(day)
-    return facts.trade_flow_merge(previous, *daily.order_extracts(spark, source_dir, day), day)
-
-
-def trade_flow_merge_from_history(spark: SparkSession, source_dir: str, day=DEFAULT_DAY,
-                                  store_dir: str | None = None) -> DataFrame:
-    """Store the fact as of ``day - 1`` under ``store_dir``, then merge day ``day`` into it.
-
-    The stored fact is read back, so the merge starts from a written table exactly as the
-    daily job does.
-    """
-    day = as_date(day)
-    store = store_dir or scratch_path(spark, "trade_flow_fact")
-    overwrite_dynamic(trade_flow_fact(spark, source_dir, day - _dt.timedelta(days=1)), store,
-                      ["part_dt"])
-    return trade_flow_daily_merge(spark, source_dir, spark.read.orc(store), day)
+    return order_flow.merge_up_to(spark, source_dir,
+                                  store_dir or scratch_path(spark, "trade_flow_fact"), day)
 
 
 def coupon_used_fact(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from martlake.sinks.files import TSV_ESCAPES
 from martlake.sources.schemas import BEHAVIOR_LOG, EXTRACTS
 
 
@@ -54,19 +55,33 @@ def filter_days(df: DataFrame, column: str, start=None, end=None) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
-def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Headerless tab-separated text as written by Hive: ``\\N`` is null, empty text stays empty.
+def _unescaped(text: Column) -> Column:
+    """Turn the escapes of a tab-separated text back; other backslashes stay as they are."""
+    def plain(part: Column) -> Column:
+        for char, escaped in TSV_ESCAPES.items():
+            part = F.replace(part, F.lit(escaped), F.lit(char))
+        return part
+
+    # What lies between two escaped backslashes holds no other backslash than those of escapes.
+    parts = F.transform(F.split(text, r"\\\\", -1), plain)
+    return F.when(F.contains(text, F.lit("\\")), F.array_join(parts, "\\")).otherwise(text)
+
+
+def read_tsv(spark: SparkSession, path: str, schema: StructType, escaped: bool = True) -> DataFrame:
+    """Headerless tab-separated text: ``\\N`` is null, empty text stays empty.
 
     Lines are split on tabs directly (no quoting), and each field is cast to its declared type;
-    a value that does not fit its type fails the read. Partition columns of a ``key=value``
-    folder layout are kept.
+    a value that does not fit its type fails the read. Escapes as written by
+    :func:`martlake.sinks.files.write_tsv` are turned back unless ``escaped`` is false. Partition
+    columns of a ``key=value`` folder layout are kept.
     """
     raw = spark.read.text(path)
     fields = F.split(F.col("value"), "\t", -1)
     columns = []
     for i, field in enumerate(schema.fields):
         text = F.get(fields, i)
-        columns.append(F.when(text == "\\N", F.lit(None)).otherwise(text)
+        value = _unescaped(text) if escaped and isinstance(field.dataType, StringType) else text
+        columns.append(F.when(text == "\\N", F.lit(None)).otherwise(value)
                        .cast(field.dataType).alias(field.name))
     partitions = [c for c in raw.columns if c != "value"]
     return raw.select(*columns, *partitions)

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from martlake.plans.warehouse import daily, facts, jobs
+from martlake.plans.warehouse import daily, facts, jobs, order_flow
 from martlake.sinks.files import append_report, overwrite_dynamic, overwrite_partition, write_tsv
 from martlake.sources.extracts import read_extract, read_tsv
 
@@ -16,6 +16,13 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
+def _table(spark, base, name):
+    """A stored table of the daily load; those that are merged from day to day are state tables."""
+    path = os.path.join(base, name)
+    state = {"trade_flow_fact": order_flow.flow_table, "dim_user_zip": daily.user_history}
+    return state[name](spark, path).read() if name in state else spark.read.orc(path)
+
+
 def test_single_partition_overwrite_clears_even_when_empty(spark):
     base = tempfile.mkdtemp(prefix="run-part-")
     one = spark.createDataFrame([(1, dt.date(2025, 1, 1)), (2, dt.date(2025, 1, 2))],
@@ -37,15 +44,17 @@ def test_dynamic_overwrite_touches_only_present_days(spark):
 def test_tsv_report_round_trip_keeps_null_and_empty(spark):
     base = tempfile.mkdtemp(prefix="run-tsv-")
     schema = "k long, s string, d date"
-    # A made-up report: an empty string, a null and a tab-free text value.
-    rows = spark.createDataFrame([(1, "", dt.date(2025, 1, 1)), (2, None, dt.date(2025, 1, 1)),
-                                  (3, "x y", dt.date(2025, 1, 2))], schema)
+    # A made-up report with empty, missing and odd texts.
+    texts = {1: "", 2: None, 3: " x y ", 4: "a\tb\nc\r\nd", 5: "C:\\temp\\new", 6: "\\N", 7: "\\",
+             8: "\\\t\\\\t", 9: '#"quoted"', 10: "商品\u2028x"}
+    rows = spark.createDataFrame([(k, s, dt.date(2025, 1, 1 + k % 2)) for k, s in texts.items()],
+                                 schema)
     write_tsv(rows, base, partition_by=["d"])
     back = read_tsv(spark, base, spark.createDataFrame([], "k long, s string").schema)
     got = {r.k: r.s for r in back.collect()}
-    assert got == {1: "", 2: None, 3: "x y"}
+    assert got == texts
     history = append_report(rows, rows.limit(1))
-    assert history.count() == 3
+    assert history.count() == len(texts)
 
 
 def test_calendar_reads_holidays_from_text(spark, sf001):
@@ -61,13 +70,6 @@ def test_calendar_reads_holidays_from_text(spark, sf001):
     assert got[dt.date(2027, 1, 4)].week_id == 1 and got[dt.date(2027, 1, 4)].is_workday
 
 
-def test_trade_flow_merge_equals_rebuild_on_several_days(spark, sf001):
-    for day in ("2025-09-02", "2025-10-01", "2025-10-17", "2025-10-19"):
-        merged = jobs.trade_flow_merge_from_history(spark, sf001, day,
-                                                    tempfile.mkdtemp(prefix="run-flow-"))
-        assert _rows(merged) == _rows(jobs.trade_flow_fact(spark, sf001, day)), day
-
-
 def test_user_history_laws(spark, sf001):
     hist = jobs.dim_user_zip_merge(spark, sf001)
     open_rows = hist.where(F.col("end_date") == F.lit(dt.date(9999, 12, 31)))
@@ -89,11 +91,11 @@ def test_daily_load_rerun_and_other_days(spark, sf0001):
               "session_page_view_1d", "visitor_page_view_1d", "user_sku_order_nd",
               "province_order_nd", "user_order_td", "user_login_td", "trade_flow_fact",
               "cart_snapshot", "dim_sku", "dim_user_zip"]
-    before = {t: _rows(spark.read.orc(os.path.join(base, t))) for t in stored}
+    before = {t: _rows(_table(spark, base, t)) for t in stored}
     # An incremental rerun of the same day rebuilds only the touched days, with the same rows.
     daily.warehouse_daily_load(spark, sf0001, base, day)
     for t in stored:
-        assert _rows(spark.read.orc(os.path.join(base, t))) == before[t], t
+        assert _rows(_table(spark, base, t)) == before[t], t
     upto = [read_extract(spark, sf0001, t, end=day) for t in ("order_detail", "order_info")]
     stored = spark.read.orc(fact).select(*facts.order_lines(*upto).columns)
     assert _rows(stored) == _rows(facts.order_lines(*upto))
@@ -115,9 +117,8 @@ def test_incremental_next_day_equals_full_load(spark, sf0001):
     for t in ("order_detail_fact", "payment_detail_fact", "cart_add_fact", "favor_add_fact",
               "page_view_fact", "user_login_fact", "user_order_1d", "user_payment_1d",
               "session_page_view_1d", "trade_flow_fact"):  # the fact is merged, not rebuilt
-        assert _rows(spark.read.orc(os.path.join(stepped, t))) == \
-            _rows(spark.read.orc(os.path.join(fresh, t))), t
-    history = spark.read.orc(os.path.join(stepped, "dim_user_zip"))
+        assert _rows(_table(spark, stepped, t)) == _rows(_table(spark, fresh, t)), t
+    history = _table(spark, stepped, "dim_user_zip")
     want = jobs.dim_user_zip_merge(spark, sf0001, start=day, day=day + dt.timedelta(days=1))
     assert _rows(history.select(*want.columns)) == _rows(want)
     for t in ("province_order_nd", "user_order_td", "user_login_td"):
@@ -162,26 +163,6 @@ def test_login_pair_equals_two_separate_builds(spark, sf001):
     assert _rows(before) == _rows(summaries.user_login_td(users, logins, day - dt.timedelta(days=1)))
 
 
-def test_stored_trade_flow_merge_rewrites_few_partitions_and_reruns(spark, sf001):
-    table = tempfile.mkdtemp(prefix="run-flowstore-")
-    day = dt.date(2025, 10, 16)
-    overwrite_dynamic(jobs.trade_flow_fact(spark, sf001, day - dt.timedelta(days=1)), table,
-                      ["part_dt"])
-    untouched = os.path.join(table, "part_dt=2025-10-10")
-    before_other = _rows(spark.read.orc(untouched))
-    written = daily.store_trade_flow_merge(spark, sf001, table, day)
-    # The open partition, day D, and earlier finish days reached by late status rows only.
-    names = {os.path.basename(w) for w in written}
-    assert {"part_dt=9999-12-31", "part_dt=2025-10-16"} <= names
-    assert names <= {"part_dt=9999-12-31", "part_dt=2025-10-16", "part_dt=2025-10-15",
-                     "part_dt=2025-10-14"}
-    after = _rows(spark.read.orc(table))
-    assert after == _rows(jobs.trade_flow_fact(spark, sf001, day))
-    assert _rows(spark.read.orc(untouched)) == before_other
-    daily.store_trade_flow_merge(spark, sf001, table, day)
-    assert _rows(spark.read.orc(table)) == after
-
-
 def test_daily_user_history_merges_equal_the_one_pass_history(spark, sf001):
     table = tempfile.mkdtemp(prefix="run-zip-")
     start, end = dt.date(2025, 10, 10), dt.date(2025, 10, 16)
@@ -190,11 +171,10 @@ def test_daily_user_history_merges_equal_the_one_pass_history(spark, sf001):
     while day <= end:
         daily.store_user_history_merge(spark, sf001, table, day)
         day += dt.timedelta(days=1)
-    stored = spark.read.orc(table).select(*jobs.dims.USER_COLUMNS, "start_date", "end_date")
     want = jobs.dim_user_zip_merge(spark, sf001, start=start, day=end)
-    assert _rows(stored) == _rows(want)
+    assert _rows(daily.user_history(spark, table).read()) == _rows(want)
     daily.store_user_history_merge(spark, sf001, table, end)
-    assert _rows(spark.read.orc(table).select(*stored.columns)) == _rows(want)
+    assert _rows(daily.user_history(spark, table).read()) == _rows(want)
 
 
 def test_traffic_backfill_store_equals_daily_runs_and_reruns(spark, sf0001):
