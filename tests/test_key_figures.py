@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlake.plans.warehouse import jobs
-from martlake.plans.warehouse.app_log import ingest_app_log
+from martlake.plans.warehouse.app_log import ingest_app_log, line_counts
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
@@ -44,7 +44,7 @@ def test_log_lines_are_stored_repeated_pageless_or_unreadable(spark):
     for _ in range(2):  # ingesting again changes nothing
         views = {r.line_id: r for r in ingest_app_log(lines, store).collect()}
         assert sorted(views) == [0, 1, 14]
-        counts = spark.read.orc(f"{store}/counts").first().asDict()
+        counts = line_counts(spark, store).first().asDict()
         assert counts == {"stored": 3, "repeated": 1, "without_page": 1, "unreadable": 10}
     assert views[0].view_time == dt.datetime(2025, 9, 12, 8, 16, 35, 904000)
     assert views[0].date_id == dt.date(2025, 9, 12) and views[0].during_time == 5
@@ -59,5 +59,27 @@ def test_every_given_log_line_is_accounted_for(spark, sf001):
     views = jobs.app_log_ingest(spark, sf001, store)
     assert 0 < views.count() == views.select("line_id").distinct().count()
     lines = spark.read.parquet(f"{sf001}/app_log_lines.parquet").count()
-    assert spark.read.orc(f"{store}/counts").select(
+    assert line_counts(spark, store).select(
         F.expr("stored + repeated + without_page + unreadable")).first()[0] == lines
+
+
+def test_a_log_in_parts_gives_the_same_store(spark, sf0001):
+    """The parts share days and repeated texts, and the first part comes twice."""
+    lines = spark.read.parquet(f"{sf0001}/app_log_lines.parquet").select("line_id", "line")
+    # Lines sent again under a higher and a lower id.
+    again = lines.where("line_id % 9 = 0").select(
+        F.explode(F.array(F.col("line_id") + 10_000_000, -F.col("line_id") - 1)).alias("line_id"), "line")
+    lines = lines.unionByName(again).persist()
+    stores = [tempfile.mkdtemp(prefix="run-log-") for _ in range(2)]
+    for part in (0, 1, 0, 2):
+        ingest_app_log(lines.where(F.pmod("line_id", F.lit(3)) == part), stores[0])
+    whole = ingest_app_log(lines, stores[1])
+    parts = ingest_app_log(lines.limit(0), stores[0])
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=str)
+
+    assert rows(parts) == rows(whole) != []
+    assert line_counts(spark, stores[0]).first() == line_counts(spark, stores[1]).first()
+    assert rows(spark.read.orc(f"{stores[0]}/unreadable")) == rows(
+        spark.read.orc(f"{stores[1]}/unreadable"))
