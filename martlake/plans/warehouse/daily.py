@@ -31,8 +31,10 @@ import datetime as _dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from martlake.functions.timecols import epoch_ms_in_local_days, local_time_from_epoch_ms
+from martlake.operators.totals import moved_on, totals
 from martlake.plans.codes import OPEN_END
 from martlake.plans.warehouse import dimensions as dims
 from martlake.plans.warehouse import facts, order_flow, reports, summaries
@@ -134,6 +136,51 @@ class DailyLoad:
         load(self.spark, self.source, path, self.day)
         self.written.append(("trade_flow_fact", "part_dt"))
 
+    def stored(self, table: str) -> DataFrame | None:
+        """A table as earlier loads left it; None if there is none."""
+        try:
+            return self.spark.read.orc(self.path(table))
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def keep_before(self, table: str, touched: DataFrame) -> DataFrame | None:
+        """The touched days of a daily table as the load of the day before left them.
+
+        They are stored before this load replaces them, so that a rerun finds them too.
+        """
+        rows = self.stored(table)
+        if rows is None:
+            return None
+        schema = StructType([*rows.schema.fields, StructField("loaded", DateType())])
+        kept = StateTable(self.spark, self.path(f"{table}_before"), schema, "loaded")
+        if not kept.was_replaced(self.day):
+            kept.replace(only_days(rows, touched).withColumn("loaded", F.lit(self.day)), [self.day])
+        return kept.read([self.day]).drop("loaded")
+
+    def totals_to_date(self, stored: str, daily: DataFrame, before: DataFrame | None,
+                       touched: DataFrame, sums: list[str]) -> tuple[DataFrame, DataFrame]:
+        """Totals per user of ``daily`` up to this day and up to the day before.
+
+        They move on from the totals that the load of the day before left in ``stored``, reading
+        only the touched days; without these, all days are added up.
+        """
+        day, prev = F.lit(self.day), F.lit(self.day - _dt.timedelta(days=1))
+        date = F.col("date_id")
+        previous = None if self.full or before is None else self.stored(stored)
+        if previous is not None:
+            previous = previous.where(F.col("dt") == prev)
+        if previous is None or previous.isEmpty():
+            return tuple(totals(daily.where(date <= last), "user_id", "date_id", sums)
+                         for last in (day, prev))
+        yesterday = moved_on(previous, before.where(date <= prev),
+                             only_days(daily, touched).where(date <= prev),
+                             daily.where(date <= prev), "user_id", "date_id", sums)
+        today = moved_on(yesterday, daily.limit(0), daily.where(date == day), daily, "user_id",
+                         "date_id", sums)
+        return today, yesterday
+
     def run(self) -> DataFrame:
         d = self.day
         spark = self.spark
@@ -193,6 +240,9 @@ class DailyLoad:
         views = facts.page_views(log)
         self.by_day("page_view_fact", views, log_days)
         logins = facts.user_logins(log)
+        logins_before = self.keep_before("user_login_fact", log_days)
+        if logins_before is not None:
+            logins_before = summaries.login_days(logins_before)
         self.by_day("user_login_fact", logins, log_days)
         joined = days_touched(read_extract(spark, self.source, "user_info", start=d, end=d))
         self.by_day("user_register_fact", facts.user_registrations(users, self.view_log()), joined)
@@ -206,6 +256,7 @@ class DailyLoad:
         favors = self.fact_days("favor_add_fact", favor_days)
         views = self.fact_days("page_view_fact", log_days)
         self.by_day("user_sku_order_1d", summaries.user_sku_order_1d(lines, skus), line_days)
+        orders_before = self.keep_before("user_order_1d", line_days)
         self.by_day("user_order_1d", summaries.user_order_1d(lines), line_days)
         self.by_day("user_cart_add_1d", summaries.user_cart_add_1d(carts), cart_days)
         self.by_day("user_payment_1d", summaries.user_payment_1d(pay_lines), pay_days)
@@ -221,10 +272,19 @@ class DailyLoad:
                       summaries.user_sku_order_nd(stored["user_sku_order_1d"], d))
         self.snapshot("province_order_nd",
                       summaries.province_order_nd(stored["province_order_1d"], d))
-        order_td = summaries.user_order_td(stored["user_order_1d"], d)
+        order_totals, _ = self.totals_to_date("user_order_totals", stored["user_order_1d"],
+                                              orders_before, line_days, list(summaries.ORDER_TOTALS))
+        self.snapshot("user_order_totals", order_totals)
+        order_td = summaries.order_td(order_totals)
         self.snapshot("user_order_td", order_td)
-        stored_logins = spark.read.orc(self.path("user_login_fact"))
-        login_td, login_td_before = summaries.user_login_td_pair(users, stored_logins, d)
+        stored_logins = summaries.login_days(spark.read.orc(self.path("user_login_fact")))
+        logins_today, logins_yesterday = self.totals_to_date(
+            "user_login_totals", stored_logins,
+            logins_before, log_days, ["login_count"])
+        self.snapshot("user_login_totals", logins_today)
+        login_td = summaries.login_td(summaries.registrations(users, d), logins_today)
+        login_td_before = summaries.login_td(
+            summaries.registrations(users, d - _dt.timedelta(days=1)), logins_yesterday)
         self.snapshot("user_login_td", login_td)
 
         # Reports, one dt partition each, as tab-separated text

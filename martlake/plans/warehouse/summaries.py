@@ -15,6 +15,7 @@ from martlake.functions.numbers import sum_money
 from martlake.functions.timecols import local_midnight_after
 from martlake.operators.dedupe import latest_per_key
 from martlake.operators.rolling import range_sums
+from martlake.operators.totals import totals
 
 SKU_FIELDS = ["sku_name", "spu_id", "category3_id", "tm_id"]
 
@@ -140,34 +141,55 @@ def province_order_nd(province_1d: DataFrame, day: _dt.date) -> DataFrame:
     return range_sums(province_1d, ["province_id"], "date_id", day, measures)
 
 
+# Daily measures of a user's orders and their names to date.
+ORDER_TOTALS = {
+    "order_count_1d": "order_count_td", "order_num_1d": "order_num_td",
+    "order_original_amount_1d": "original_amount_td",
+    "activity_reduce_amount_1d": "activity_reduce_amount_td",
+    "coupon_reduce_amount_1d": "coupon_reduce_amount_td",
+    "order_total_amount_1d": "total_amount_td"}
+
+
 def user_order_td(user_1d: DataFrame, day: _dt.date) -> DataFrame:
     """Per user: first and last order day, lifetime orders, units and amounts up to ``day``."""
-    rows = user_1d.where((F.col("date_id") <= F.lit(day)) & F.col("user_id").isNotNull())
-    return rows.groupBy("user_id").agg(
-        F.min("date_id").alias("order_date_first"), F.max("date_id").alias("order_date_last"),
-        F.sum("order_count_1d").alias("order_count_td"), F.sum("order_num_1d").alias("order_num_td"),
-        sum_money("order_original_amount_1d").alias("original_amount_td"),
-        sum_money("activity_reduce_amount_1d").alias("activity_reduce_amount_td"),
-        sum_money("coupon_reduce_amount_1d").alias("coupon_reduce_amount_td"),
-        sum_money("order_total_amount_1d").alias("total_amount_td"))
+    return order_td(totals(user_1d.where(F.col("date_id") <= F.lit(day)), "user_id", "date_id",
+                           list(ORDER_TOTALS)))
 
 
-def user_login_td(users: DataFrame, logins: DataFrame, day: _dt.date) -> DataFrame:
-    """Per registered user as of ``day``: registration day, last login day and login count.
+def order_td(order_totals: DataFrame) -> DataFrame:
+    """Name the totals of :data:`ORDER_TOTALS` as the to-date summary does."""
+    return order_totals.withColumnsRenamed(
+        {"first_day": "order_date_first", "last_day": "order_date_last", **ORDER_TOTALS})
+
+
+def registrations(users: DataFrame, day: _dt.date) -> DataFrame:
+    """Users registered up to ``day`` with their registration day."""
+    return (users.where((F.col("dt") <= F.lit(day))
+                        & (F.col("create_time") < local_midnight_after(day)))
+            .groupBy("id").agg(F.to_date(F.min("create_time")).alias("login_date_first")))
+
+
+def login_days(logins: DataFrame) -> DataFrame:
+    """Logins as rows that :func:`martlake.operators.totals.totals` adds up."""
+    return logins.select("user_id", "date_id", F.lit(1).cast("bigint").alias("login_count"))
+
+
+def login_td(registered: DataFrame, login_totals: DataFrame) -> DataFrame:
+    """Per registered user: registration day, last login day and login count.
 
     A user who never logged in counts one login on the registration day.
     """
-    registered = (users.where((F.col("dt") <= F.lit(day))
-                              & (F.col("create_time") < local_midnight_after(day)))
-                  .groupBy("id").agg(F.to_date(F.min("create_time")).alias("login_date_first")))
-    seen = (logins.where(F.col("date_id") <= F.lit(day))
-            .groupBy("user_id").agg(F.max("date_id").alias("_last"),
-                                    F.count(F.lit(1)).alias("_count")))
-    joined = registered.join(seen, registered["id"].cast("string") == seen["user_id"], "left")
+    joined = registered.join(login_totals, F.col("id").cast("string") == F.col("user_id"), "left")
     return joined.select(
         F.col("id").alias("user_id"), "login_date_first",
-        F.coalesce("_last", "login_date_first").alias("login_date_last"),
-        F.coalesce("_count", F.lit(1).cast("bigint")).alias("login_count_td"))
+        F.coalesce("last_day", "login_date_first").alias("login_date_last"),
+        F.coalesce("login_count", F.lit(1).cast("bigint")).alias("login_count_td"))
+
+
+def user_login_td(users: DataFrame, logins: DataFrame, day: _dt.date) -> DataFrame:
+    """:func:`login_td` as of ``day``."""
+    seen = login_days(logins.where(F.col("date_id") <= F.lit(day)))
+    return login_td(registrations(users, day), totals(seen, "user_id", "date_id", ["login_count"]))
 
 
 def daily_visitor_estimate(views: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -17,6 +17,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martlake.sinks.files import partition_folder
 
@@ -30,14 +31,14 @@ class StateTable:
     is empty.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, column: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.column = column
         self.empty = spark.createDataFrame([], schema)
         self.number = 0
-        # Each partition folder that has rows, with the write that holds them.
-        self.places: dict[str, str] = {}
+        # Each partition folder ever replaced, with the write that holds its rows; None if empty.
+        self.places: dict[str, str | None] = {}
         try:
             switches = spark.read.schema(_SWITCH).json(f"{self.path}/switches").collect()
         except AnalysisException as err:
@@ -49,16 +50,19 @@ class StateTable:
 
     def _apply(self, number: int, version: str, written: Iterable[str], cleared: Iterable[str]):
         self.number = number
-        for name in cleared:
-            self.places.pop(name, None)
+        self.places.update(dict.fromkeys(cleared))
         self.places.update(dict.fromkeys(written, version))
 
+    def was_replaced(self, value) -> bool:
+        """Whether the partition ``value`` was ever written, also without rows."""
+        return partition_folder(self.column, value) in self.places
+
     def read(self, values: Iterable | None = None) -> DataFrame:
         """All rows, or only those of the partitions ``values``."""
         names = self.places if values is None else \
             {partition_folder(self.column, value) for value in values}
         folders = [f"{self.path}/rows/version={self.places[name]}/{name}" for name in sorted(names)
-                   if name in self.places]
+                   if self.places.get(name)]
         if not folders:
             return self.empty
         return self.spark.read.schema(self.empty.schema).option("basePath", f"{self.path}/rows") \

@@ -112,7 +112,8 @@ def test_incremental_next_day_equals_full_load(spark, sf0001):
     day = dt.date(2025, 10, 15)
     stepped, fresh = tempfile.mkdtemp(prefix="run-step-"), tempfile.mkdtemp(prefix="run-full-")
     daily.warehouse_daily_load(spark, sf0001, stepped, day, full=True)
-    daily.warehouse_daily_load(spark, sf0001, stepped, day + dt.timedelta(days=1))
+    for _ in range(2):  # the next day, and the same day again
+        daily.warehouse_daily_load(spark, sf0001, stepped, day + dt.timedelta(days=1))
     daily.warehouse_daily_load(spark, sf0001, fresh, day + dt.timedelta(days=1), full=True)
     for t in ("order_detail_fact", "payment_detail_fact", "cart_add_fact", "favor_add_fact",
               "page_view_fact", "user_login_fact", "user_order_1d", "user_payment_1d",
