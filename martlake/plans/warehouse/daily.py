@@ -159,19 +159,19 @@ class DailyLoad:
             kept.replace(only_days(rows, touched).withColumn("loaded", F.lit(self.day)), [self.day])
         return kept.read([self.day]).drop("loaded")
 
-    def totals_to_date(self, stored: str, daily: DataFrame, before: DataFrame | None,
-                       touched: DataFrame, sums: list[str]) -> tuple[DataFrame, DataFrame]:
+    def totals_to_date(self, previous: DataFrame | None, daily: DataFrame,
+                       before: DataFrame | None, touched: DataFrame, sums: list[str]
+                       ) -> tuple[DataFrame, DataFrame]:
         """Totals per user of ``daily`` up to this day and up to the day before.
 
-        They move on from the totals that the load of the day before left in ``stored``, reading
+        They move on from the totals that the load of the day before left in ``previous``, reading
         only the touched days; without these, all days are added up.
         """
         day, prev = F.lit(self.day), F.lit(self.day - _dt.timedelta(days=1))
         date = F.col("date_id")
-        previous = None if self.full or before is None else self.stored(stored)
         if previous is not None:
             previous = previous.where(F.col("dt") == prev)
-        if previous is None or previous.isEmpty():
+        if self.full or before is None or previous is None or previous.isEmpty():
             return tuple(totals(daily.where(date <= last), "user_id", "date_id", sums)
                          for last in (day, prev))
         yesterday = moved_on(previous, before.where(date <= prev),
@@ -272,14 +272,15 @@ class DailyLoad:
                       summaries.user_sku_order_nd(stored["user_sku_order_1d"], d))
         self.snapshot("province_order_nd",
                       summaries.province_order_nd(stored["province_order_1d"], d))
-        order_totals, _ = self.totals_to_date("user_order_totals", stored["user_order_1d"],
-                                              orders_before, line_days, list(summaries.ORDER_TOTALS))
-        self.snapshot("user_order_totals", order_totals)
+        previous = self.stored("user_order_td")
+        order_totals, _ = self.totals_to_date(
+            None if previous is None else summaries.order_totals(previous),
+            stored["user_order_1d"], orders_before, line_days, list(summaries.ORDER_TOTALS))
         order_td = summaries.order_td(order_totals)
         self.snapshot("user_order_td", order_td)
         stored_logins = summaries.login_days(spark.read.orc(self.path("user_login_fact")))
         logins_today, logins_yesterday = self.totals_to_date(
-            "user_login_totals", stored_logins,
+            self.stored("user_login_totals"), stored_logins,
             logins_before, log_days, ["login_count"])
         self.snapshot("user_login_totals", logins_today)
         login_td = summaries.login_td(summaries.registrations(users, d), logins_today)

@@ -18,50 +18,67 @@ from martlake.operators.sequence import numbered_steps
 REPORT_RATE = DecimalType(16, 2)
 
 
-def _traffic_measures():
-    sessions = F.count(F.lit(1))
-    return [
-        F.count_distinct("mid_id").alias("uv_count"),
-        truncated_mean(F.sum("during_time_1d"), sessions, 1000).alias("avg_duration_sec"),
-        truncated_mean(F.sum("page_count_1d"), sessions).alias("avg_page_count"),
-        sessions.alias("sv_count"),
-        ratio_half_up(F.count_if(F.col("page_count_1d") == 1), sessions, 2,
-                      result_type=REPORT_RATE).alias("bounce_rate"),
-    ]
+def _session_sums():
+    return [F.sum("during_time_1d").alias("duration"), F.sum("page_count_1d").alias("pages"),
+            F.count(F.lit(1)).alias("sv_count"),
+            F.count_if(F.col("page_count_1d") == 1).alias("bounces")]
 
 
-TRAFFIC_COLUMNS = ["dt", "recent_days", "channel", "uv_count", "avg_duration_sec",
-                   "avg_page_count", "sv_count", "bounce_rate"]
+def _traffic_rows(sums: DataFrame) -> DataFrame:
+    """The report's columns from its visitors and :func:`_session_sums`."""
+    sessions = F.col("sv_count")
+    return sums.select(
+        "dt", F.col("recent_days").cast("int"), "channel", "uv_count",
+        truncated_mean(F.col("duration"), sessions, 1000).alias("avg_duration_sec"),
+        truncated_mean(F.col("pages"), sessions).alias("avg_page_count"), "sv_count",
+        ratio_half_up("bounces", "sv_count", 2, result_type=REPORT_RATE).alias("bounce_rate"))
 
 
 def traffic_by_channel(session_1d: DataFrame, day: _dt.date) -> DataFrame:
     """Per horizon and channel: visitors, mean session seconds and pages, sessions, bounce rate."""
     fanned = with_horizons(session_1d, "date_id", day)
-    report = fanned.groupBy("recent_days", "channel").agg(*_traffic_measures())
-    return report.select(F.lit(day).alias("dt"), F.col("recent_days").cast("int"),
-                         *TRAFFIC_COLUMNS[2:])
+    return _traffic_rows(fanned.groupBy("recent_days", "channel").agg(
+        F.lit(day).alias("dt"), F.count_distinct("mid_id").alias("uv_count"), *_session_sums()))
 
 
 def traffic_backfill(session_1d: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
     """:func:`traffic_by_channel` for every day in ``first..last`` computed in one pass.
 
-    Each session row fans out to the report days and horizons it belongs to (at most 30 days
-    × 3 horizons), then one aggregation builds every day's block; the result equals running the
-    report day by day.
+    No row is copied to the report days it counts for. What a day adds to a channel is added on that
+    day and taken back when the horizon has passed it; a device that returns before is taken back on
+    its return, so it counts once. A report day then shows the running sum of these changes, which
+    are one row per channel, horizon and day.
     """
     widest = max(HORIZONS)
     scoped = session_1d.where(
         (F.col("date_id") > F.lit(first - _dt.timedelta(days=widest)))
         & (F.col("date_id") <= F.lit(last)))
-    report_day = F.explode(F.sequence(
-        F.greatest(F.col("date_id"), F.lit(first)),
-        F.least(F.date_add("date_id", widest - 1), F.lit(last)))).alias("dt")
-    days = scoped.select("*", report_day)
-    fanned = days.select("*", F.explode(F.array(*[F.lit(n) for n in HORIZONS]))
-                         .alias("recent_days"))
-    fanned = fanned.where(F.datediff("dt", "date_id") < F.col("recent_days"))
-    report = fanned.groupBy("dt", "recent_days", "channel").agg(*_traffic_measures())
-    return report.select("dt", F.col("recent_days").cast("int"), *TRAFFIC_COLUMNS[2:])
+    measures = ["duration", "pages", "sv_count", "bounces"]
+    devices = scoped.groupBy("channel", "mid_id", "date_id").agg(*_session_sums())
+    returns = F.lead("date_id").over(Window.partitionBy("channel", "mid_id").orderBy("date_id"))
+    days = devices.withColumn("away", F.datediff(returns, "date_id")) \
+        .groupBy("channel", "date_id", F.least("away", F.lit(widest)).alias("away")) \
+        .agg(F.count("mid_id").alias("uv_count"), *(F.sum(m).alias(m) for m in measures))
+
+    def turn(horizon: int, after, visitors: int, sessions: int):
+        return F.struct(F.lit(horizon).alias("recent_days"), F.date_add("date_id", after).alias("turn"),
+                        F.lit(visitors).alias("visitors"), F.lit(sessions).alias("sessions"))
+
+    turns = F.inline(F.array(*(t for n in HORIZONS for t in (
+        turn(n, F.lit(0), 1, 1), turn(n, F.lit(n), 0, -1),
+        turn(n, F.least("away", F.lit(n)), -1, 0)))))
+    changes = days.select("*", turns).groupBy("channel", "recent_days", "turn").agg(
+        F.sum(F.col("uv_count") * F.col("visitors")).alias("uv_count"),
+        *(F.sum(F.col(m) * F.col("sessions")).alias(m) for m in measures))
+
+    by_turn = Window.partitionBy("channel", "recent_days").orderBy("turn")
+    until = F.coalesce(F.date_sub(F.lead("turn").over(by_turn), 1), F.lit(last))
+    running = changes.select(
+        "channel", "recent_days", F.greatest("turn", F.lit(first)).alias("from"),
+        F.least(until, F.lit(last)).alias("until"),
+        *(F.sum(m).over(by_turn).alias(m) for m in ["uv_count", *measures]))
+    shown = running.where((F.col("from") <= F.col("until")) & (F.col("sv_count") > 0))
+    return _traffic_rows(shown.select("*", F.explode(F.sequence("from", "until")).alias("dt")))
 
 
 def page_path(views: DataFrame, day: _dt.date) -> DataFrame:

@@ -156,10 +156,17 @@ def user_order_td(user_1d: DataFrame, day: _dt.date) -> DataFrame:
                            list(ORDER_TOTALS)))
 
 
-def order_td(order_totals: DataFrame) -> DataFrame:
+_ORDER_TD = {"first_day": "order_date_first", "last_day": "order_date_last", **ORDER_TOTALS}
+
+
+def order_td(rows: DataFrame) -> DataFrame:
     """Name the totals of :data:`ORDER_TOTALS` as the to-date summary does."""
-    return order_totals.withColumnsRenamed(
-        {"first_day": "order_date_first", "last_day": "order_date_last", **ORDER_TOTALS})
+    return rows.withColumnsRenamed(_ORDER_TD)
+
+
+def order_totals(td: DataFrame) -> DataFrame:
+    """The totals of a to-date summary, named as :func:`order_td` takes them."""
+    return td.withColumnsRenamed({new: old for old, new in _ORDER_TD.items()})
 
 
 def registrations(users: DataFrame, day: _dt.date) -> DataFrame:
