@@ -77,6 +77,7 @@ class ForcedBoundaryEncoder:
             raise ValueError("the vocabulary must mark word ends, join tokens by a blank and have "
                              f"at most {256 - _FIRST_SPECIAL} special tokens")
         self._library = Tokenizer.from_str(vocabulary)
+        self.size = 1 + max(self._library.get_vocab().values())
         rules["model"]["end_of_word_suffix"] = None
         self._whole_words = self._library.model.tokenize
         self._word_starts = Tokenizer.from_str(json.dumps(rules)).model.tokenize

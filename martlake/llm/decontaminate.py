@@ -126,6 +126,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame,
     A null or empty text has no words. Items without words are ignored; items that share a text
     are all reported. Rows that agree in doc_id and text give one row. Other columns are ignored.
     """
+    gram = min(gram, window)
     windows = _benchmark_windows(benchmark, window, gram)
     bits = _filter_bits(windows)
     lengths = sorted(r.length for r in windows.select("length").distinct().collect())

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlake.llm.names import unused
 from martlake.llm.words import slices, utf8_bytes
 
 # Labelled texts used per language, on average, and how many of all are landmarks.
@@ -65,7 +66,7 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     counts = labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count()
     chance = F.least(F.lit(1.0), per_language / F.col("count"))
     part = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    return labelled.join(F.broadcast(counts.limit(10_000)), "lang").where(part < chance) \
+    return labelled.join(counts, "lang").where(part < chance) \
         .select("lang", "text").distinct()
 
 
@@ -74,7 +75,8 @@ def train_language_model(labelled: DataFrame, per_language: int = TEXTS_PER_LANG
     """Fit on the non-null ``text`` and ``lang`` of ``labelled``.
 
     About ``per_language`` texts of each language reach the driver, as bit sets of their n-grams
-    (4 KB each, however long the text). Without labelled texts the model knows no language.
+    (4 KB each, however long the text), and are spread out in blocks. There are at least eight
+    landmarks for each language. Without labelled texts the model knows no language.
     """
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -89,12 +91,17 @@ def train_language_model(labelled: DataFrame, per_language: int = TEXTS_PER_LANG
     languages = sorted({lang for lang, _ in rows})
     if not rows:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
-    seen = np.unpackbits(np.frombuffer(b"".join(b for _, b in rows), np.uint8)
-                         .reshape(len(rows), -1), axis=1).astype(np.float32)
-    seen /= np.sqrt(np.maximum(seen.sum(1, keepdims=True), 1))
+
+    def spread(some: list[tuple[str, bytes]]) -> np.ndarray:
+        seen = np.unpackbits(np.frombuffer(b"".join(b for _, b in some), np.uint8)
+                             .reshape(len(some), -1), axis=1).astype(np.float32)
+        return seen / np.sqrt(np.maximum(seen.sum(1, keepdims=True), 1))
+
     targets = np.where(np.array([lang for lang, _ in rows])[:, None] == languages, 1.0, -1.0)
-    chosen = seen[np.linspace(0, len(rows) - 1, min(landmarks, len(rows))).astype(int)]
-    kernel = (seen @ chosen.T).astype(np.float64)
+    many = min(max(landmarks, 8 * len(languages)), len(rows))
+    chosen = spread([rows[k] for k in np.linspace(0, len(rows) - 1, many).astype(int)])
+    kernel = np.concatenate([spread(rows[k:k + 512]) @ chosen.T
+                             for k in range(0, len(rows), 512)]).astype(np.float64)
     among = (chosen @ chosen.T).astype(np.float64)
     # Every language counts alike, whatever its number of texts.
     share = 1 / np.array([sum(x == lang for x, _ in rows) for lang, _ in rows])[:, None]
@@ -114,10 +121,11 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     languages, weights = model
     added = ["lang_pred", "score"]
     names = [c for c in documents.columns if c not in added]
+    has_letter = unused(documents, "has_letter")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            written = batch.column("_written").to_numpy(zero_copy_only=False).astype(bool)
+            written = batch.column(has_letter).to_numpy(zero_copy_only=False).astype(bool)
             best, score = np.full(len(batch), UNDETERMINED, object), np.zeros(len(batch))
             if languages:
                 values = np.concatenate([
@@ -132,5 +140,5 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     rows = documents.select(*names)
     schema = rows.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    return rows.withColumn("_written", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))) \
+    return rows.withColumn(has_letter, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))) \
         .mapInArrow(judge, schema)

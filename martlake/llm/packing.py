@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.llm.bpe import SLICE_BYTES, ForcedBoundaryEncoder, read_vocabulary
+from martlake.llm.names import unused
 from martlake.llm.words import slices
 from martlake.session import cut_lineage
 
@@ -138,15 +139,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     # Read twice below; tokenizing once is enough, and both reads must see the same partitions.
     pieces = pieces.drop("sequence_id", "offset")
     names = pieces.columns
-    pieces = cut_lineage(pieces).withColumn("_group", F.expr("spark_partition_id()"))
+    group, before_it, own = (unused(pieces, name) for name in ("group", "before", "number"))
+    pieces = cut_lineage(pieces).withColumn(group, F.expr("spark_partition_id()"))
     # Pieces of one length are numbered within groups, since one length may hold most of them.
-    sizes = pieces.groupBy("length", "_group").agg(F.count("*").alias("n"))
+    sizes = pieces.groupBy("length", group).agg(F.count("*").alias("n"))
     histogram = sizes.groupBy("length").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(capacity + 1, np.int64)
     counts[histogram["length"].to_numpy()] = histogram["n"].to_numpy()
     places = _places(plan_sequences(counts))
-    before = sizes.select("length", "_group", (F.sum("n").over(
-        Window.partitionBy("length").orderBy("_group")) - F.col("n")).alias("_before"))
+    before = sizes.select("length", group, (F.sum("n").over(
+        Window.partitionBy("length").orderBy(group)) - F.col("n")).alias(before_it))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(capacity + 1, np.int64)
@@ -159,12 +161,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             numbers += seen[lengths]
             seen += times
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers)],
-                                             names=[*batch.schema.names, "_number"])
+                                             names=[*batch.schema.names, own])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch.column("length").to_numpy()
-            numbers = batch.column("_number").to_numpy() + batch.column("_before").to_numpy()
+            numbers = batch.column(own).to_numpy() + batch.column(before_it).to_numpy()
             sequence, offset = np.empty(len(batch), np.int64), np.empty(len(batch), np.int64)
             order = np.argsort(lengths, kind="stable")
             for rows in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
@@ -178,6 +180,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                 names=[*names, "sequence_id", "offset"])
 
     zero = F.lit(0).cast("bigint")
-    numbered = pieces.mapInArrow(number, pieces.withColumn("_number", zero).schema)
-    return numbered.join(before, ["length", "_group"]).mapInArrow(
+    numbered = pieces.mapInArrow(number, pieces.withColumn(own, zero).schema)
+    return numbered.join(before, ["length", group]).mapInArrow(
         place, pieces.select(*names, zero.alias("sequence_id"), zero.alias("offset")).schema)

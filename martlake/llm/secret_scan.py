@@ -119,19 +119,19 @@ def mask_secrets(documents: DataFrame, mask: str = MASK) -> DataFrame:
     found = find_secrets(documents).where(F.size("spans") > 0)
     # Pieces between the spans; overlapping spans are masked once.
     pieces = F.aggregate(
-        "_spans", F.struct(F.lit(0).cast("bigint").alias("at"),
+        "spans", F.struct(F.lit(0).cast("bigint").alias("at"),
                            F.array().cast("array<string>").alias("kept")),
         lambda a, s: F.struct(
             F.greatest(a["at"], s["end"]).alias("at"),
             F.when(s["start"] < a["at"], a["kept"]).otherwise(F.array_append(
-                a["kept"], F.substring("text", (a["at"] + 1).cast("int"),
+                a["kept"], F.substring("row.text", (a["at"] + 1).cast("int"),
                                        (s["start"] - a["at"]).cast("int")))).alias("kept")),
         lambda a: F.concat_ws(mask, F.array_append(
-            a["kept"], F.substring("text", (a["at"] + 1).cast("int"), F.length("text")))))
-    names = documents.columns
-    found = found.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"),
-                         F.col("spans").alias("_spans"))
-    same = documents["doc_id"].eqNullSafe(found["_doc"]) \
-        & (F.xxhash64(documents["text"]) == found["_key"])
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(pieces)
-    return documents.join(found, same, "left").withColumn("text", text).select(*names)
+            a["kept"], F.substring("row.text", (a["at"] + 1).cast("int"), F.length("row.text")))))
+    # Inside a struct, no column's name can clash with those of the finds.
+    rows = documents.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) \
+        & (F.xxhash64("row.text") == F.col("text_key"))
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(pieces).alias("text")
+    return rows.join(found, same, "left").select(
+        *(text if c == "text" else F.col(f"row.`{c}`") for c in documents.columns))

@@ -61,6 +61,8 @@ def _tokenized(documents: DataFrame, tokenizer_file: str, end_id: int, shards: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ForcedBoundaryEncoder(tokenizer_file)
+        if encoder.size > 1 << 16:
+            raise ValueError("token files hold vocabularies of up to 65,536 ids")
         for batch in slices(batches, size=SLICE_BYTES):
             ids, rows = encoder.encode_flat(batch.column("text"))
             ids = np.insert(ids, rows[1:], end_id).astype("<u2")
