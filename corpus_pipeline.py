@@ -10,30 +10,58 @@ from pyspark.sql import functions as F
 
 from martlake.llm.decontaminate import find_contamination
 from martlake.llm.language_id import UNDETERMINED, identify_language, train_language_model
+from martlake.llm.names import unused
 from martlake.llm.packing import pack, token_pieces
 from martlake.llm.secret_scan import mask_secrets
 from martlake.llm.simhash import near_duplicates
-from martlake.session import scratch_path
+from martlake.session import cut_lineage, scratch_path
 
 
 def keep_written_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the recognised language into ``lang``; documents without any go."""
-    judged = identify_language(docs.drop("lang_pred", "score"), train_language_model(docs))
-    return judged.where(judged["lang_pred"] != UNDETERMINED) \
-        .withColumn("lang", judged["lang_pred"]).select(*docs.columns)
+    """Put the recognised language into ``lang``; documents without any go.
+
+    Null texts and texts without a letter have no language. Repeated rows are each judged.
+    """
+    # The judgement's columns may not replace those of the documents.
+    aside = {name: unused(docs, f"_{name}") for name in docs.columns
+             if name.lower() in ("lang_pred", "score")}
+    judged = identify_language(docs.withColumnsRenamed(aside), train_language_model(docs))
+    return judged.where(judged["lang_pred"] != UNDETERMINED).select(
+        *(F.col("lang_pred" if name == "lang" else aside.get(name, name)).alias(name)
+          for name in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near copies, the document with the least id stays."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of every group of near copies, one document stays: that with the least id.
+
+    A document without id stays only if its whole group has none, and of repeated rows one stays.
+    Null and empty texts are copies of each other.
+    """
+    text_key = F.xxhash64("text")
+    groups = near_duplicates(docs.select(text_key.alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("text_key"), "component_id").distinct()
+    rows = docs.groupBy(text_key.alias("text_key"), "doc_id").agg(F.count("*").alias("copies"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    kept = cut_lineage(rows.join(groups, "text_key").groupBy("component_id").agg(
+        F.min_by(F.struct(F.col("text_key").alias("kept_key"), F.col("doc_id").alias("kept_id"),
+                          "copies"), order).alias("row")).select("row.*"))
+
+    def chosen(condition: str) -> DataFrame:
+        same = (text_key == F.col("kept_key")) & docs["doc_id"].eqNullSafe(F.col("kept_id"))
+        return docs.join(kept.where(condition), same, "left_semi")
+
+    # Only the few repeated rows are shuffled to find one of each.
+    return chosen("copies = 1").unionByName(
+        chosen("copies > 1").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold a passage of a benchmark item go."""
+    """Documents whose text holds a passage of a benchmark item go, whatever their id."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = find_contamination(docs, benchmark).where("n_hit > 0").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = find_contamination(texts, benchmark).where("n_hit > 0").select(
+        F.col("doc_id").alias("leak"))
+    return docs.join(leaks, F.xxhash64(docs["text"]) == F.col("leak"), "left_anti")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
