@@ -6,6 +6,7 @@ import corpus_pipeline as pipeline
 from martlake.llm.decontaminate import find_contamination
 from martlake.llm.language_id import identify_language, train_language_model
 from martlake.llm.secret_scan import mask_secrets
+from martlake.llm.simhash import near_duplicates
 
 LEAK = "one two three four five six seven eight nine ten eleven"
 SCHEMA = "doc_id long, text string, lang string, score string, _spans int, has_letter int, text_key int"
@@ -59,3 +60,10 @@ def test_short_windows_and_clashing_names(spark):
     assert found == {1: 3, 2: 0}
     assert identify_language(docs, train_language_model(docs)).count() == 2
     assert mask_secrets(docs).columns == docs.columns
+
+
+def test_documents_with_their_own_ids_stay_by_group(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    kept = pipeline.keep_one_of_each_group(spark, docs, sf001).select("doc_id")
+    least = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
+    assert sorted(kept.collect()) == sorted(least.collect())
