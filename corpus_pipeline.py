@@ -41,10 +41,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     groups = near_duplicates(docs.select(text_key.alias("doc_id"), "text")).select(
         F.col("doc_id").alias("text_key"), "component_id").distinct()
     rows = docs.groupBy(text_key.alias("text_key"), "doc_id").agg(F.count("*").alias("copies"))
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
-    kept = cut_lineage(rows.join(groups, "text_key").groupBy("component_id").agg(
-        F.min_by(F.struct(F.col("text_key").alias("kept_key"), F.col("doc_id").alias("kept_id"),
-                          "copies"), order).alias("row")).select("row.*"))
+    # The least row of each text comes first, so that a text with many copies is one row from there.
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copies"))
+    kept = cut_lineage(
+        rows.groupBy("text_key").agg(least.alias("least")).join(groups, "text_key")
+        .groupBy("component_id").agg(F.min(F.struct("least", "text_key")).alias("row"))
+        .select(F.col("row.text_key").alias("kept_key"), F.col("row.least.doc_id").alias("kept_id"),
+                "row.least.copies"))
 
     def chosen(condition: str) -> DataFrame:
         same = (text_key == F.col("kept_key")) & docs["doc_id"].eqNullSafe(F.col("kept_id"))
