@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martlake.operators.dedupe import latest_per_key
+from martlake.operators.dedupe import distinct_rows, latest_per_key
 from martlake.operators.ranking import global_rank
 from martlake.operators.rolling import range_sums, with_horizons
 
@@ -71,3 +71,18 @@ def test_numbered_steps_match_a_window_on_a_huge_group(spark):
         return (r[0] is None, r[0] or "", r[1])
 
     assert sorted(map(tuple, ours.collect()), key=key) == sorted(map(tuple, plain.collect()), key=key)
+
+
+def test_distinct_rows_keeps_each_different_row_once(spark):
+    rows = [(None, None), (None, "a"), ("a", None), ("a", "a"), (None, None), ("b", "c"), ("b", "c")]
+    rows += [(str(n % 700), "x") for n in range(1000)]
+    df = spark.createDataFrame(rows, "a string, b string").selectExpr("struct(a, b) AS pair", "b")
+    kept = [tuple(r) for r in distinct_rows(df.repartition(5)).collect()]
+    assert len(kept) == len(set(kept)) and set(kept) == {tuple(r) for r in df.collect()}
+
+
+def test_rows_without_a_copy_are_not_shuffled(spark):
+    df = spark.range(0, 4000, 1, 4).select("id", F.spark_partition_id().alias("part"))
+    parts = distinct_rows(df).groupBy(F.spark_partition_id()).agg(
+        F.count_distinct("part").alias("n"), F.count("id").alias("rows")).collect()
+    assert [(r.n, r.rows) for r in parts] == [(1, 1000)] * 4
