@@ -30,3 +30,9 @@ def test_session_summary(spark, source):
     rows = jobs.session_page_view_1d(spark, source).collect()
     assert {(r.session_id, r.during_time_1d, r.page_count_1d) for r in rows} == \
         {("a", 12000, 2), ("b", 2000, 1)}
+
+
+def test_traffic_backfill(spark, source):
+    row, = jobs.traffic_report_backfill(spark, source, DAY, DAY).where("recent_days = 1").collect()
+    assert (row.uv_count, row.sv_count, row.avg_duration_sec, str(row.bounce_rate)) == \
+        (2, 2, 7, "0.50")
