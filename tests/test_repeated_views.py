@@ -36,3 +36,9 @@ def test_traffic_backfill(spark, source):
     row, = jobs.traffic_report_backfill(spark, source, DAY, DAY).where("recent_days = 1").collect()
     assert (row.uv_count, row.sv_count, row.avg_duration_sec, str(row.bounce_rate)) == \
         (2, 2, 7, "0.50")
+
+
+def test_visitor_summary(spark, source):
+    rows = jobs.visitor_page_view_1d(spark, source).collect()
+    assert {(r.mid_id, r.page_id, r.during_time_1d, r.view_count_1d) for r in rows} == \
+        {("m-a", "home", 5000, 1), ("m-a", "cart", 7000, 1), ("m-b", "home", 2000, 1)}
