@@ -20,8 +20,10 @@ from martlake.functions.numbers import money_or_zero
 from martlake.functions.timecols import local_midnight_after
 from martlake.plans.codes import OPEN_END, ORDER_FINISHED, PAYMENT_SUCCESS
 from martlake.plans.warehouse.facts import TRADE_FLOW_COLUMNS
+from martlake.session import scratch_path
+from martlake.sinks.files import overwrite_dynamic
 from martlake.sinks.versions import StateTable
-from martlake.sources.extracts import as_date, read_extract
+from martlake.sources.extracts import as_date, filter_days, read_extract
 
 EXTRACTS = ("order_info", "payment_info", "order_status_log")
 # Partition of the rows that wait for their order or their day; no order finishes that early.
@@ -42,16 +44,16 @@ _STATE_COLUMNS = [*TRADE_FLOW_COLUMNS, "payment_id"]
 
 
 def order_news(orders: DataFrame, payments: DataFrame, status_log: DataFrame) -> DataFrame:
-    """One row for each order header, successful payment and finish that has a time."""
+    """One row for each order header, successful payment and finish that has a time, with its ``dt``."""
     headers = orders.withColumnsRenamed({"id": "order_id", "create_time": "order_time"})
     paid = payments.where((F.col("payment_status") == PAYMENT_SUCCESS)
                           & F.col("order_id").isNotNull()).select(
-        "order_id", F.col("callback_time").alias("payment_time"), F.col("id").alias("payment_id"),
+        "dt", "order_id", F.col("callback_time").alias("payment_time"), F.col("id").alias("payment_id"),
         F.col("total_amount").alias("payment_amount"))
     done = status_log.where((F.col("order_status") == ORDER_FINISHED)
                             & F.col("order_id").isNotNull()).select(
-        "order_id", F.col("create_time").alias("finish_time"))
-    news = headers.select("order_id", *_HEADER) \
+        "dt", "order_id", F.col("create_time").alias("finish_time"))
+    news = headers.select("dt", "order_id", *_HEADER) \
         .unionByName(paid, allowMissingColumns=True).unionByName(done, allowMissingColumns=True)
     return news.where(F.coalesce("order_time", "payment_time", "finish_time").isNotNull())
 
@@ -97,7 +99,8 @@ def merge_news(news: DataFrame, table: StateTable, day: _dt.date) -> list[str]:
     Only partitions whose orders change are replaced, all at once, so a run that fails leaves the
     table as it was, and running a day again changes nothing.
     """
-    news = news.unionByName(table.read([WAITING]).select(*_KNOWN))
+    # They are read for each step below, so they are kept for the length of the merge.
+    news = news.select(*_KNOWN).unionByName(table.read([WAITING]).select(*_KNOWN)).persist()
     time = F.greatest("order_time", "payment_time", "finish_time")
     due = news.where(time < local_midnight_after(day))
     later = news.where(time >= local_midnight_after(day)).distinct()
@@ -118,6 +121,7 @@ def merge_news(news: DataFrame, table: StateTable, day: _dt.date) -> list[str]:
         later.withColumn("part_dt", F.lit(WAITING)), allowMissingColumns=True)
     names = table.replace(rows, replaced | {WAITING})
     changed.unpersist()
+    news.unpersist()
     return names
 
 
@@ -143,7 +147,8 @@ def merge_day(spark: SparkSession, source_dir: str, path: str, day) -> list[str]
 def merge_up_to(spark: SparkSession, source_dir: str, path: str, day) -> DataFrame:
     """Merge ``day`` into the fact under ``path`` and return it.
 
-    If there is none yet, all days from the first extract on are merged, one after another.
+    If there is none yet, all days from the first extract on are merged, one after another. Their
+    extracts are then dealt to one folder a day first, so that no merge reads the rows of other days.
     """
     day = first = as_date(day)
     table = flow_table(spark, path)
@@ -151,9 +156,14 @@ def merge_up_to(spark: SparkSession, source_dir: str, path: str, day) -> DataFra
         days = [read_extract(spark, source_dir, name, end=day).agg(F.min("dt")).first()[0]
                 for name in EXTRACTS]
         first = min([d for d in days if d is not None], default=day)
+    news = _extract_news(spark, source_dir, first, day)
+    if first < day:
+        by_day = scratch_path(spark, "order_news")
+        overwrite_dynamic(news, by_day, ["dt"])
+        news = spark.read.schema(news.schema).orc(by_day)
     for ahead in range((day - first).days + 1):
         extract = first + _dt.timedelta(days=ahead)
-        merge_news(_extract_news(spark, source_dir, extract, extract), table, extract)
+        merge_news(filter_days(news, "dt", extract, extract), table, extract)
     return order_flow(table)
 
 

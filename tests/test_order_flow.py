@@ -51,6 +51,20 @@ def test_a_new_store_merges_the_days_in_turn(spark, sf0001):
     assert order_flow.flow_table(spark, path).number == 5
 
 
+def test_merging_many_days_reads_each_extract_once(spark, sf0001, monkeypatch):
+    """Once for its first day and once for its rows, however many days are merged."""
+    reads = []
+
+    def counted(*args, **kwargs):
+        reads.append(args[2])
+        return read_extract(*args, **kwargs)
+
+    monkeypatch.setattr(order_flow, "read_extract", counted)
+    order_flow.merge_up_to(spark, sf0001, tempfile.mkdtemp(prefix="run-flow-"),
+                           FIRST + dt.timedelta(days=2))
+    assert sorted(reads) == sorted(order_flow.EXTRACTS * 2)
+
+
 def test_a_merge_replaces_only_partitions_that_change(spark, sf001):
     path = tempfile.mkdtemp(prefix="run-flow-")
     day = dt.date(2025, 10, 16)
