@@ -1,8 +1,8 @@
 """The whole warehouse of one business date as catalog tables, layer by layer.
 
-Dimensions and detail facts come from the extracts; summaries and reports read the tables that were
-stored before them. Each table is written whole, so a rerun leaves the same tables and the same
-catalog.
+Dimensions and detail facts come from the extracts, paid lines from the stored order lines;
+summaries and reports read the tables that were stored before them. Each table is written whole, so a
+rerun leaves the same tables and the same catalog.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.plans.codes import DEFAULT_DAY
-from martlake.plans.warehouse import jobs, reports, summaries
+from martlake.plans.warehouse import facts, jobs, reports, summaries
 from martlake.session import scratch_path
 from martlake.sinks.files import register_table, write_orc, write_tsv
 from martlake.sources.extracts import as_date, read_extract
@@ -23,7 +23,7 @@ Tables = Iterator[tuple[str, str, DataFrame]]
 Stored = Callable[[str], DataFrame]
 
 
-def _dimensions_and_facts(spark: SparkSession, source: str, day) -> Tables:
+def _dimensions_and_facts(spark: SparkSession, source: str, day, table: Stored) -> Tables:
     for job in (jobs.dim_sku_full, jobs.dim_user_zip_merge):
         yield "dim", job.__name__, job(spark, source, day=day)
     for job in (jobs.dim_coupon, jobs.dim_activity, jobs.dim_province, jobs.dim_promotion_pos,
@@ -31,10 +31,12 @@ def _dimensions_and_facts(spark: SparkSession, source: str, day) -> Tables:
         yield "dim", job.__name__, job(spark, source)
     for job in (jobs.cart_snapshot, jobs.trade_flow_fact):
         yield "dwd", job.__name__, job(spark, source, day)
-    for job in (jobs.cart_add_fact, jobs.order_detail_fact, jobs.payment_detail_fact,
-                jobs.coupon_used_fact, jobs.favor_add_fact, jobs.page_view_fact,
-                jobs.user_register_fact, jobs.user_login_fact):
+    for job in (jobs.cart_add_fact, jobs.order_detail_fact, jobs.coupon_used_fact,
+                jobs.favor_add_fact, jobs.page_view_fact, jobs.user_register_fact,
+                jobs.user_login_fact):
         yield "dwd", job.__name__, job(spark, source)
+    yield "dwd", "payment_detail_fact", facts.paid_lines(
+        table("order_detail_fact"), read_extract(spark, source, "payment_info"))
 
 
 def _summaries(spark: SparkSession, source: str, day, table: Stored) -> Tables:
@@ -106,7 +108,7 @@ def warehouse_catalog(spark: SparkSession, source_dir: str, day=DEFAULT_DAY,
                 register_table(spark, f"{database}.{name}", rows, path, by_day)
             written.append((layer, name))
 
-    store(_dimensions_and_facts(spark, source_dir, day))
+    store(_dimensions_and_facts(spark, source_dir, day, table))
     store(_summaries(spark, source_dir, day, table))
     store(_reports(spark, source_dir, day, table))
     return reduce(DataFrame.unionByName, (table(name).agg(

@@ -4,7 +4,8 @@ import os
 import tempfile
 from collections import Counter
 
-from martlake.plans.warehouse import jobs
+from martlake.plans.codes import DEFAULT_DAY
+from martlake.plans.warehouse import catalog, jobs
 from martlake.plans.warehouse.catalog import warehouse_catalog
 
 
@@ -20,3 +21,13 @@ def test_registered_tables_hold_the_rows_of_their_jobs(spark):
         assert stored.count() == row.row_count == rows.count(), name
         if row.layer in ("dwd", "ads"):
             assert Counter(map(str, stored.collect())) == Counter(map(str, rows.collect())), name
+
+
+def test_paid_lines_come_from_the_stored_order_lines(spark, sf0001):
+    def stored(name):
+        return getattr(jobs, name)(spark, sf0001).where("sku_num > 1")
+
+    tables = catalog._dimensions_and_facts(spark, sf0001, DEFAULT_DAY, stored)
+    paid = {name: rows for _, name, rows in tables}["payment_detail_fact"]
+    expected = jobs.payment_detail_fact(spark, sf0001).where("sku_num > 1")
+    assert paid.count() > 0 and Counter(paid.collect()) == Counter(expected.collect())
