@@ -227,8 +227,11 @@ class DailyLoad:
         pay_days = days_touched(today["payment_info"], "callback_time")
         pays = payments if self.full else payments.where(
             in_days("callback_time", *day_range(pay_days)) | F.col("callback_time").isNull())
-        pay_lines = facts.payment_lines(self.extract("order_detail"), orders, pays,
-                                        few=not self.full)
+        # A first load has just stored all lines and need not prepare them again.
+        if self.full:
+            pay_lines = facts.paid_lines(spark.read.orc(self.path("order_detail_fact")), pays)
+        else:
+            pay_lines = facts.payment_lines(self.extract("order_detail"), orders, pays, few=True)
         self.by_day("payment_detail_fact", pay_lines, pay_days)
         carts = facts.cart_adds(cart)
         self.by_day("cart_add_fact", carts, cart_days)

@@ -108,6 +108,19 @@ def test_daily_load_rerun_and_other_days(spark, sf0001):
     assert _rows(nd.drop("dt")) == _rows(jobs.province_order_nd(spark, sf0001, day))
 
 
+def test_first_load_prepares_order_lines_once(spark, sf0001, tmp_path, monkeypatch):
+    prepared, order_lines = [], facts.order_lines
+    monkeypatch.setattr(facts, "order_lines",
+                        lambda *tables: prepared.append(tables) or order_lines(*tables))
+    load = daily.DailyLoad(spark, sf0001, str(tmp_path), "2025-10-15", full=True)
+    load.run()
+    assert len(prepared) == 1
+    paid = spark.read.orc(load.path("payment_detail_fact"))
+    lines = facts.payment_lines(*map(load.extract, ("order_detail", "order_info", "payment_info")))
+    assert sorted(map(str, paid.select(lines.columns).collect())) == \
+        sorted(map(str, lines.collect()))
+
+
 def test_incremental_next_day_equals_full_load(spark, sf0001):
     day = dt.date(2025, 10, 15)
     stepped, fresh = tempfile.mkdtemp(prefix="run-step-"), tempfile.mkdtemp(prefix="run-full-")
